@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlens.schema import PLACEHOLDER_VALUES
 
 
 def casualties(injuries: str = "TOT_INJRY_CNT", deaths: str = "DEATH_CNT") -> Column:
@@ -77,6 +76,26 @@ def within_days(crash_ts: str, report_ts: str, days: int) -> Column:
     return (micros >= 0) & (micros <= F.lit(days * DAY_SECONDS * 1_000_000))
 
 
-def is_placeholder(column: str) -> Column:
-    """True for text that, trimmed and upper-cased, is a placeholder such as 'NA' or 'UNKNOWN'."""
-    return F.upper(F.trim(F.col(column))).isin(list(PLACEHOLDER_VALUES))
+def utc_wall_clock(ts: str, session_zone: str) -> Column:
+    """``ts`` shifted so that date parts read in the session zone are those of UTC.
+
+    Spark renders timestamps in the session time zone; the crash calendar is kept in UTC
+    whatever zone a session runs in.
+    """
+    if session_zone.upper() in ("UTC", "Z", "+00:00", "GMT", "ETC/UTC"):
+        return F.col(ts)
+    return F.to_utc_timestamp(F.col(ts), session_zone)
+
+
+def utc_year(ts: str, session_zone: str) -> Column:
+    return F.year(utc_wall_clock(ts, session_zone))
+
+
+def utc_month_start(ts: str, session_zone: str) -> Column:
+    """First day of the UTC calendar month of ``ts``, as a date."""
+    return F.trunc(F.to_date(utc_wall_clock(ts, session_zone)), "month")
+
+
+def utc_day(ts: str, session_zone: str) -> Column:
+    """UTC calendar day of ``ts``, as a date."""
+    return F.to_date(utc_wall_clock(ts, session_zone))

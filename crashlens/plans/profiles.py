@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.derived import age_band, delay_bucket, killed
+from crashlens.functions.derived import age_band, delay_bucket, killed, utc_month_start
 from crashlens.operators.pairs import count_pairs
 from crashlens.operators.ranking import by_measure
 from crashlens.schema import KILLED_SEVERITY, MOTORCYCLE_TEXT, UNIT_KEY
 from crashlens.sources.tables import CrashTables
+from crashlens.workspace import session_time_zone
 
 KEY = list(UNIT_KEY)
 
@@ -204,8 +205,9 @@ SELECT RPT_CNTY_ID, CRASH_SEV_ID, COUNT(*) AS crash_count FROM crashes GROUP BY
 
 def fatal_crashes_by_month(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Fatal crashes per UTC calendar month, with the distinct persons recorded killed."""
+    zone = session_time_zone(crashes.sparkSession)
     fatal = (crashes.where(F.col("CRASH_SEV_ID") == KILLED_SEVERITY)
-                    .select("CRASH_ID", F.to_date(F.date_trunc("month", "CRASH_TS")).alias("month")))
+                    .select("CRASH_ID", utc_month_start("CRASH_TS", zone).alias("month")))
     killed_per_crash = (persons.where(F.col("DEATH_CNT") >= 1)
                                .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct()
                                .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_killed")))
