@@ -215,3 +215,14 @@ class IncrementalReport:
     def land_and_refresh(self, batch_id: str, frames: Mapping[str, DataFrame]) -> DataFrame | None:
         """Land a batch and refresh; None when the batch was already landed."""
         return self.refresh() if self.land(batch_id, frames) else None
+
+
+# Rows each folder of the report holds, stated from the analyses' own SQL.
+REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, COUNT(*) AS row_count FROM ({sql})"
+    for name, sql in zip(ANALYSIS_FOLDERS, (
+        A.MALE_FATALITIES_SQL, A.TWO_WHEELER_UNITS_SQL, A.TOP_STATE_FEMALE_SQL,
+        A.MAKES_BY_CASUALTIES_SQL, A.TOP_ETHNICITY_BY_BODY_STYLE_SQL, A.TOP_ALCOHOL_ZIPS_SQL,
+        A.INSURED_SEVERE_NO_PROPERTY_SQL, A.TOP_SPEEDING_MAKES_SQL)))
+
+CRASH_ANALYSIS_REPORT_SQL = REPORT_ROW_COUNTS_SQL
