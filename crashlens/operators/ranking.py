@@ -47,10 +47,10 @@ def leaders_per_group(df: DataFrame, group: str, measure: str) -> DataFrame:
     Computed as an aggregate of the group maximum joined back on the group, which needs no
     per-group sort and stays correct for a group of any size.
     """
-    best = df.groupBy(group).agg(F.max(measure).alias("_best"))
-    return (df.join(best, df[group].eqNullSafe(best[group]), "inner")
+    best = df.groupBy(F.col(group).alias("_group")).agg(F.max(measure).alias("_best"))
+    return (df.join(best, df[group].eqNullSafe(best["_group"]), "inner")
               .where(F.col(measure) == F.col("_best"))
-              .drop(best[group]).drop("_best"))
+              .select(*df.columns))
 
 
 def consecutive_positions(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -6,8 +6,8 @@ years, timestamps) are cast by name. A field that is not a valid number becomes
 its row is kept, so one bad value never fails a load; unknown columns stay text.
 
 Results are written as one headered CSV file per folder. Every field is quoted and quotes
-are doubled, so commas, quotes, accents and inner or outer spaces read back byte for byte;
-NULL is written as an unquoted empty field and an empty string as ``""``.
+are doubled, so commas, quotes, accents and inner or outer spaces read back byte for byte.
+NULL and the empty string are both written as ``""`` and read back as NULL.
 """
 
 from __future__ import annotations
@@ -85,5 +85,9 @@ def write_single_csv(df: DataFrame, path: str, ordered: bool = False) -> None:
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a folder written by :func:`write_single_csv`, every column as text."""
+    """Read back a folder written by :func:`write_single_csv`, every column as text.
+
+    Every other value reads back byte for byte; an empty string reads back as NULL, since
+    a fully quoted file writes both as ``""``.
+    """
     return read_csv_text(spark, path, multiline=True)
