@@ -6,12 +6,12 @@ them. Every result is one row per group value; exact text is kept, NULL forms it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.derived import age_band, delay_bucket, killed, utc_month_start
 from crashlens.operators.pairs import count_pairs
-from crashlens.operators.ranking import by_measure
+from crashlens.operators.ranking import top_k
 from crashlens.schema import KILLED_SEVERITY, MOTORCYCLE_TEXT, UNIT_KEY
 from crashlens.sources.tables import CrashTables
 from crashlens.workspace import session_time_zone
@@ -229,18 +229,20 @@ FROM f LEFT JOIN k USING (CRASH_ID) GROUP BY 1
 
 
 def crash_row_concentration(units: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
-    """Per table, the ``k`` crash ids holding most rows, with their share of the table."""
-    per_table = (units.select(F.lit("units").alias("table_name"), "CRASH_ID")
-                 .unionByName(persons.select(F.lit("primaryperson").alias("table_name"), "CRASH_ID")))
-    counts = per_table.groupBy("table_name", "CRASH_ID").agg(F.count(F.lit(1)).alias("row_count"))
-    totals = counts.groupBy("table_name").agg(F.sum("row_count").alias("_total"))
-    rank = F.row_number().over(
-        Window.partitionBy("table_name").orderBy(*by_measure("row_count", "CRASH_ID")))
-    top = counts.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
-    # One row per table: a tiny, bounded side.
-    return (top.join(F.broadcast(totals), "table_name")
-               .select("table_name", "CRASH_ID", "row_count",
-                       (F.col("row_count").cast("double") / F.col("_total")).alias("share")))
+    """Per table, the ``k`` crash ids holding most rows, with their share of the table.
+
+    Each table's top k is a ``TakeOrderedAndProject`` (every task keeps its own k best
+    crash ids), never a window over all crash ids of a table in one task.
+    """
+    parts = []
+    for name, table in (("units", units), ("primaryperson", persons)):
+        counts = table.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("row_count"))
+        # The table's row count, as a scalar subquery evaluated once.
+        total = table.agg(F.count(F.lit(1))).scalar()
+        top = top_k(counts, "row_count", "CRASH_ID", k)
+        parts.append(top.select(F.lit(name).alias("table_name"), "CRASH_ID", "row_count",
+                                (F.col("row_count").cast("double") / total).alias("share")))
+    return parts[0].unionByName(parts[1])
 
 
 CRASH_ROW_CONCENTRATION_SQL = """
