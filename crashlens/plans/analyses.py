@@ -292,7 +292,7 @@ def restrict_to(df: DataFrame, allowed: DataFrame, column: str) -> DataFrame:
     ``allowed`` is a top-n list, so its size is bounded by n whatever the input size, and it
     is broadcast; the semi join never shuffles the large side.
     """
-    return df.join(F.broadcast(allowed.select(column)), column, "left_semi")
+    return df.join(F.broadcast(allowed.select(column)), column, "left_semi").select(*df.columns)
 
 
 def speeding_charges_by_make(persons: DataFrame, units_distinct: DataFrame,
