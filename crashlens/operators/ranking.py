@@ -61,9 +61,14 @@ def consecutive_positions(df: DataFrame, order: Sequence[Column], name: str = "p
     range-partitioned on the order, numbered inside each range, and shifted by the sizes of
     the ranges before them; only one row per range reaches the small offset table. The
     order must be total (end it with a unique key) for positions to be reproducible.
+
+    The range bounds come from a seeded sample of each input partition; sorting within
+    partitions first makes that sample, and so the bounds, the same every time the plan is
+    evaluated, so the numbering and the offsets always agree.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = (df.sortWithinPartitions(*order).repartitionByRange(n, *order)
+                .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

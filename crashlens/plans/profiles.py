@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.derived import age_band, delay_bucket, killed, utc_month_start
+from crashlens.functions.derived import (age_band, delay_bucket, killed, utc_month_start,
+                                         utc_wall_clock)
 from crashlens.operators.pairs import count_pairs
 from crashlens.operators.ranking import top_k
 from crashlens.schema import KILLED_SEVERITY, MOTORCYCLE_TEXT, UNIT_KEY
@@ -256,6 +257,73 @@ SELECT table_name, CRASH_ID, row_count, row_count / total AS share FROM r WHERE
 """
 
 
+# Speed-limit bands: label and exclusive upper bound in miles per hour, in increasing order.
+SPEED_LIMIT_BANDS = (("1-30", 31), ("31-45", 46), ("46-60", 61), ("61-70", 71))
+
+
+def speed_limit_band(limit: str = "CRASH_SPEED_LIMIT"):
+    """Posted limit band of a crash; 'unknown' for NULL, 0 or negative placeholders."""
+    value = F.col(limit)
+    expr = F.when(value.isNull() | (value <= 0), F.lit("unknown"))
+    for label, upper in SPEED_LIMIT_BANDS:
+        expr = expr.when(value < upper, F.lit(label))
+    return expr.otherwise(F.lit("71+"))
+
+
+def speed_limit_severity(crashes: DataFrame) -> DataFrame:
+    """Crashes per posted speed-limit band and severity, with the band's fatal share."""
+    fatal = F.when(F.col("CRASH_SEV_ID") == KILLED_SEVERITY, 1).otherwise(0)
+    return (crashes.groupBy(speed_limit_band().alias("speed_band"))
+                   .agg(F.count(F.lit(1)).alias("crash_count"),
+                        F.sum(fatal).cast("bigint").alias("fatal_count"))
+                   .withColumn("fatal_share", F.col("fatal_count").cast("double") / F.col("crash_count")))
+
+
+SPEED_LIMIT_SEVERITY_SQL = """
+SELECT CASE WHEN CRASH_SPEED_LIMIT IS NULL OR CRASH_SPEED_LIMIT <= 0 THEN 'unknown'
+            WHEN CRASH_SPEED_LIMIT < 31 THEN '1-30' WHEN CRASH_SPEED_LIMIT < 46 THEN '31-45'
+            WHEN CRASH_SPEED_LIMIT < 61 THEN '46-60' WHEN CRASH_SPEED_LIMIT < 71 THEN '61-70'
+            ELSE '71+' END AS speed_band,
+       COUNT(*) AS crash_count,
+       CAST(SUM(CASE WHEN CRASH_SEV_ID = 'K - KILLED' THEN 1 ELSE 0 END) AS BIGINT) AS fatal_count,
+       SUM(CASE WHEN CRASH_SEV_ID = 'K - KILLED' THEN 1 ELSE 0 END) / COUNT(*) AS fatal_share
+FROM crashes GROUP BY 1
+"""
+
+
+def restraint_use_fatality(persons: DataFrame) -> DataFrame:
+    """Person rows and killed rows per recorded restraint use (exact text, NULL one group)."""
+    return (persons.groupBy("PRSN_REST_ID")
+                   .agg(F.count(F.lit(1)).alias("person_rows"),
+                        F.sum(killed()).cast("bigint").alias("killed_rows"))
+                   .withColumn("killed_share", F.col("killed_rows").cast("double") / F.col("person_rows")))
+
+
+RESTRAINT_USE_FATALITY_SQL = """
+SELECT PRSN_REST_ID, COUNT(*) AS person_rows,
+       CAST(SUM(CASE WHEN DEATH_CNT >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS killed_rows,
+       SUM(CASE WHEN DEATH_CNT >= 1 THEN 1 ELSE 0 END) / COUNT(*) AS killed_share
+FROM primaryperson GROUP BY 1
+"""
+
+
+def crash_time_profile(crashes: DataFrame) -> DataFrame:
+    """Crashes and fatal crashes per UTC weekday (1 = Sunday) and hour of the crash."""
+    zone = session_time_zone(crashes.sparkSession)
+    local = utc_wall_clock("CRASH_TS", zone)
+    fatal = F.when(F.col("CRASH_SEV_ID") == KILLED_SEVERITY, 1).otherwise(0)
+    return (crashes.groupBy(F.dayofweek(local).alias("weekday"), F.hour(local).alias("hour"))
+                   .agg(F.count(F.lit(1)).alias("crash_count"),
+                        F.sum(fatal).cast("bigint").alias("fatal_count")))
+
+
+CRASH_TIME_PROFILE_SQL = """
+SELECT CAST(dayofweek(CRASH_TS) + 1 AS INTEGER) AS weekday, CAST(hour(CRASH_TS) AS INTEGER) AS hour,
+       COUNT(*) AS crash_count,
+       CAST(SUM(CASE WHEN CRASH_SEV_ID = 'K - KILLED' THEN 1 ELSE 0 END) AS BIGINT) AS fatal_count
+FROM crashes GROUP BY 1, 2
+"""
+
 def _t(spark: SparkSession, data_dir: str) -> CrashTables:
     return CrashTables.from_folder(spark, data_dir)
 
@@ -313,3 +381,15 @@ def run_fatal_crashes_by_month(spark, data_dir):
 def run_crash_row_concentration(spark, data_dir):
     t = _t(spark, data_dir)
     return crash_row_concentration(t.units, t.primaryperson)
+
+
+def run_speed_limit_severity(spark, data_dir):
+    return speed_limit_severity(_t(spark, data_dir).crashes)
+
+
+def run_restraint_use_fatality(spark, data_dir):
+    return restraint_use_fatality(_t(spark, data_dir).primaryperson)
+
+
+def run_crash_time_profile(spark, data_dir):
+    return crash_time_profile(_t(spark, data_dir).crashes)
