@@ -6,12 +6,13 @@ writes each answer as one headered CSV file to its own folder, replacing what wa
 The cleaned unit view feeds six analyses, so it is persisted for the run (recomputed from
 its lineage if an executor is lost) instead of being shuffled six times.
 
-After each folder is written a receipt is stored beside the data (``_receipt``, hidden from
-Spark readers) naming the input snapshot, the data file and its row count. A rerun with
-``resume=True`` keeps a folder only when its receipt matches the current input and the
-folder holds exactly that one file with that many lines; any folder left partial, stale or
-mixed by a stopped run is rewritten whole. Spark's overwrite removes everything the folder
-held, so old and new files never mix.
+After each folder is written a receipt is appended to a receipt table (``_receipts`` beside
+the folders by default) naming the folder, the input snapshot and the row count, observed
+while the file was written (no second pass over the output). A rerun with ``resume=True``
+keeps a folder only when its newest receipt matches the current input and the folder holds
+exactly one readable file with that many lines; any folder left partial, stale or mixed by a
+stopped run is rewritten whole. Spark's overwrite removes everything the folder held, so
+old and new files never mix.
 
 :class:`IncrementalReport` lands new crash batches into landed tables (each batch in its
 own partition, so landing a batch twice is harmless) and refreshes the eight folders from
@@ -24,20 +25,19 @@ import hashlib
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
 from crashlens.schema import RECORD_TABLES
 from crashlens.sources.csv_io import write_single_csv
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, open_append_table
 from crashlens import workspace
 
 # Output folder names, in the order the analyses run.
 ANALYSIS_FOLDERS = tuple(f"Analysis{i}" for i in range(1, 9))
-RECEIPT = "_receipt"
+RECEIPTS = "_receipts"
 REPORT_VERSION = "crash-report-1"
 
 RESULT_SCHEMA = T.StructType([T.StructField("analysis", T.StringType(), False),
@@ -69,75 +69,82 @@ def snapshot_fingerprint(tables: CrashTables, names=RECORD_TABLES) -> str:
     return digest.hexdigest()
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]] | None:
-    """(file name, line count) of each visible file in ``folder``.
+RECEIPT_SCHEMA = ("analysis string, folder string, fingerprint string, row_count long, "
+                  "written_at timestamp")
 
-    Empty when the folder is missing; None when a file cannot be read (e.g. cut off
-    mid-write), which makes the folder incomplete.
-    """
+
+def receipts_path(folders: Mapping[str, str]) -> str:
+    """Default receipt table: ``_receipts`` beside the first analysis folder."""
+    return f"{folders[ANALYSIS_FOLDERS[0]].rstrip('/').rsplit('/', 1)[0]}/{RECEIPTS}"
+
+
+def _line_counts(spark: SparkSession, folder: str) -> list[int] | None:
+    """Line count of each visible file in ``folder``; None if it cannot be read whole."""
     try:
-        lines = spark.read.text(folder).groupBy(F.input_file_name().alias("f")).count().collect()
-    except AnalysisException:
-        return []
+        lines = spark.read.text(folder).groupBy(F.input_file_name()).count().collect()
     except Exception:
         return None
-    return sorted((r["f"].rsplit("/", 1)[-1], int(r["count"])) for r in lines)
+    return sorted(int(r["count"]) for r in lines)
 
 
-def _read_receipt(spark: SparkSession, folder: str):
-    try:
-        rows = spark.read.json(f"{folder}/{RECEIPT}").collect()
-    except AnalysisException:
-        return None
-    return rows[0] if len(rows) == 1 else None
+def _latest_receipts(receipts: DataFrame, fingerprint: str) -> dict[str, int]:
+    """Row count of the newest receipt of each folder for this snapshot (a few rows)."""
+    rows = (receipts.where(F.col("fingerprint") == fingerprint)
+                    .groupBy("folder").agg(F.max_by("row_count", "written_at").alias("rows"))
+                    .collect())
+    return {r["folder"]: int(r["rows"]) for r in rows}
 
 
-def folder_is_current(spark: SparkSession, folder: str, fingerprint: str) -> int | None:
-    """The row count of a complete, current output folder, or None if it must be rewritten."""
-    receipt = _read_receipt(spark, folder)
-    if receipt is None or receipt["fingerprint"] != fingerprint:
-        return None
-    expected = [(receipt["data_file"], int(receipt["row_count"]) + 1)]
-    return int(receipt["row_count"]) if _data_files(spark, folder) == expected else None
+def folder_is_current(spark: SparkSession, folder: str, receipted_rows: int | None) -> bool:
+    """True when ``folder`` holds exactly one readable file with the receipted row count."""
+    if receipted_rows is None:
+        return False
+    return _line_counts(spark, folder) == [receipted_rows + 1]
 
 
 def write_analysis(spark: SparkSession, frame: DataFrame, folder: str, ordered: bool,
-                   fingerprint: str) -> int:
-    """Write one analysis folder and its receipt; return the data rows written."""
-    write_single_csv(frame, folder, ordered=ordered)
-    files = _data_files(spark, folder) or []
-    if len(files) != 1:
-        raise RuntimeError(f"{folder}: expected one data file, found {len(files)}")
-    name, lines = files[0]
-    rows = lines - 1
-    receipt = spark.createDataFrame(
-        [(folder.rstrip("/").rsplit("/", 1)[-1], fingerprint, name, rows)],
-        "analysis string, fingerprint string, data_file string, row_count long")
-    receipt.coalesce(1).write.mode("overwrite").json(f"{folder}/{RECEIPT}")
+                   fingerprint: str, receipts: str) -> int:
+    """Write one analysis folder, then its receipt; return the data rows written.
+
+    The rows are counted while the file is written, so the output is never read again.
+    """
+    written = Observation("written")
+    write_single_csv(frame.observe(written, F.count(F.lit(1)).alias("rows")), folder,
+                     ordered=ordered)
+    rows = int(written.get["rows"])
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    (spark.createDataFrame([(name, folder, fingerprint, rows)],
+                           "analysis string, folder string, fingerprint string, row_count long")
+          .withColumn("written_at", F.current_timestamp())
+          .write.mode("append").parquet(receipts))
     return rows
 
 
 def crash_analysis_report(tables: CrashTables, folders: Mapping[str, str],
-                          resume: bool = False) -> DataFrame:
+                          resume: bool = False, receipts: str | None = None) -> DataFrame:
     """Run the eight analyses on one snapshot and write each to ``folders[AnalysisN]``.
 
     Returns one row per analysis with the data rows now in its folder. With ``resume``,
     folders already complete for this very input are kept and all others rewritten.
+    ``receipts`` is the receipt table (default: ``_receipts`` beside the folders).
     """
     spark = tables.spark
     missing = [f for f in ANALYSIS_FOLDERS if f not in folders]
     if missing:
         raise ValueError(f"no output folder for {missing}")
+    receipts = receipts or receipts_path(folders)
     fingerprint = snapshot_fingerprint(tables)
+    receipted = _latest_receipts(open_append_table(spark, receipts, RECEIPT_SCHEMA), fingerprint) if resume else {}
     units = tables.units_distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         view = tables.with_frames(units_distinct=units)
         counts = []
         for name, frame, ordered in report_analyses(view):
             folder = folders[name]
-            kept = folder_is_current(spark, folder, fingerprint) if resume else None
-            rows = kept if kept is not None else write_analysis(spark, frame, folder, ordered,
-                                                                fingerprint)
+            if resume and folder_is_current(spark, folder, receipted.get(folder)):
+                rows = receipted[folder]
+            else:
+                rows = write_analysis(spark, frame, folder, ordered, fingerprint, receipts)
             counts.append((name, rows))
     finally:
         units.unpersist()
@@ -181,10 +188,7 @@ class IncrementalReport:
         return f"{self.root}/tables/{name}"
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "batch string")
+        return open_append_table(self.spark, self._ledger_path, "batch string")
 
     def is_landed(self, batch_id: str) -> bool:
         return not self.ledger().where(F.col("batch") == batch_id).isEmpty()

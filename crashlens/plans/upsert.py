@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.sources.tables import open_append_table
+
 # Batch id given to rows already in the table: sorts before every delivered batch id.
 EXISTING = ""
+LEDGER_SCHEMA = "batch string, version int"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -56,10 +58,7 @@ class KeyedTable:
         return f"{self.root}/versions/{version:08d}"
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "batch string, version int")
+        return open_append_table(self.spark, self._ledger_path, LEDGER_SCHEMA)
 
     def current_version(self) -> int | None:
         row = self.ledger().agg(F.max("version").alias("v")).first()
@@ -88,7 +87,7 @@ class KeyedTable:
         merged.write.mode("overwrite").parquet(self._version_path(new_version))
         pending_ids.withColumn("version", F.lit(new_version)) \
             .write.mode("append").parquet(self._ledger_path)
-        return self.spark.read.parquet(self._ledger_path).where(F.col("version") == new_version).count()
+        return self.ledger().where(F.col("version") == new_version).count()
 
 
 def crash_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -114,3 +114,13 @@ class CrashTables:
 def load_tables(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> CrashTables:
     """Load named tables from a name-to-path map, as a configured batch job does."""
     return CrashTables(spark, paths, fmt=fmt)
+
+
+def open_append_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An append-only Parquet table (a ledger or receipt log), created empty on first use.
+
+    Appending an empty frame makes sure the folder exists, so reading it never fails and an
+    absent table simply reads as no rows.
+    """
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
