@@ -154,23 +154,41 @@ def ethnicity_counts_by_body_style(persons: DataFrame, units_distinct: DataFrame
                                    non_styles=NON_BODY_STYLES,
                                    non_ethnicities=NON_ETHNICITIES) -> DataFrame:
     """Person-unit pairs per (body style, ethnicity) with the dense rank inside the style."""
+    counts = ethnicity_pair_counts(persons, units_distinct, non_styles, non_ethnicities)
+    return rank_ethnicities(counts)
+
+
+def ethnicity_pair_counts(persons: DataFrame, units_distinct: DataFrame,
+                          non_styles=NON_BODY_STYLES,
+                          non_ethnicities=NON_ETHNICITIES) -> DataFrame:
+    """Person-unit pairs per (body style, ethnicity), placeholders left out."""
     people = persons.where(not_in_values("PRSN_ETHNICITY_ID", non_ethnicities))
     vehicles = units_distinct.where(not_in_values("VEH_BODY_STYL_ID", non_styles))
     counts = count_pairs(people, vehicles, KEY, left_by=["PRSN_ETHNICITY_ID"],
                          right_by=["VEH_BODY_STYL_ID"], name="pair_count")
+    return counts.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "pair_count")
+
+
+def rank_ethnicities(counts: DataFrame) -> DataFrame:
+    """Dense rank of each (body style, ethnicity) pair count within its style."""
     ranked = dense_rank_within(counts, "VEH_BODY_STYL_ID", "pair_count", "style_rank")
     return ranked.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "pair_count",
                          F.col("style_rank").cast("int").alias("style_rank"))
 
 
+def leading_ethnicities(counts: DataFrame) -> DataFrame:
+    """Every ethnicity with its style's highest pair count, sorted by style and ethnicity."""
+    return (rank_ethnicities(counts).where(F.col("style_rank") == 1)
+            .select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
+            .orderBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"))
+
+
 def top_ethnicity_by_body_style(persons: DataFrame, units_distinct: DataFrame,
                                 non_styles=NON_BODY_STYLES,
                                 non_ethnicities=NON_ETHNICITIES) -> DataFrame:
     """For each body style every ethnicity with the style's highest pair count, sorted."""
-    ranked = ethnicity_counts_by_body_style(persons, units_distinct, non_styles, non_ethnicities)
-    return (ranked.where(F.col("style_rank") == 1)
-                  .select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
-                  .orderBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"))
+    return leading_ethnicities(
+        ethnicity_pair_counts(persons, units_distinct, non_styles, non_ethnicities))
 
 
 ETHNICITY_COUNTS_BY_BODY_STYLE_SQL = """
@@ -309,10 +327,16 @@ def speeding_charges_by_make(persons: DataFrame, units_distinct: DataFrame,
     states = states if states is not None else top_vehicle_states(units_distinct, top_states)
     vehicles = restrict_to(restrict_to(units_distinct, colors, "VEH_COLOR_ID"),
                            states, "VEH_LIC_STATE_ID")
+    counts = speeding_rows(persons, vehicles, charges_distinct, ["VEH_MAKE_ID"])
+    return counts.select("VEH_MAKE_ID", "COUNT")
+
+
+def speeding_rows(persons: DataFrame, vehicles: DataFrame, charges_distinct: DataFrame,
+                  by: list[str]) -> DataFrame:
+    """Licensed-person x unit x speeding-charge rows, counted per unit columns ``by``."""
     drivers = persons.where(not_in_values("DRVR_LIC_TYPE_ID", UNLICENSED_TYPES))
     speeding = charges_distinct.where(F.col("CHARGE").contains(SPEED_TEXT))
-    counts = count_triples(vehicles, drivers, speeding, KEY, ["VEH_MAKE_ID"], name="COUNT")
-    return counts.select("VEH_MAKE_ID", "COUNT")
+    return count_triples(vehicles, drivers, speeding, KEY, by, name="COUNT")
 
 
 def top_speeding_makes(persons: DataFrame, units_distinct: DataFrame,

@@ -1,4 +1,4 @@
-"""The batch report: eight analyses written to eight folders, restartable and refreshable.
+"""The batch report: eight analyses written to eight folders, restartable after a stop.
 
 :func:`crash_analysis_report` loads the record tables once, removes whole-row repeats from
 units, charges and damages, runs the eight analyses with their default parameters, and
@@ -14,9 +14,7 @@ exactly one readable file with that many lines; any folder left partial, stale o
 stopped run is rewritten whole. Spark's overwrite removes everything the folder held, so
 old and new files never mix.
 
-:class:`IncrementalReport` lands new crash batches into landed tables (each batch in its
-own partition, so landing a batch twice is harmless) and refreshes the eight folders from
-everything landed, ending equal to a full recompute.
+Incremental refreshing as batches land is in :mod:`crashlens.plans.incremental`.
 """
 
 from __future__ import annotations
@@ -163,64 +161,6 @@ def run_crash_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crash_analysis_report(tables, report_folders(workspace.run_folder(spark, "crash_analysis_report")))
 
 
-class IncrementalReport:
-    """Land crash batches and keep the eight report folders equal to a full recompute.
-
-    ``root`` holds the landed tables (one partition per batch) and a ledger of landed batch
-    ids; ``folders`` are the report's output folders. A batch is landed by overwriting its
-    own partition, then recorded in the ledger, so a batch delivered twice, or landed again
-    after a stop between the two steps, never adds rows twice. Readers only see batches the
-    ledger records.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, str],
-                 names=RECORD_TABLES):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.folders = dict(folders)
-        self.names = tuple(names)
-
-    @property
-    def _ledger_path(self) -> str:
-        return f"{self.root}/_ledger"
-
-    def _table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def ledger(self) -> DataFrame:
-        return open_append_table(self.spark, self._ledger_path, "batch string")
-
-    def is_landed(self, batch_id: str) -> bool:
-        return not self.ledger().where(F.col("batch") == batch_id).isEmpty()
-
-    def land(self, batch_id: str, frames: Mapping[str, DataFrame]) -> bool:
-        """Land one batch of every table; False (and nothing written) if already landed."""
-        if self.is_landed(batch_id):
-            return False
-        for name in self.names:
-            frames[name].write.mode("overwrite").parquet(f"{self._table_path(name)}/batch={batch_id}")
-        (self.spark.createDataFrame([(batch_id,)], "batch string")
-             .write.mode("append").parquet(self._ledger_path))
-        return True
-
-    def landed_tables(self) -> CrashTables:
-        """The landed rows of every table, limited to batches the ledger records."""
-        ledger = F.broadcast(self.ledger().distinct())
-        frames = {}
-        for name in self.names:
-            landed = self.spark.read.parquet(self._table_path(name))
-            frames[name] = landed.join(ledger, "batch", "left_semi").drop("batch")
-        return CrashTables.from_frames(self.spark, **frames)
-
-    def refresh(self) -> DataFrame:
-        """Rewrite the eight folders from everything landed so far."""
-        return crash_analysis_report(self.landed_tables(), self.folders)
-
-    def land_and_refresh(self, batch_id: str, frames: Mapping[str, DataFrame]) -> DataFrame | None:
-        """Land a batch and refresh; None when the batch was already landed."""
-        return self.refresh() if self.land(batch_id, frames) else None
-
-
 # Rows each folder of the report holds, stated from the analyses' own SQL.
 REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS analysis, COUNT(*) AS row_count FROM ({sql})"
