@@ -64,10 +64,9 @@ def crash_facts(tables: CrashTables) -> DataFrame:
     """
     one = F.lit(1)
     units = tables.units
-    unit_nbrs = (units.where(F.col("UNIT_NBR").isNotNull()).select("CRASH_ID", "UNIT_NBR")
-                      .distinct())
+    unit_nbrs = units.select("CRASH_ID", "UNIT_NBR").distinct()
     parts = {
-        "units": _per_crash(unit_nbrs, units=F.count(one)),
+        "units": _per_crash(unit_nbrs, units=F.count("UNIT_NBR")),
         "alcohol": _per_crash(units.where(any_contains(FACTOR_COLUMNS, ALCOHOL_TEXT))
                                    .select("CRASH_ID").distinct(), alcohol=F.max(F.lit(True))),
         "persons": _per_crash(tables.primaryperson.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
@@ -75,8 +74,8 @@ def crash_facts(tables: CrashTables) -> DataFrame:
         "deaths": _per_crash(tables.primaryperson.dropDuplicates(),
                              deaths=F.sum("DEATH_CNT").cast("bigint")),
         "speeding_charges": _per_crash(
-            tables.charges_distinct.where(F.col("CHARGE").contains(SPEED_TEXT)),
-            speeding_charges=F.count(one)),
+            tables.charges_distinct,
+            speeding_charges=F.count(F.when(F.col("CHARGE").contains(SPEED_TEXT), one))),
         "property_rows": _per_crash(tables.damages_distinct, property_rows=F.count(one)),
         "crash_ts": tables.crashes.select("CRASH_ID", F.col("CRASH_TS").alias("crash_ts")),
     }

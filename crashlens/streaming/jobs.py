@@ -129,6 +129,9 @@ def fatal_crashes_daily(spark: SparkSession, crashes: DataFrame, root: str,
     daily = (fatal.withWatermark("CRASH_TS", f"{on_time_days + 1} days")
                   .groupBy(F.window("CRASH_TS", "1 day").alias("w"))
                   .agg(F.count(F.lit(1)).alias("crash_count")))
+    # An empty first partition, so the result table exists even before any crash arrives.
+    (spark.createDataFrame([], daily.schema).write.mode("append")
+          .parquet(f"{root}/daily/batch_id=-1"))
     late_q = start_append(late, f"{root}/late", f"{root}/checkpoints/late")
     daily_q = start_upserts(daily, f"{root}/daily", f"{root}/checkpoints/daily")
     run_to_end(late_q, daily_q)

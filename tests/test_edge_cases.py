@@ -186,3 +186,33 @@ def test_zip_classes(spark, zip_value, expected):
     from crashlens.plans.validation import classify_zips
     p = frame(spark, "primaryperson", [person(1, 1, DRVR_ZIP=zip_value)])
     assert classify_zips(p).collect()[0]["zip_class"] == expected
+
+
+def test_crash_facts_cover_every_table_and_fill_zeros(spark):
+    from crashlens.plans.materialize import crash_facts
+    from crashlens.sources.tables import CrashTables
+    import datetime as dt
+    crashes = frame(spark, "crashes", [{"CRASH_ID": 1, "CRASH_TS": dt.datetime(2020, 5, 1),
+                                        "RPT_TS": dt.datetime(2020, 5, 2)}])
+    units = frame(spark, "units", [unit(1, 1, CONTRIB_FACTR_2_ID="UNDER INFLUENCE - ALCOHOL"),
+                                   unit(1, 1), unit(1, 2), unit(2, 1)])
+    persons = frame(spark, "primaryperson", [person(1, 1, 1, DEATH_CNT=1),
+                                             person(1, 1, 1, DEATH_CNT=1),
+                                             person(1, None, 2, DEATH_CNT=None),
+                                             person(5, 1, 1, DEATH_CNT=0)])
+    charges = frame(spark, "charges", [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 3, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "NO LICENSE"}])
+    damages = frame(spark, "damages", [{"CRASH_ID": 4, "DAMAGED_PROPERTY": "FENCE"},
+                                       {"CRASH_ID": 4, "DAMAGED_PROPERTY": "FENCE"}])
+    tables = CrashTables.from_frames(spark, crashes=crashes, units=units, primaryperson=persons,
+                                     charges=charges, damages=damages)
+    got = {r["CRASH_ID"]: tuple(r)[1:] for r in crash_facts(tables).collect()}
+    assert got == {
+        1: (dt.datetime(2020, 5, 1), 2, 2, 1, True, 1, 0),
+        2: (None, 1, 0, 0, False, 0, 0),
+        3: (None, 0, 0, 0, False, 0, 0),   # known only from a charge
+        4: (None, 0, 0, 0, False, 0, 1),   # known only from property damage
+        5: (None, 0, 1, 0, False, 0, 0),   # known only from a person
+    }
