@@ -128,16 +128,14 @@ FROM u GROUP BY 1
 
 def units_per_crash_distribution(units: DataFrame) -> DataFrame:
     """Histogram: crashes per number of distinct unit numbers in the crash."""
-    per_crash = (units.where(F.col("UNIT_NBR").isNotNull())
-                      .select("CRASH_ID", "UNIT_NBR").distinct()
-                      .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("units_in_crash")))
+    per_crash = (units.select("CRASH_ID", "UNIT_NBR").distinct()
+                      .groupBy("CRASH_ID").agg(F.count("UNIT_NBR").alias("units_in_crash")))
     return per_crash.groupBy("units_in_crash").agg(F.count(F.lit(1)).alias("crash_count"))
 
 
 UNITS_PER_CRASH_DISTRIBUTION_SQL = """
 SELECT units_in_crash, COUNT(*) AS crash_count FROM (
-  SELECT CRASH_ID, COUNT(DISTINCT UNIT_NBR) AS units_in_crash FROM units
-  WHERE UNIT_NBR IS NOT NULL GROUP BY 1)
+  SELECT CRASH_ID, COUNT(DISTINCT UNIT_NBR) AS units_in_crash FROM units GROUP BY 1)
 GROUP BY 1
 """
 

@@ -7,11 +7,10 @@ The cleaned unit view feeds six analyses, so it is persisted for the run (recomp
 its lineage if an executor is lost) instead of being shuffled six times.
 
 After each folder is written a receipt is appended to a receipt table (``_receipts`` beside
-the folders by default) naming the folder, the input snapshot and the row count, observed
-while the file was written (no second pass over the output). A rerun with ``resume=True``
-keeps a folder only when its newest receipt matches the current input and the folder holds
-exactly one readable file with that many lines; any folder left partial, stale or mixed by a
-stopped run is rewritten whole. Spark's overwrite removes everything the folder held, so
+the folders by default) naming the folder, the input snapshot and the row count. A rerun
+with ``resume=True`` keeps a folder only when its newest receipt matches the current input
+and the folder holds exactly one readable file with that many lines; any folder left
+partial, stale or mixed by a stopped run is rewritten whole. Spark's overwrite removes everything the folder held, so
 old and new files never mix.
 
 Incremental refreshing as batches land is in :mod:`crashlens.plans.incremental`.
@@ -23,7 +22,7 @@ import hashlib
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,12 +103,14 @@ def write_analysis(spark: SparkSession, frame: DataFrame, folder: str, ordered:
                    fingerprint: str, receipts: str) -> int:
     """Write one analysis folder, then its receipt; return the data rows written.
 
-    The rows are counted while the file is written, so the output is never read again.
+    The folder is read back as plain lines (a splittable scan of the single file), which
+    both counts the rows and proves the folder holds exactly one readable file.
     """
-    written = Observation("written")
-    write_single_csv(frame.observe(written, F.count(F.lit(1)).alias("rows")), folder,
-                     ordered=ordered)
-    rows = int(written.get["rows"])
+    write_single_csv(frame, folder, ordered=ordered)
+    lines = _line_counts(spark, folder)
+    if lines is None or len(lines) != 1:
+        raise RuntimeError(f"{folder}: expected one readable data file after writing")
+    rows = lines[0] - 1
     name = folder.rstrip("/").rsplit("/", 1)[-1]
     (spark.createDataFrame([(name, folder, fingerprint, rows)],
                            "analysis string, folder string, fingerprint string, row_count long")
