@@ -56,14 +56,14 @@ DELAY_BUCKETS = (
 )
 
 
-def delay_seconds(start: str, end: str) -> Column:
-    """Seconds from ``start`` to ``end`` as a decimal, exact to the microsecond."""
+def delay_micros(start: str, end: str) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative when ``end`` comes first)."""
     return F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
 
 
 def delay_bucket(crash_ts: str = "CRASH_TS", report_ts: str = "RPT_TS") -> Column:
     """Bucket of report time minus crash time: 'negative', '0-1d', ..., '90d+'."""
-    micros = delay_seconds(crash_ts, report_ts)
+    micros = delay_micros(crash_ts, report_ts)
     expr = F.when(micros < 0, F.lit("negative"))
     for label, upper in DELAY_BUCKETS:
         expr = expr.when(micros < F.lit(upper * 1_000_000), F.lit(label))
@@ -72,7 +72,7 @@ def delay_bucket(crash_ts: str = "CRASH_TS", report_ts: str = "RPT_TS") -> Colum
 
 def within_days(crash_ts: str, report_ts: str, days: int) -> Column:
     """True when the report came 0 to ``days`` days (inclusive) after the crash."""
-    micros = delay_seconds(crash_ts, report_ts)
+    micros = delay_micros(crash_ts, report_ts)
     return (micros >= 0) & (micros <= F.lit(days * DAY_SECONDS * 1_000_000))
 
 

@@ -67,26 +67,28 @@ def running_male_fatality_count(persons: DataFrame) -> DataFrame:
                    .groupBy().agg(F.count(F.lit(1)).alias("person_count")))
 
 
-def running_alcohol_zip_counts(persons: DataFrame, units_distinct: DataFrame) -> DataFrame:
+def alcohol_unit_versions(units_distinct: DataFrame) -> DataFrame:
+    """Static side of the alcohol stream: distinct alcohol-factor unit rows per unit key."""
+    return alcohol_units(units_distinct).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_nu"))
+
+
+def running_alcohol_zip_counts(persons: DataFrame, versions: DataFrame) -> DataFrame:
     """Streaming alcohol-factor person-unit pair counts per driver ZIP.
 
-    ``units_distinct`` is static; it is reduced to a version count per unit key, so each
-    streamed person row joins at most one row.
+    ``versions`` is the static side from :func:`alcohol_unit_versions`, one row per unit
+    key, so each streamed person row joins at most one row.
     """
-    versions = alcohol_units(units_distinct).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_nu"))
     drivers = persons.where(not_in_values("DRVR_ZIP", NON_ZIPS))
     return (drivers.join(versions, KEY, "inner")
                    .groupBy("DRVR_ZIP").agg(F.sum("_nu").cast("bigint").alias("CRASH_COUNT")))
 
 
-def running_speeding_make_counts(charges: DataFrame, persons: DataFrame,
-                                 units_distinct: DataFrame, top_colors: int = 5,
-                                 top_states: int = 25) -> DataFrame:
-    """Streaming speeding person-unit-charge rows per make, with Analysis 8's filters.
+def speeding_static_side(persons: DataFrame, units_distinct: DataFrame, top_colors: int = 5,
+                         top_states: int = 25) -> DataFrame:
+    """Static side of the speeding stream: per unit key and make, unit versions and persons.
 
-    Charges stream in and repeats of an earlier row are dropped. Persons and units are
-    static: the top colour and state lists are computed once from units, units are reduced
-    to (key, make) versions and licensed persons to a count per key.
+    The top colour and state lists are computed once from the units; units are reduced to
+    (key, make) versions in those lists and licensed persons to a count per key.
     """
     colors = top_vehicle_colors(units_distinct, top_colors)
     states = top_vehicle_states(units_distinct, top_states)
@@ -95,7 +97,15 @@ def running_speeding_make_counts(charges: DataFrame, persons: DataFrame,
                 .groupBy(*KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_nu")))
     drivers = (persons.where(not_in_values("DRVR_LIC_TYPE_ID", UNLICENSED_TYPES))
                       .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_np")))
-    static = vehicles.join(drivers, KEY, "inner")
+    return vehicles.join(drivers, KEY, "inner")
+
+
+def running_speeding_make_counts(charges: DataFrame, static: DataFrame) -> DataFrame:
+    """Streaming speeding person-unit-charge rows per make, with Analysis 8's filters.
+
+    Charges stream in and repeats of an earlier row are dropped; ``static`` comes from
+    :func:`speeding_static_side`.
+    """
     # Filtering first keeps only speeding charges in the de-duplication state.
     speeding = distinct_stream(charges.where(F.col("CHARGE").contains(SPEED_TEXT)))
     return (speeding.join(static, KEY, "inner")
@@ -103,6 +113,16 @@ def running_speeding_make_counts(charges: DataFrame, persons: DataFrame,
                     .agg(F.sum(F.col("_nu") * F.col("_np")).cast("bigint").alias("COUNT")))
 
 
+def fixed_side(df: DataFrame, path: str) -> DataFrame:
+    """Write the static side of a stream-static join once and read it back.
+
+    Spark re-plans a static side for every micro-batch; a written table makes each batch
+    read small files instead of recomputing de-duplications and top lists.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def snapshot_of(spark: SparkSession, aggregate: DataFrame, root: str) -> DataFrame:
     """Run an aggregation stream to the end and return its final complete result."""
     table = f"{root}/result"
@@ -156,13 +176,14 @@ def run_male_fatality_stream_count(spark: SparkSession, data_dir: str) -> DataFr
 def run_alcohol_zip_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.run_folder(spark, "alcohol_zip_stream_counts")
     units = CrashTables.from_folder(spark, data_dir).units_distinct
+    versions = fixed_side(alcohol_unit_versions(units), f"{root}/static")
     persons = stream_table(spark, data_dir, "primaryperson")
-    return snapshot_of(spark, running_alcohol_zip_counts(persons, units), root)
+    return snapshot_of(spark, running_alcohol_zip_counts(persons, versions), root)
 
 
 def run_speeding_makes_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.run_folder(spark, "speeding_makes_stream_counts")
     t = CrashTables.from_folder(spark, data_dir)
+    static = fixed_side(speeding_static_side(t.primaryperson, t.units_distinct), f"{root}/static")
     charges = stream_table(spark, data_dir, "charges")
-    counts = running_speeding_make_counts(charges, t.primaryperson, t.units_distinct)
-    return snapshot_of(spark, counts, root)
+    return snapshot_of(spark, running_speeding_make_counts(charges, static), root)

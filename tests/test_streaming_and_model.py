@@ -24,13 +24,15 @@ def test_running_counts_equal_batch_answers(spark, small_dir, scratch_dir):
     count = jobs.snapshot_of(spark, jobs.running_male_fatality_count(persons),
                              os.path.join(scratch_dir, "male"))
     assert _same(count, A.male_fatality_count(t.primaryperson))
-    zips = jobs.snapshot_of(spark, jobs.running_alcohol_zip_counts(persons, t.units_distinct),
+    versions = jobs.fixed_side(jobs.alcohol_unit_versions(t.units_distinct),
+                               os.path.join(scratch_dir, "static_zips"))
+    zips = jobs.snapshot_of(spark, jobs.running_alcohol_zip_counts(persons, versions),
                             os.path.join(scratch_dir, "zips"))
     assert _same(zips, A.alcohol_pairs_by_zip(t.primaryperson, t.units_distinct))
     charges = stream_table(spark, small_dir, "charges")
-    makes = jobs.snapshot_of(
-        spark, jobs.running_speeding_make_counts(charges, t.primaryperson, t.units_distinct),
-        os.path.join(scratch_dir, "makes"))
+    static = jobs.speeding_static_side(t.primaryperson, t.units_distinct)
+    makes = jobs.snapshot_of(spark, jobs.running_speeding_make_counts(charges, static),
+                             os.path.join(scratch_dir, "makes"))
     assert _same(makes, A.speeding_charges_by_make(t.primaryperson, t.units_distinct,
                                                    t.charges_distinct))
 
