@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.schema import ALL_TABLES
+from crashlens.sources.csv_io import read_typed_csv
 
 
 def table_paths(folder: str, names=ALL_TABLES, suffix: str = ".parquet") -> dict[str, str]:
@@ -22,8 +23,12 @@ def table_paths(folder: str, names=ALL_TABLES, suffix: str = ".parquet") -> dict
     return {name: f"{base}/{name}{suffix}" for name in names}
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table; Parquet carries its own types, so nothing is inferred."""
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
+               table: str | None = None) -> DataFrame:
+    """Read one table. Parquet carries its own types; headered CSV is read as text bound by
+    header name and the known columns of ``table`` are typed by name."""
+    if fmt == "csv":
+        return read_typed_csv(spark, path, table=table)
     return spark.read.format(fmt).load(path)
 
 
@@ -55,7 +60,7 @@ class CrashTables:
         if name not in self._frames:
             if name not in self._paths:
                 raise KeyError(f"no table named {name!r}")
-            self._frames[name] = read_table(self.spark, self._paths[name], self._fmt)
+            self._frames[name] = read_table(self.spark, self._paths[name], self._fmt, name)
         return self._frames[name]
 
     def has(self, name: str) -> bool:
@@ -112,7 +117,9 @@ class CrashTables:
 
 
 def load_tables(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> CrashTables:
-    """Load named tables from a name-to-path map, as a configured batch job does."""
+    """Load named tables from a name-to-path map, as a configured batch job does.
+
+    ``fmt`` is ``parquet`` or ``csv`` (headered files, columns bound by name)."""
     return CrashTables(spark, paths, fmt=fmt)
 
 

@@ -137,3 +137,20 @@ def test_upsert_keeps_latest_report_and_later_batch_on_ties(spark, scratch_dir):
 def test_top_values_broadcast_side_is_bounded(spark, small_dir):
     units = CrashTables.from_folder(spark, small_dir).units_distinct
     assert A.top_vehicle_colors(units, 5).count() <= 5
+
+
+def test_report_over_raw_csv_files_matches_parquet(spark, small_dir, scratch_dir):
+    from crashlens.schema import RECORD_TABLES
+    from crashlens.sources.tables import load_tables
+    parquet = CrashTables.from_folder(spark, small_dir)
+    paths = {}
+    for name in RECORD_TABLES:
+        path = os.path.join(scratch_dir, "raw", name)
+        frame = parquet.table(name)
+        frame.select(*reversed(frame.columns)).write.options(**WRITE_OPTIONS).csv(path)
+        paths[name] = path
+    from_csv = load_tables(spark, paths, fmt="csv")
+    a = crash_analysis_report(from_csv, report_folders(os.path.join(scratch_dir, "csv_out")))
+    b = crash_analysis_report(parquet, report_folders(os.path.join(scratch_dir, "pq_out")))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert from_csv.units.columns == parquet.units.columns
