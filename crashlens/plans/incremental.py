@@ -98,12 +98,16 @@ class IncrementalReport:
         self.root = root.rstrip("/")
         self.folders = dict(folders)
         self.names = tuple(names)
+        self._ledger_ready = False
 
     def _path(self, *parts: str) -> str:
         return "/".join((self.root,) + parts)
 
     def ledger(self) -> DataFrame:
-        return open_append_table(self.spark, self._path("_ledger"), LEDGER_SCHEMA)
+        if not self._ledger_ready:
+            open_append_table(self.spark, self._path("_ledger"), LEDGER_SCHEMA)
+            self._ledger_ready = True
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._path("_ledger"))
 
     def _landed(self, kind: str, name: str, ledger: DataFrame) -> DataFrame:
         """Rows of one landed table or partial, limited to batches the ledger records."""
