@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.operators.ranking import rank_slice, top_k
-from crashlens.plans.report import crash_analysis_report, receipts_path, write_analysis
+from crashlens.plans.report import crash_analysis_report, receipts_path, write_analyses
 from crashlens.schema import RECORD_TABLES
 from crashlens.sources.tables import CrashTables, open_append_table
 
@@ -158,10 +158,8 @@ class IncrementalReport:
         parts = {name: self._landed("partials", name, ledger) for name in _partials()}
         landed = sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
         fingerprint = hashlib.sha256("\n".join(["incremental"] + landed).encode()).hexdigest()
-        receipts = receipts_path(self.folders)
-        counts = [(name, write_analysis(self.spark, frame, self.folders[name], ordered,
-                                        fingerprint, receipts))
-                  for name, frame, ordered in combine_partials(parts)]
+        counts = write_analyses(self.spark, combine_partials(parts), self.folders, fingerprint,
+                                receipts_path(self.folders))
         return self.spark.createDataFrame(counts, "analysis string, row_count bigint")
 
     def land_and_refresh(self, batch_id: str, frames: Mapping[str, DataFrame]) -> DataFrame | None:

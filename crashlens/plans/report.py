@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,20 @@ def receipts_path(folders: Mapping[str, str]) -> str:
     return f"{folders[ANALYSIS_FOLDERS[0]].rstrip('/').rsplit('/', 1)[0]}/{RECEIPTS}"
 
 
+def _receipt_folder(receipts: str, folder: str) -> str:
+    """Each output folder appends its receipts to a sub-folder of its own, so writers of
+    different folders running at the same time never share a commit area."""
+    digest = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return f"{receipts.rstrip('/')}/{digest}"
+
+
+def read_receipts(spark: SparkSession, receipts: str) -> DataFrame:
+    """Every receipt of a receipt table (empty if none was written yet)."""
+    open_append_table(spark, f"{receipts.rstrip('/')}/started", RECEIPT_SCHEMA)
+    return (spark.read.schema(RECEIPT_SCHEMA).option("recursiveFileLookup", "true")
+                 .parquet(receipts))
+
+
 def _line_counts(spark: SparkSession, folder: str) -> list[int] | None:
     """Line count of each visible file in ``folder``; None if it cannot be read whole."""
     try:
@@ -115,17 +130,41 @@ def write_analysis(spark: SparkSession, frame: DataFrame, folder: str, ordered:
     (spark.createDataFrame([(name, folder, fingerprint, rows)],
                            "analysis string, folder string, fingerprint string, row_count long")
           .withColumn("written_at", F.current_timestamp())
-          .write.mode("append").parquet(receipts))
+          .write.mode("append").parquet(_receipt_folder(receipts, folder)))
     return rows
 
 
+def write_analyses(spark: SparkSession, answers: list[tuple[str, DataFrame, bool]],
+                   folders: Mapping[str, str], fingerprint: str, receipts: str,
+                   keep: Mapping[str, int] | None = None, parallel: int = 4) -> list[tuple[str, int]]:
+    """Write every answer to its folder, several at a time; (name, rows) in answer order.
+
+    The answers are independent Spark jobs, so submitting a few at once keeps executors
+    busy while one job waits on a small final stage. ``keep`` maps folders already
+    verified complete to their row count; those are not rewritten.
+    """
+    keep = dict(keep or {})
+
+    def one(answer: tuple[str, DataFrame, bool]) -> tuple[str, int]:
+        name, frame, ordered = answer
+        folder = folders[name]
+        if folder in keep:
+            return name, keep[folder]
+        return name, write_analysis(spark, frame, folder, ordered, fingerprint, receipts)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(one, answers))
+
+
 def crash_analysis_report(tables: CrashTables, folders: Mapping[str, str],
-                          resume: bool = False, receipts: str | None = None) -> DataFrame:
+                          resume: bool = False, receipts: str | None = None,
+                          parallel: int = 4) -> DataFrame:
     """Run the eight analyses on one snapshot and write each to ``folders[AnalysisN]``.
 
     Returns one row per analysis with the data rows now in its folder. With ``resume``,
     folders already complete for this very input are kept and all others rewritten.
-    ``receipts`` is the receipt table (default: ``_receipts`` beside the folders).
+    ``receipts`` is the receipt table (default: ``_receipts`` beside the folders);
+    ``parallel`` is how many folders are written at the same time.
     """
     spark = tables.spark
     missing = [f for f in ANALYSIS_FOLDERS if f not in folders]
@@ -133,18 +172,17 @@ def crash_analysis_report(tables: CrashTables, folders: Mapping[str, str],
         raise ValueError(f"no output folder for {missing}")
     receipts = receipts or receipts_path(folders)
     fingerprint = snapshot_fingerprint(tables)
-    receipted = _latest_receipts(open_append_table(spark, receipts, RECEIPT_SCHEMA), fingerprint) if resume else {}
+    keep = {}
+    if resume:
+        receipted = _latest_receipts(read_receipts(spark, receipts), fingerprint)
+        keep = {folders[n]: receipted[folders[n]] for n in ANALYSIS_FOLDERS
+                if folder_is_current(spark, folders[n], receipted.get(folders[n]))}
     units = tables.units_distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        view = tables.with_frames(units_distinct=units)
-        counts = []
-        for name, frame, ordered in report_analyses(view):
-            folder = folders[name]
-            if resume and folder_is_current(spark, folder, receipted.get(folder)):
-                rows = receipted[folder]
-            else:
-                rows = write_analysis(spark, frame, folder, ordered, fingerprint, receipts)
-            counts.append((name, rows))
+        if len(keep) < len(ANALYSIS_FOLDERS):
+            units.count()  # fill the cache once, before the writers share it
+        answers = report_analyses(tables.with_frames(units_distinct=units))
+        counts = write_analyses(spark, answers, folders, fingerprint, receipts, keep, parallel)
     finally:
         units.unpersist()
     return spark.createDataFrame(counts, RESULT_SCHEMA)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 
 MODULES = ("analyses", "questions", "profiles", "quality", "estimates", "linkage",
-           "materialize", "validation", "report")
+           "materialize", "validation", "report", "building_blocks")
 
 
 def sql_checked_queries():
