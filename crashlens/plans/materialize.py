@@ -8,6 +8,7 @@ later jobs read columnar files instead of recomputing joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +134,8 @@ def crash_years(crashes: DataFrame) -> DataFrame:
     return crashes.select("CRASH_ID", utc_year("CRASH_TS", zone).alias("crash_year"))
 
 
-def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES) -> DataFrame:
+def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES,
+                             parallel: int = 4) -> DataFrame:
     """Write every table under ``root/<name>`` partitioned by the UTC year of its crash.
 
     Units, charges and damages are written as their distinct rows, the others whole. Rows
@@ -143,18 +145,24 @@ def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES) -
     execution splits a crash holding very many rows.
     """
     years = crash_years(tables.crashes)
-    counts = []
-    for name in names:
-        frame = {"units": tables.units_distinct, "charges": tables.charges_distinct,
-                 "damages": tables.damages_distinct}.get(name, tables.table(name))
-        dated = frame.withColumn("crash_year", utc_year("CRASH_TS", session_time_zone(tables.spark))) \
-            if name == "crashes" else frame.join(years, "CRASH_ID", "left")
+    zone = session_time_zone(tables.spark)
+    views = {"units": tables.units_distinct, "charges": tables.charges_distinct,
+             "damages": tables.damages_distinct}
+
+    def write_one(name: str) -> DataFrame:
+        frame = views.get(name, tables.table(name))
+        dated = (frame.withColumn("crash_year", utc_year("CRASH_TS", zone)) if name == "crashes"
+                 else frame.join(years, "CRASH_ID", "left"))
         path = f"{root.rstrip('/')}/{name}"
         dated.write.mode("overwrite").partitionBy("crash_year").parquet(path)
         written = tables.spark.read.parquet(path)
-        counts.append(written.groupBy("crash_year").agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"),
-                              F.col("crash_year").cast("int").alias("crash_year"), "row_count"))
+        return (written.groupBy("crash_year").agg(F.count(F.lit(1)).alias("row_count"))
+                       .select(F.lit(name).alias("table_name"),
+                               F.col("crash_year").cast("int").alias("crash_year"), "row_count"))
+
+    # The tables are independent writes: a few run at once to keep executors busy.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write_one, names))
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
