@@ -154,3 +154,17 @@ def test_report_over_raw_csv_files_matches_parquet(spark, small_dir, scratch_dir
     b = crash_analysis_report(parquet, report_folders(os.path.join(scratch_dir, "pq_out")))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert from_csv.units.columns == parquet.units.columns
+
+
+def test_command_line_job_runs_from_a_config(spark, small_dir, scratch_dir, capsys):
+    import json
+    from crashlens.__main__ import main
+    from crashlens.schema import RECORD_TABLES
+    config = {"source_paths": {n: os.path.join(small_dir, f"{n}.parquet") for n in RECORD_TABLES},
+              "output_paths": report_folders(os.path.join(scratch_dir, "out"))}
+    path = os.path.join(scratch_dir, "job.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(config, fh)
+    assert main(["--config", path, "--format", "parquet"]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[0] for line in printed] == list(ANALYSIS_FOLDERS)
