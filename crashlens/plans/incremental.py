@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,12 +90,14 @@ class IncrementalReport:
     """Land crash batches and keep the eight report folders equal to a full recompute.
 
     ``root`` holds the landed rows, the partial results and the ledger of landed batches;
-    ``folders`` are the report's output folders.
+    ``folders`` are the report's output folders; ``parallel`` is how many independent
+    writes run at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, str],
-                 names=RECORD_TABLES):
+                 names=RECORD_TABLES, parallel: int = 4):
         self.spark = spark
+        self.parallel = max(1, parallel)
         self.root = root.rstrip("/")
         self.folders = dict(folders)
         self.names = tuple(names)
@@ -132,14 +135,15 @@ class IncrementalReport:
         if not ledger.isEmpty():
             seen = self._landed("crash_ids", "all", ledger)
             complete = crash_ids.join(seen, "CRASH_ID", "left_semi").isEmpty()
-        for name in self.names:
-            self._write(frames[name], "tables", name, batch_id)
-        self._write(crash_ids, "crash_ids", "all", batch_id)
-        batch = CrashTables.from_frames(
-            self.spark, **{n: self.spark.read.parquet(self._path("tables", n, f"batch={batch_id}"))
-                           .drop("_batch") for n in self.names})
-        for name, build in _partials().items():
-            self._write(build(batch), "partials", name, batch_id)
+        # The writes of one landing are independent jobs: a few run at once.
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            list(pool.map(lambda n: self._write(frames[n], "tables", n, batch_id), self.names))
+            self._write(crash_ids, "crash_ids", "all", batch_id)
+            batch = CrashTables.from_frames(self.spark, **{
+                n: self.spark.read.parquet(self._path("tables", n, f"batch={batch_id}"))
+                       .drop("_batch") for n in self.names})
+            list(pool.map(lambda item: self._write(item[1](batch), "partials", item[0], batch_id),
+                          _partials().items()))
         (self.spark.createDataFrame([(batch_id, complete)], LEDGER_SCHEMA)
              .write.mode("append").parquet(self._path("_ledger")))
         return True
@@ -159,7 +163,7 @@ class IncrementalReport:
         landed = sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
         fingerprint = hashlib.sha256("\n".join(["incremental"] + landed).encode()).hexdigest()
         counts = write_analyses(self.spark, combine_partials(parts), self.folders, fingerprint,
-                                receipts_path(self.folders))
+                                receipts_path(self.folders), parallel=self.parallel)
         return self.spark.createDataFrame(counts, "analysis string, row_count bigint")
 
     def land_and_refresh(self, batch_id: str, frames: Mapping[str, DataFrame]) -> DataFrame | None:
