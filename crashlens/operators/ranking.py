@@ -66,7 +66,7 @@ def consecutive_positions(df: DataFrame, order: Sequence[Column], name: str = "p
     partitions first makes that sample, and so the bounds, the same every time the plan is
     evaluated, so the numbering and the offsets always agree.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.sortWithinPartitions(*order).repartitionByRange(n, *order)
                 .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(

@@ -322,6 +322,37 @@ SELECT CAST(dayofweek(CRASH_TS) + 1 AS INTEGER) AS weekday, CAST(hour(CRASH_TS)
 FROM crashes GROUP BY 1, 2
 """
 
+def ejection_fatality(persons: DataFrame) -> DataFrame:
+    """Person rows, killed rows and killed share per recorded ejection status."""
+    return (persons.groupBy("PRSN_EJCT_ID")
+                   .agg(F.count(F.lit(1)).alias("person_rows"),
+                        F.sum(killed()).cast("bigint").alias("killed_rows"))
+                   .withColumn("killed_share", F.col("killed_rows").cast("double") / F.col("person_rows")))
+
+
+EJECTION_FATALITY_SQL = """
+SELECT PRSN_EJCT_ID, COUNT(*) AS person_rows,
+       CAST(SUM(CASE WHEN DEATH_CNT >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS killed_rows,
+       SUM(CASE WHEN DEATH_CNT >= 1 THEN 1 ELSE 0 END) / COUNT(*) AS killed_share
+FROM primaryperson GROUP BY 1
+"""
+
+
+def county_fatal_crashes_by_year(crashes: DataFrame) -> DataFrame:
+    """Crashes and fatal crashes per reporting county and UTC year of the crash."""
+    zone = session_time_zone(crashes.sparkSession)
+    fatal = F.when(F.col("CRASH_SEV_ID") == KILLED_SEVERITY, 1).otherwise(0)
+    return (crashes.groupBy("RPT_CNTY_ID", F.year(utc_wall_clock("CRASH_TS", zone)).alias("crash_year"))
+                   .agg(F.count(F.lit(1)).alias("crash_count"),
+                        F.sum(fatal).cast("bigint").alias("fatal_count")))
+
+
+COUNTY_FATAL_CRASHES_BY_YEAR_SQL = """
+SELECT RPT_CNTY_ID, CAST(year(CRASH_TS) AS INTEGER) AS crash_year, COUNT(*) AS crash_count,
+       CAST(SUM(CASE WHEN CRASH_SEV_ID = 'K - KILLED' THEN 1 ELSE 0 END) AS BIGINT) AS fatal_count
+FROM crashes GROUP BY 1, 2
+"""
+
 def _t(spark: SparkSession, data_dir: str) -> CrashTables:
     return CrashTables.from_folder(spark, data_dir)
 
@@ -391,3 +422,11 @@ def run_restraint_use_fatality(spark, data_dir):
 
 def run_crash_time_profile(spark, data_dir):
     return crash_time_profile(_t(spark, data_dir).crashes)
+
+
+def run_ejection_fatality(spark, data_dir):
+    return ejection_fatality(_t(spark, data_dir).primaryperson)
+
+
+def run_county_fatal_crashes_by_year(spark, data_dir):
+    return county_fatal_crashes_by_year(_t(spark, data_dir).crashes)
