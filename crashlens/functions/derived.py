@@ -76,26 +76,42 @@ def within_days(crash_ts: str, report_ts: str, days: int) -> Column:
     return (micros >= 0) & (micros <= F.lit(days * DAY_SECONDS * 1_000_000))
 
 
-def utc_wall_clock(ts: str, session_zone: str) -> Column:
-    """``ts`` shifted so that date parts read in the session zone are those of UTC.
+# Microseconds per UTC hour and day: calendar parts are computed from the epoch, so they do
+# not depend on the session time zone or its daylight-saving shifts.
+MICROS_PER_HOUR = 3600 * 1_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-    Spark renders timestamps in the session time zone; the crash calendar is kept in UTC
-    whatever zone a session runs in.
-    """
-    if session_zone.upper() in ("UTC", "Z", "+00:00", "GMT", "ETC/UTC"):
-        return F.col(ts)
-    return F.to_utc_timestamp(F.col(ts), session_zone)
 
+def _ts(ts) -> Column:
+    return F.col(ts) if isinstance(ts, str) else ts
 
-def utc_year(ts: str, session_zone: str) -> Column:
-    return F.year(utc_wall_clock(ts, session_zone))
 
+def utc_date(ts) -> Column:
+    """UTC calendar day of a timestamp, as a date."""
+    days = F.floor(F.unix_micros(_ts(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
-def utc_month_start(ts: str, session_zone: str) -> Column:
-    """First day of the UTC calendar month of ``ts``, as a date."""
-    return F.trunc(F.to_date(utc_wall_clock(ts, session_zone)), "month")
 
+def utc_day(ts) -> Column:
+    """UTC calendar day of a timestamp, as a date."""
+    return utc_date(ts)
 
-def utc_day(ts: str, session_zone: str) -> Column:
-    """UTC calendar day of ``ts``, as a date."""
-    return F.to_date(utc_wall_clock(ts, session_zone))
+
+def utc_year(ts) -> Column:
+    """UTC year of a timestamp."""
+    return F.year(utc_date(ts))
+
+
+def utc_month_start(ts) -> Column:
+    """First day of the UTC calendar month of a timestamp, as a date."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def utc_hour(ts) -> Column:
+    """UTC hour of day (0-23) of a timestamp."""
+    return F.pmod(F.floor(F.unix_micros(_ts(ts)) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def utc_weekday(ts) -> Column:
+    """UTC day of the week of a timestamp, 1 = Sunday to 7 = Saturday."""
+    return F.dayofweek(utc_date(ts))

@@ -20,7 +20,6 @@ from crashlens.schema import (ALCOHOL_TEXT, ALL_TABLES, DEDUPLICATED_TABLES, FAC
                               SPEED_TEXT, UNIT_KEY)
 from crashlens.sources.tables import CrashTables
 from crashlens import workspace
-from crashlens.workspace import session_time_zone
 
 KEY = list(UNIT_KEY)
 
@@ -130,8 +129,7 @@ LEFT JOIN d USING (CRASH_ID) LEFT JOIN c USING (CRASH_ID) LEFT JOIN g USING (CRA
 
 def crash_years(crashes: DataFrame) -> DataFrame:
     """(CRASH_ID, crash_year): the UTC year of each crash."""
-    zone = session_time_zone(crashes.sparkSession)
-    return crashes.select("CRASH_ID", utc_year("CRASH_TS", zone).alias("crash_year"))
+    return crashes.select("CRASH_ID", utc_year("CRASH_TS").alias("crash_year"))
 
 
 def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES,
@@ -145,13 +143,12 @@ def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES,
     execution splits a crash holding very many rows.
     """
     years = crash_years(tables.crashes)
-    zone = session_time_zone(tables.spark)
     views = {"units": tables.units_distinct, "charges": tables.charges_distinct,
              "damages": tables.damages_distinct}
 
     def write_one(name: str) -> DataFrame:
         frame = views.get(name, tables.table(name))
-        dated = (frame.withColumn("crash_year", utc_year("CRASH_TS", zone)) if name == "crashes"
+        dated = (frame.withColumn("crash_year", utc_year("CRASH_TS")) if name == "crashes"
                  else frame.join(years, "CRASH_ID", "left"))
         path = f"{root.rstrip('/')}/{name}"
         dated.write.mode("overwrite").partitionBy("crash_year").parquet(path)

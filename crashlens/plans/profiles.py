@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.derived import (age_band, delay_bucket, killed, utc_month_start,
-                                         utc_wall_clock)
+from crashlens.functions.derived import (age_band, delay_bucket, killed, utc_hour,
+                                         utc_month_start, utc_weekday, utc_year)
 from crashlens.operators.pairs import count_pairs
 from crashlens.operators.ranking import top_k
 from crashlens.schema import KILLED_SEVERITY, MOTORCYCLE_TEXT, UNIT_KEY
 from crashlens.sources.tables import CrashTables
-from crashlens.workspace import session_time_zone
 
 KEY = list(UNIT_KEY)
 
@@ -204,9 +203,8 @@ SELECT RPT_CNTY_ID, CRASH_SEV_ID, COUNT(*) AS crash_count FROM crashes GROUP BY
 
 def fatal_crashes_by_month(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Fatal crashes per UTC calendar month, with the distinct persons recorded killed."""
-    zone = session_time_zone(crashes.sparkSession)
     fatal = (crashes.where(F.col("CRASH_SEV_ID") == KILLED_SEVERITY)
-                    .select("CRASH_ID", utc_month_start("CRASH_TS", zone).alias("month")))
+                    .select("CRASH_ID", utc_month_start("CRASH_TS").alias("month")))
     killed_per_crash = (persons.where(F.col("DEATH_CNT") >= 1)
                                .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct()
                                .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_killed")))
@@ -307,10 +305,9 @@ FROM primaryperson GROUP BY 1
 
 def crash_time_profile(crashes: DataFrame) -> DataFrame:
     """Crashes and fatal crashes per UTC weekday (1 = Sunday) and hour of the crash."""
-    zone = session_time_zone(crashes.sparkSession)
-    local = utc_wall_clock("CRASH_TS", zone)
     fatal = F.when(F.col("CRASH_SEV_ID") == KILLED_SEVERITY, 1).otherwise(0)
-    return (crashes.groupBy(F.dayofweek(local).alias("weekday"), F.hour(local).alias("hour"))
+    return (crashes.groupBy(utc_weekday("CRASH_TS").alias("weekday"),
+                            utc_hour("CRASH_TS").alias("hour"))
                    .agg(F.count(F.lit(1)).alias("crash_count"),
                         F.sum(fatal).cast("bigint").alias("fatal_count")))
 
@@ -340,9 +337,8 @@ FROM primaryperson GROUP BY 1
 
 def county_fatal_crashes_by_year(crashes: DataFrame) -> DataFrame:
     """Crashes and fatal crashes per reporting county and UTC year of the crash."""
-    zone = session_time_zone(crashes.sparkSession)
     fatal = F.when(F.col("CRASH_SEV_ID") == KILLED_SEVERITY, 1).otherwise(0)
-    return (crashes.groupBy("RPT_CNTY_ID", F.year(utc_wall_clock("CRASH_TS", zone)).alias("crash_year"))
+    return (crashes.groupBy("RPT_CNTY_ID", utc_year("CRASH_TS").alias("crash_year"))
                    .agg(F.count(F.lit(1)).alias("crash_count"),
                         F.sum(fatal).cast("bigint").alias("fatal_count")))
 

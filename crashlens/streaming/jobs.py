@@ -155,9 +155,8 @@ def fatal_crashes_daily(spark: SparkSession, crashes: DataFrame, root: str,
     late_q = start_append(late, f"{root}/late", f"{root}/checkpoints/late")
     daily_q = start_upserts(daily, f"{root}/daily", f"{root}/checkpoints/daily")
     run_to_end(late_q, daily_q)
-    zone = workspace.session_time_zone(spark)
     final = latest_updates(spark, f"{root}/daily", ["w"])
-    return final.select(utc_day("w.start", zone).alias("crash_day"), "crash_count")
+    return final.select(utc_day("w.start").alias("crash_day"), "crash_count")
 
 
 # Runners over a folder of tables ------------------------------------------------------------

@@ -24,7 +24,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/crashlens/{job}/{uuid.uuid4().hex}"
-
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")

@@ -134,3 +134,23 @@ def test_building_a_query_runs_no_job(spark, small_dir):
         assert tracker.getJobIdsForGroup("build-only") == []
     finally:
         spark.sparkContext.setJobGroup("", "")
+
+
+def test_calendar_parts_do_not_depend_on_the_session_time_zone(spark, tables):
+    from crashlens.plans.materialize import crash_years
+    crashes = tables.crashes
+    queries = {
+        "time": lambda: profiles.crash_time_profile(crashes),
+        "month": lambda: profiles.fatal_crashes_by_month(crashes, tables.primaryperson),
+        "county_year": lambda: profiles.county_fatal_crashes_by_year(crashes),
+        "years": lambda: crash_years(crashes),
+    }
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    base = {k: _rows(q()) for k, q in queries.items()}
+    try:
+        for other in ("America/Chicago", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            for k, q in queries.items():
+                assert _rows(q()) == base[k], (k, other)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
