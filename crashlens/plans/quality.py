@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schema import (ALL_TABLES, DAMAGE_SCALE_COLUMNS, DEDUPLICATED_TABLES,
@@ -126,11 +126,19 @@ GROUP BY 1, 2
 _OUTER_SPACE = r"^\s+|\s+$"
 
 
+def _as_text(field) -> Column:
+    """A cell as text that keeps distinct values distinct; timestamps go by epoch
+    microseconds, since their rendering in a daylight-saving zone can repeat."""
+    if field.dataType.typeName() == "timestamp":
+        return F.unix_micros(F.col(field.name)).cast("string")
+    return F.col(field.name).cast("string")
+
+
 def _stacked_values(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, is_text, value as text) for every cell of ``df``."""
     cells = [F.struct(F.lit(f.name).alias("column_name"),
                       F.lit(f.dataType.typeName() == "string").alias("is_text"),
-                      F.col(f.name).cast("string").alias("value"))
+                      _as_text(f).alias("value"))
              for f in df.schema.fields]
     return (df.select(F.explode(F.array(*cells)).alias("cell"))
               .select(F.lit(table_name).alias("table_name"), "cell.*"))
