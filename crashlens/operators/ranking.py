@@ -62,13 +62,15 @@ def consecutive_positions(df: DataFrame, order: Sequence[Column], name: str = "p
     the ranges before them; only one row per range reaches the small offset table. The
     order must be total (end it with a unique key) for positions to be reproducible.
 
-    The range bounds come from a seeded sample of each input partition; sorting within
-    partitions first makes that sample, and so the bounds, the same every time the plan is
-    evaluated, so the numbering and the offsets always agree.
+    The range bounds come from sampling, which Spark may seed differently each time a plan
+    is evaluated. The numbering and the offsets must see the same ranges, so the ranged
+    rows are checkpointed to the session's checkpoint folder when the plan is built: both
+    read that one materialisation, and the lineage behind it is cut. Building this plan
+    therefore runs one job.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.sortWithinPartitions(*order).repartitionByRange(n, *order)
-                .withColumn("_part", F.spark_partition_id()))
+    ranged = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -22,13 +22,14 @@ def tables(spark, small_dir):
     return CrashTables.from_folder(spark, small_dir)
 
 
-def _analyses(t: CrashTables):
+def _analyses(t: CrashTables, positions: bool = True):
     p, u, c, d = t.primaryperson, t.units_distinct, t.charges_distinct, t.damages_distinct
+    ranked = {"casualty_rank_by_make": A.casualty_rank_by_make(u)} if positions else {}
     return {
+        **ranked,
         "male_fatality_count": A.male_fatality_count(p),
         "two_wheeler_count": A.two_wheeler_count(u),
         "female_persons_by_licence_state": A.female_persons_by_licence_state(p),
-        "casualty_rank_by_make": A.casualty_rank_by_make(u),
         "ethnicity_counts_by_body_style": A.ethnicity_counts_by_body_style(p, u),
         "alcohol_pairs_by_zip": A.alcohol_pairs_by_zip(p, u),
         "insured_severe_no_property": A.insured_severe_no_property(t.units, d),
@@ -93,7 +94,7 @@ def _plan_text(df) -> str:
 
 def _all_plans(t: CrashTables):
     p, u = t.primaryperson, t.units_distinct
-    plans = dict(_analyses(t))
+    plans = _analyses(t, positions=False)
     plans.update({
         "top_speeding_makes": A.top_speeding_makes(p, u, t.charges_distinct),
         "makes_by_casualties": A.makes_by_casualties(u),
@@ -130,10 +131,14 @@ def test_building_a_query_runs_no_job(spark, small_dir):
         t.table(name).schema  # reading a Parquet footer is itself a small job
     spark.sparkContext.setJobGroup("build-only", "building plans")
     try:
-        _all_plans(t)
+        plans = _all_plans(t)
         assert tracker.getJobIdsForGroup("build-only") == []
     finally:
         spark.sparkContext.setJobGroup("", "")
+    # Global positions are the one exception: their ranged input is materialised once at
+    # build time, so every part of the plan reads the same ranges.
+    assert "casualty_rank_by_make" not in plans
+    assert "Scan ExistingRDD" in _plan_text(A.casualty_rank_by_make(t.units_distinct))
 
 
 def test_calendar_parts_do_not_depend_on_the_session_time_zone(spark, tables):

@@ -108,3 +108,20 @@ def test_bipartite_components_match_union_find(spark):
     got = {r["member"]: r["component_id"] for r in
            bipartite_components(df, "member", "shared").collect()}
     assert got == _brute_components(edges)
+
+
+def test_positions_agree_without_exchange_reuse(spark):
+    # Both branches of the plan then evaluate the range partitioning on their own.
+    rnd = random.Random(5)
+    data = [(f"m{i:05d}", rnd.choice([None, 1, 2, 3])) for i in range(3000)]
+    df = (spark.createDataFrame(data, "key string, v int").repartition(9)
+               .groupBy("key").agg(F.max("v").alias("v")))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = consecutive_positions(df, by_measure("v", "key"), partitions=6).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    expected = sorted(data, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert sorted((r["position"], r["key"]) for r in got) == \
+        [(i + 1, k) for i, (k, _) in enumerate(expected)]
