@@ -102,10 +102,17 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
                   .join(rivals, ["doc_id", "print_a"], "left_semi")
                   .select("doc_id", "size", "shingles"), "shingle-sets")
 
-    groups = _cells(sets, percent).withColumnRenamed("doc_id", "rep")
-    return (probed.select("doc_id", *same).join(classes, same, "left").join(groups, "rep", "left")
+    labelled = classes.withColumn("label", F.col("rep"))
+    for merged in _merges(sets, percent):
+        labelled = _relabelled(labelled, merged)
+    return (probed.select("doc_id", *same).join(labelled, same, "left")
                   .select("doc_id", F.col("size").alias("n_shingles"),
-                          F.coalesce("component_id", "rep", "doc_id").alias("component_id")))
+                          F.coalesce("label", "doc_id").alias("component_id")))
+
+
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    return (rows.join(merged, "label", "left").withColumn("label", F.coalesce("component_id", "label"))
+                .drop("component_id"))
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -120,18 +127,18 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     return (shingles.join(shared, "shingle", "left")
                     .withColumn("place", F.row_number().over(
                         document.orderBy(F.col("holders").asc_nulls_first(), "shingle")) - 1)
-                    .withColumn("own", F.col("size") - F.count("holders").over(document))
+                    .withColumn("own", F.count_if(F.col("holders").isNull()).over(document))
                     .where((F.col("place") < _reach(F.col("size"), percent)) & F.col("holders").isNotNull())
                     .select("shingle", "doc_id", "size", "place", "own"))
 
 
-def _cells(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, component_id) of every document of ``sets`` that has a link."""
+def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """Tables (label, component_id) that, applied one after another, lead from ids to groups."""
     members = stored(_regions(sets, percent).withColumn("label", F.col("doc_id"))
                      .withColumn("gap", F.lit(None).cast("double")), "regions")
-    links, pivots = None, 1
-    while True:
-        # More than one pivot: each is the most typical document of its share of the region.
+    pivots = 1
+    while not members.isEmpty():
+        # Of several pivots, each is the most typical document of its share of the region.
         elected = stored(members.groupBy("shingle", F.pmod(F.hash("doc_id"), F.lit(pivots)).alias("share"))
                          .agg(F.min(F.struct("own", "doc_id", "size", "place", "label", "gap")).alias("pivot"))
                          .select("shingle", "pivot"), "pivots")
@@ -142,39 +149,39 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
                         .where((F.col("label") != pivot["label"])
                                & _near(room, F.col("size"), pivot["size"], percent)
                                & F.coalesce(F.abs(F.col("gap") - pivot["gap"]) <= within, F.lit(True)))
-                        .select("doc_id", pivot["doc_id"].alias("pivot")).distinct())
+                        .select("doc_id", "label", pivot["doc_id"].alias("pivot"),
+                                pivot["label"].alias("pivot_label")).distinct())
         measured = stored(_measured(pairs, sets), "pivot-distances")
-        near = (measured.where(_near(F.col("common"), F.col("size"), F.col("pivot_size"), percent))
-                        .select("doc_id", "pivot"))
-        links = near if links is None else links.unionByName(near)
-        loops = links.select("pivot").distinct().select(F.col("pivot").alias("doc_id"), "pivot")
-        labels = bipartite_components(links.unionByName(loops), "doc_id", "pivot")
-
-        # Pivots have met their whole region. Regions that are one cell by now are done.
-        gone = elected.select("shingle", F.col("pivot.doc_id").alias("doc_id"))
-        left = members.join(gone, ["shingle", "doc_id"], "left_anti").drop("label")
+
+        # Pivots have met their whole region and leave it.
+        gone = elected.select("shingle", pivot["doc_id"].alias("doc_id"))
+        left = members.join(gone, ["shingle", "doc_id"], "left_anti")
         if pivots == 1:
             distance = 1 - F.col("common") / (F.col("size") + F.col("pivot_size") - F.col("common"))
             first = measured.select("doc_id", "pivot", distance.alias("gap"))
             left = (left.drop("gap").join(elected.select("shingle", pivot["doc_id"].alias("pivot")), "shingle")
                         .join(first, ["doc_id", "pivot"], "left").drop("pivot"))
-        left = (left.join(labels, "doc_id", "left")
-                    .withColumn("label", F.coalesce("component_id", "doc_id")).drop("component_id"))
+        near = measured.where(_near(F.col("common"), F.col("size"), F.col("pivot_size"), percent))
+        if not near.isEmpty():
+            ends = near.select(F.explode(F.array("label", "pivot_label")).alias("label"), "pivot_label")
+            merged = bipartite_components(ends, "label", "pivot_label")
+            left = _relabelled(left, merged)
+            yield merged
+
+        # Regions that are one cell by now are done.
         mixed = (left.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
                      .where("least < most").select("shingle"))
         members = stored(left.join(mixed, "shingle", "left_semi")
                              .select("shingle", "doc_id", "size", "place", "own", "label", "gap"), "regions")
-        if members.isEmpty():
-            return labels
-        pivots *= 4
+        pivots *= 32
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add both sizes and the number of common shingles to (doc_id, pivot) pairs."""
+    """Add both sizes and the number of common shingles to pairs of a document and a pivot."""
     pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"),
                          F.col("shingles").alias("pivot_shingles"))
     return (pairs.join(sets, "doc_id").join(pivots, "pivot")
-                 .select("doc_id", "pivot", "size", "pivot_size",
+                 .select("doc_id", "label", "pivot", "pivot_label", "size", "pivot_size",
                          F.size(F.array_intersect("shingles", "pivot_shingles")).alias("common")))
 
 
