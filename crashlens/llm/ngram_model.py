@@ -2,7 +2,7 @@
 
 Counts are rounded down to powers of the square root of two. An n-gram whose count is on level
 q is put into a Bloom filter q times, as (n-gram, 1) to (n-gram, q); its count is read back by
-probing level after level until one is missing. A filter takes some twelve bits per entry
+probing level after level until one is missing. A filter takes ten bits per entry
 instead of the n-gram itself, so the counts of a whole corpus reach every worker.
 
 The filter is built in segments by n-gram hash, each from the counts of its segment, and grows
@@ -21,15 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 from crashlens.llm.words import WHITE_SPACE, join_keys, mix, slices, split_words
 
-FILTER_BYTES = 160 << 20
-TABLE_WORDS = 8_000_000
-BITS_PER_ENTRY = 12
+FILTER_BYTES = 96 << 20
+TABLE_WORDS = 1 << 20
+BITS_PER_ENTRY = 10
 PROBES = 4
 #: Weight of a word's own probability against what followed the word before it.
 PRIOR = 2000.0
@@ -83,6 +84,17 @@ class CountFilter:
         return found
 
 
+def _collected(counted: DataFrame, segments: int) -> CountFilter:
+    """All segments of the filter; their size is bounded where they are made."""
+    parts = counted.select("ngram", "segment", "bits").orderBy("ngram", "segment").toArrow()
+    place = (parts.column("ngram").to_numpy() - 1) * segments + parts.column("segment").to_numpy()
+    size = np.zeros(2 * segments, np.int64)
+    size[place] = pc.binary_length(parts.column("bits")).to_numpy()
+    data = [np.frombuffer(blob.as_buffer(), np.uint8) for blob in parts.column("bits")]
+    return CountFilter(segments, np.concatenate(([0], np.cumsum(size))),
+                       np.concatenate(data) if data else np.zeros(0, np.uint8))
+
+
 def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a slice with an end mark after each text, and where each text starts."""
     words = split_words(part, WHITE_SPACE)
@@ -181,31 +193,26 @@ def score_texts(documents: DataFrame, training: DataFrame, table_words: int = TA
         if room < 0:
             least = 2 ** (int(row["level"]) + 1)
             break
-    common = words.where(F.col("n") >= least).toArrow()
-    keys = common.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    parts = {(row["ngram"], row["segment"]): row["bits"] for row in counted.select("ngram", "segment", "bits").collect()}
-    blobs = [parts.pop((ngram, segment), b"") for ngram in (1, 2) for segment in range(segments)]
-    counts = CountFilter(segments, np.concatenate(([0], np.cumsum([len(blob) for blob in blobs]))),
-                         np.frombuffer(b"".join(blobs), np.uint8))
-    shared = spark.sparkContext.broadcast((keys[order], common.column("n").to_numpy()[order], counts))
+    common = words.where(F.col("n") >= least).orderBy("word").toArrow()
+    table = spark.sparkContext.broadcast((common.column("word").to_numpy(), common.column("n").to_numpy()))
+    counts = spark.sparkContext.broadcast(_collected(counted, segments))
     scale = total + 0.5 * (different + 1)
     complete = least == 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number, counts = shared.value
+        (known, number), levels = table.value, counts.value.levels
         for batch in batches:
             for part in slices(batch.column(1)):
                 tokens, first = _tokens(part)
                 word, which = np.unique(tokens, return_inverse=True)
-                at = np.searchsorted(known, word)
+                at = np.searchsorted(known, word.view(np.int64))
                 at[at == len(known)] = 0
-                seen = known[at] == word if len(known) else np.zeros(len(word), bool)
+                seen = known[at] == word.view(np.int64) if len(known) else np.zeros(len(word), bool)
                 exact = np.where(seen, number[at] if len(known) else 0, 0)
                 missing = np.zeros(len(word), bool) if complete else ~seen
-                rough = _VALUES[counts.levels(word, 1)][which]
-                before = np.concatenate(([_VALUES[counts.levels(np.array([_END]), 1)][0]], rough[:-1]))
-                follows = np.minimum(_VALUES[counts.levels(_pairs(tokens), 2)], np.minimum(rough, before))
+                rough = _VALUES[levels(word, 1)][which]
+                before = np.concatenate(([_VALUES[levels(np.array([_END]), 1)][0]], rough[:-1]))
+                follows = np.minimum(_VALUES[levels(_pairs(tokens), 2)], np.minimum(rough, before))
                 chance = (follows + prior * (rough + 0.5) / scale) / (before + prior)
                 own = lambda values: np.add.reduceat(values, first[:-1])
                 rest = tokens[missing[which]].view(np.int64)
