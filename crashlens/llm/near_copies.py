@@ -33,6 +33,8 @@ from crashlens.llm.storage import stored
 from crashlens.llm.words import WHITE_SPACE, join_keys, shingle_sets, slices, split_words
 from crashlens.operators.graph import bipartite_components
 
+#: Largest bitmap of the documents that need their whole sets, in bits.
+BITMAP_BITS = 1 << 28
 #: Shingles below this hash (a quarter of all) decide whether a document may have a partner.
 PROBED_BELOW = 1 << 62
 
@@ -43,11 +45,32 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _shingled(documents: DataFrame, words: int, probed_only: bool) -> DataFrame:
-    """(doc_id, size, print_a, print_b, shingles): shingle sets, or only their probed part."""
+def _id_bitmap(ids: DataFrame) -> tuple[int, np.ndarray]:
+    """A bitmap of hashed ids: its number of bits, sixteen an id up to ``BITMAP_BITS``, and its bytes."""
+    width = 32768
+    bits = min(max(ids.count() * 16 // width, 1) * width, BITMAP_BITS)
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    pages = (ids.groupBy(F.bitmap_bucket_number(bit).alias("page"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    data = np.zeros((bits // width, width // 8), np.uint8)
+    for row in pages:
+        data[row["page"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits, data.ravel()
+
+
+def _shingled(documents: DataFrame, words: int, probed_only: bool, only: DataFrame | None = None) -> DataFrame:
+    """(doc_id, size, print_a, print_b, shingles): shingle sets, or only their probed part.
+
+    With ``only``, a table of doc_ids, most other documents are left out. A bitmap tells them in
+    the tasks that read the texts, so that texts need no shuffle.
+    """
+    bits, data = _id_bitmap(only) if only is not None else (1, np.ones(1, np.uint8))
+    bitmap = documents.sparkSession.sparkContext.broadcast(data)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1))
             for part in slices(batch.column(1)):
                 sets = list(shingle_sets(split_words(part, WHITE_SPACE), words))
                 kept = ([s[:np.searchsorted(s, np.uint64(PROBED_BELOW))] for s in sets]
@@ -59,7 +82,7 @@ def _shingled(documents: DataFrame, words: int, probed_only: bool) -> DataFrame:
                     pa.array(np.array([join_keys(s, 1).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     _lists(kept)], ["doc_id", "size", "print_a", "print_b", "shingles"])
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(bits)).alias("bit")).mapInArrow(
         run, "doc_id long, size long, print_a long, print_b long, shingles array<long>")
 
 
@@ -98,7 +121,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
     rivals = stored(chosen.join(own, ["doc_id", "print_a"], "left")
                           .where(F.coalesce("own", F.lit(0)) < _reach(F.col("size"), percent))
                           .select("doc_id", "print_a"), "rival-documents")
-    sets = stored(_shingled(documents.join(rivals, "doc_id", "left_semi"), words, probed_only=False)
+    sets = stored(_shingled(documents, words, probed_only=False, only=rivals)
                   .join(rivals, ["doc_id", "print_a"], "left_semi")
                   .select("doc_id", "size", "shingles"), "shingle-sets")
 
