@@ -35,6 +35,8 @@ from crashlens.operators.graph import bipartite_components
 
 #: Largest bitmap of the documents that need their whole sets, in bits.
 BITMAP_BITS = 1 << 28
+#: So many pairs of four ids are sent to all tasks, to spare a shuffle of all sets.
+BROADCAST_PAIRS = 500_000
 #: Shingles below this hash (a quarter of all) decide whether a document may have a partner.
 PROBED_BELOW = 1 << 62
 
@@ -109,16 +111,14 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
     same = ["size", "print_a", "print_b"]
     classes = stored(probed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")),
                      "shingle-classes")
-    chosen = classes.select(F.col("rep").alias("doc_id"), *same)
 
     # A shingle seen in one class only cannot be shared with a partner.
-    own = (probed.join(chosen, ["doc_id", *same], "left_semi")
-                 .select("doc_id", "print_a", F.explode("shingles").alias("shingle"))
+    own = (probed.select("doc_id", "print_a", F.explode("shingles").alias("shingle"))
                  .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.min("print_a").alias("print_a"),
                                          F.max("print_a").alias("other"))
                  .where("print_a = other")
                  .groupBy("doc_id", "print_a").agg(F.count(F.lit(1)).alias("own")))
-    rivals = stored(chosen.join(own, ["doc_id", "print_a"], "left")
+    rivals = stored(classes.withColumnRenamed("rep", "doc_id").join(own, ["doc_id", "print_a"], "left")
                           .where(F.coalesce("own", F.lit(0)) < _reach(F.col("size"), percent))
                           .select("doc_id", "print_a"), "rival-documents")
     sets = stored(_shingled(documents, words, probed_only=False, only=rivals)
@@ -201,10 +201,13 @@ def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add both sizes and the number of common shingles to pairs of a document and a pivot."""
-    pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"),
-                         F.col("shingles").alias("pivot_shingles"))
-    return (pairs.join(sets, "doc_id").join(pivots, "pivot")
-                 .select("doc_id", "label", "pivot", "pivot_label", "size", "pivot_size",
+    pairs = stored(pairs, "pivot-pairs")
+    few = F.broadcast(pairs) if pairs.count() <= BROADCAST_PAIRS else pairs
+    pivots = (sets.select(F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"),
+                          F.col("shingles").alias("pivot_shingles"))
+                  .join(few.select("doc_id", "pivot"), "pivot"))
+    return (sets.join(few, "doc_id").join(pivots, ["doc_id", "pivot"])
+                .select("doc_id", "label", "pivot", "pivot_label", "size", "pivot_size",
                          F.size(F.array_intersect("shingles", "pivot_shingles")).alias("common")))
 
 
