@@ -48,9 +48,9 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _id_bitmap(ids: DataFrame) -> tuple[int, np.ndarray]:
-    """A bitmap of hashed ids: its number of bits, sixteen an id up to ``BITMAP_BITS``, and its bytes."""
+    """A bitmap of hashed ids: its number of bits, 64 an id up to ``BITMAP_BITS``, and its bytes."""
     width = 32768
-    bits = min(max(ids.count() * 16 // width, 1) * width, BITMAP_BITS)
+    bits = min(max(ids.count() * 64 // width, 1) * width, BITMAP_BITS)
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
     pages = (ids.groupBy(F.bitmap_bucket_number(bit).alias("page"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
@@ -63,8 +63,8 @@ def _id_bitmap(ids: DataFrame) -> tuple[int, np.ndarray]:
 def _shingled(documents: DataFrame, words: int, probed_only: bool, only: DataFrame | None = None) -> DataFrame:
     """(doc_id, size, print_a, print_b, shingles): shingle sets, or only their probed part.
 
-    With ``only``, a table of doc_ids, most other documents are left out. A bitmap tells them in
-    the tasks that read the texts, so that texts need no shuffle.
+    With ``only``, a table of doc_ids, nearly all other documents are left out. A bitmap tells
+    them in the tasks that read the texts, so that texts need no shuffle.
     """
     bits, data = _id_bitmap(only) if only is not None else (1, np.ones(1, np.uint8))
     bitmap = documents.sparkSession.sparkContext.broadcast(data)
@@ -120,10 +120,11 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
                  .groupBy("doc_id", "print_a").agg(F.count(F.lit(1)).alias("own")))
     rivals = stored(classes.withColumnRenamed("rep", "doc_id").join(own, ["doc_id", "print_a"], "left")
                           .where(F.coalesce("own", F.lit(0)) < _reach(F.col("size"), percent))
-                          .select("doc_id", "print_a"), "rival-documents")
-    sets = stored(_shingled(documents, words, probed_only=False, only=rivals)
-                  .join(rivals, ["doc_id", "print_a"], "left_semi")
-                  .select("doc_id", "size", "shingles"), "shingle-sets")
+                          .select("doc_id").distinct(), "rival-documents")
+    sets = _shingled(documents, words, probed_only=False, only=rivals).select("doc_id", "size", "shingles")
+    if rivals.count() * 8 > BITMAP_BITS:    # the bitmap is too full to leave out much
+        sets = sets.join(rivals, "doc_id", "left_semi")
+    sets = stored(sets, "shingle-sets")
 
     labelled = classes.withColumn("label", F.col("rep"))
     for merged in _merges(sets, percent):
@@ -208,7 +209,7 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                   .join(few.select("doc_id", "pivot"), "pivot"))
     return (sets.join(few, "doc_id").join(pivots, ["doc_id", "pivot"])
                 .select("doc_id", "label", "pivot", "pivot_label", "size", "pivot_size",
-                         F.size(F.array_intersect("shingles", "pivot_shingles")).alias("common")))
+                        F.size(F.array_intersect("shingles", "pivot_shingles")).alias("common")))
 
 
 def run_near_copy_groups(spark, data_dir: str) -> DataFrame:
