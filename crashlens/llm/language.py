@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +91,12 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return drawn.mapInArrow(run, "lang string, buckets array<int>, counts array<long>, held boolean")
 
 
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts among all values, and the values."""
+    offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
+    return offsets, pc.list_flatten(lists).to_numpy()
+
+
 def train_language_model(labelled: DataFrame, per_language: int = 1000, width: int = 16, epochs: int = 12,
                          rate: float = 0.5, lost: float = 0.002, seed: int = 7) -> LanguageModel:
     """Learn from documents with ``doc_id``, ``text`` and a non-null ``lang``.
@@ -99,17 +106,25 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, width: i
     is the largest share of right predictions that rejection may cost.
     """
     sample = _sample(labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL"),
-                     per_language).orderBy("lang").collect()
-    languages = sorted({row["lang"] for row in sample})
+                     per_language).orderBy("lang").toArrow().combine_chunks()
+    languages = sorted(set(sample.column("lang").to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 1.0, 0.0)
-    x = np.zeros((len(sample), 1 << BUCKET_BITS), np.float32)
-    for i, row in enumerate(sample):
-        x[i, row["buckets"]] = np.array(row["counts"], np.float32) / max(sum(row["counts"]), 1)
-    y = np.array([languages.index(row["lang"]) for row in sample])
-    held = np.array([row["held"] for row in sample])
-    if held.all() or not held.any():
-        held[:] = False
+    first, buckets = _flat(sample.column("buckets"))
+    _, counts = _flat(sample.column("counts"))
+
+    def shares(rows: np.ndarray) -> np.ndarray:
+        """How a text's pieces spread over the buckets, one row per text."""
+        x = np.zeros((len(rows), 1 << BUCKET_BITS), np.float32)
+        for i, row in enumerate(rows):
+            own = slice(first[row], first[row + 1])
+            x[i, buckets[own]] = counts[own] / max(counts[own].sum(), 1)
+        return x
+
+    y = np.array([languages.index(name) for name in sample.column("lang").to_pylist()])
+    held = sample.column("held").to_numpy()
+    if held.all():
+        held = ~held
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.1, (1 << BUCKET_BITS, width)).astype(np.float32)
     layer, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
@@ -117,18 +132,19 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, width: i
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for own in np.array_split(random.permutation(train), max(len(train) // 32, 1)):
-            hidden = x[own] @ table
+            x = shares(own)
+            hidden = x @ table
             error = _softmax(hidden @ layer + bias)
             error[np.arange(len(own)), y[own]] -= 1
             error /= len(own)
             back = error @ layer.T
             layer -= step * 4 * (hidden.T @ error)
             bias -= step * 0.1 * error.sum(axis=0)
-            used = np.flatnonzero(x[own].any(axis=0))
-            table[used] -= step * 400 * (x[own][:, used].T @ back)
+            used = np.flatnonzero(x.any(axis=0))
+            table[used] -= step * 400 * (x[:, used].T @ back)
     scores = (table @ layer).astype(np.float32)
     check = np.flatnonzero(held) if held.any() else train
-    logits = x[check] @ scores + bias
+    logits = np.concatenate([shares(rows) @ scores + bias for rows in np.array_split(check, len(check) // 64 + 1)])
 
     def loss(temperature: float) -> float:
         return -np.log(_softmax(logits / temperature)[np.arange(len(check)), y[check]] + 1e-12).mean()
