@@ -3,7 +3,7 @@
 A text column arrives in a Spark task as one UTF-8 buffer with offsets. The functions here
 find the words of many texts at once in that buffer, so no Python code runs per word. The
 separators of both word rules are ASCII, hence bytes can be classified one by one. Columns are
-worked through in slices of about one megabyte, which bounds the memory of a task; a longer
+worked through in slices of about a quarter of a megabyte, which bounds the memory of a task; a longer
 text forms a slice of its own. NULL counts as a text without words.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def _bytes_of(*ranges: tuple[int, int]) -> np.ndarray:
