@@ -17,11 +17,14 @@ from crashlens.llm.shards import rendezvous_shard
 from crashlens.llm.storage import stored
 
 SHARDS = 24
+BROADCAST_IDS = 1_000_000
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``found``; the ids are stored first, so that their size is known."""
-    return docs.join(stored(found.select("doc_id").distinct(), "left-out"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose doc_id is not in ``found``. Up to ``BROADCAST_IDS`` ids go to all tasks, which spares
+    a shuffle of the texts; more are joined as Spark sees fit."""
+    ids = stored(found.select("doc_id").distinct(), "left-out")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
