@@ -121,7 +121,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
     rivals = stored(classes.withColumnRenamed("rep", "doc_id").join(own, ["doc_id", "print_a"], "left")
                           .where(F.coalesce("own", F.lit(0)) < _reach(F.col("size"), percent))
                           .select("doc_id").distinct(), "rival-documents")
-    sets = _shingled(documents, words, probed_only=False, only=rivals).select("doc_id", "size", "shingles")
+    sets = _shingled(documents, words, probed_only=False, only=rivals).select("doc_id", "print_a", "size", "shingles")
     if rivals.count() * 8 > BITMAP_BITS:    # the bitmap is too full to leave out much
         sets = sets.join(rivals, "doc_id", "left_semi")
     sets = stored(sets, "shingle-sets")
@@ -144,12 +144,12 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
 
     ``place`` counts the document's rarer shingles and ``own`` those that nobody shares.
     """
-    shingles = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("doc_id", "print_a", "size", F.explode("shingles").alias("shingle"))
     shared = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
                       .where("holders > 1"))
-    document = Window.partitionBy("doc_id", "size")
+    document = Window.partitionBy("doc_id", "print_a")
     return (shingles.join(shared, "shingle", "left")
-                    .withColumn("place", F.row_number().over(
+                    .withColumn("place", F.dense_rank().over(    # repeated rows rank alike
                         document.orderBy(F.col("holders").asc_nulls_first(), "shingle")) - 1)
                     .withColumn("own", F.count_if(F.col("holders").isNull()).over(document))
                     .where((F.col("place") < _reach(F.col("size"), percent)) & F.col("holders").isNotNull())
