@@ -97,7 +97,7 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets, pc.list_flatten(lists).to_numpy()
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 1000, width: int = 16, epochs: int = 12,
+def train_language_model(labelled: DataFrame, per_language: int = 1000, width: int = 16, steps: int = 1200,
                          rate: float = 0.5, lost: float = 0.002, seed: int = 7) -> LanguageModel:
     """Learn from documents with ``doc_id``, ``text`` and a non-null ``lang``.
 
@@ -129,6 +129,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, width: i
     table = random.normal(0, 0.1, (1 << BUCKET_BITS, width)).astype(np.float32)
     layer, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     train = np.flatnonzero(~held)
+    epochs = -(-steps // max(len(train) // 32, 1))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for own in np.array_split(random.permutation(train), max(len(train) // 32, 1)):
