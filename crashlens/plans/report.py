@@ -7,11 +7,11 @@ The cleaned unit view feeds six analyses, so it is persisted for the run (recomp
 its lineage if an executor is lost) instead of being shuffled six times.
 
 After each folder is written a receipt is appended to a receipt table (``_receipts`` beside
-the folders by default) naming the folder, the input snapshot and the row count. A rerun
-with ``resume=True`` keeps a folder only when its newest receipt matches the current input
-and the folder holds exactly one readable file with that many lines; any folder left
-partial, stale or mixed by a stopped run is rewritten whole. Spark's overwrite removes everything the folder held, so
-old and new files never mix.
+the folders by default) naming the folder, the input, the row count and the file written. The
+input is told by path, size and modification time of all its files. A rerun with
+``resume=True`` keeps a folder only when its newest receipt, of whatever input, is for the
+current input and the folder holds exactly the file it names. Any other folder is rewritten
+whole. Spark's overwrite removes everything the folder held, so old and new files never mix.
 
 Incremental refreshing as batches land is in :mod:`crashlens.plans.incremental`.
 """
@@ -21,15 +21,17 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
 from crashlens.schema import RECORD_TABLES
-from crashlens.sources.csv_io import write_single_csv
+from crashlens.sources.csv_io import read_csv_text, write_single_csv
 from crashlens.sources.tables import CrashTables, open_append_table
 from crashlens import workspace
 
@@ -58,17 +60,25 @@ def report_analyses(tables: CrashTables) -> list[tuple[str, DataFrame, bool]]:
 
 
 def snapshot_fingerprint(tables: CrashTables, names=RECORD_TABLES) -> str:
-    """A digest of the files behind the tables (their listing is fixed when first read)."""
+    """A digest of the files behind the tables: their paths, sizes and modification times."""
     digest = hashlib.sha256(REPORT_VERSION.encode())
     for name in names:
         digest.update(name.encode())
-        for path in sorted(tables.table(name).inputFiles()):
-            digest.update(path.encode())
+        paths = [unquote(path) for path in tables.table(name).inputFiles()]
+        for file in list_files(tables.spark, paths) if paths else ():
+            digest.update(repr(file).encode())
     return digest.hexdigest()
 
 
+def list_files(spark: SparkSession, paths: str | list[str]) -> list[tuple[str, int, str]]:
+    """(path, size, modification time) of every data file; contents are not read."""
+    files = (spark.read.format("binaryFile").load(paths)
+                  .select("path", "length", F.col("modificationTime").cast("string").alias("modified")))
+    return sorted((row["path"], row["length"], row["modified"]) for row in files.collect())
+
+
 RECEIPT_SCHEMA = ("analysis string, folder string, fingerprint string, row_count long, "
-                  "written_at timestamp")
+                  "file string, bytes long, written_at timestamp")
 
 
 def receipts_path(folders: Mapping[str, str]) -> str:
@@ -90,45 +100,40 @@ def read_receipts(spark: SparkSession, receipts: str) -> DataFrame:
                  .parquet(receipts))
 
 
-def _line_counts(spark: SparkSession, folder: str) -> list[int] | None:
-    """Line count of each visible file in ``folder``; None if it cannot be read whole."""
-    try:
-        lines = spark.read.text(folder).groupBy(F.input_file_name()).count().collect()
-    except Exception:
-        return None
-    return sorted(int(r["count"]) for r in lines)
-
+def _latest_receipts(receipts: DataFrame) -> dict[str, Row]:
+    """The newest receipt of each folder, whatever input it was for (a few rows)."""
+    newest = F.max_by(F.struct("fingerprint", "row_count", "file", "bytes"), "written_at")
+    return {r["folder"]: r["newest"] for r in
+            receipts.groupBy("folder").agg(newest.alias("newest")).collect()}
 
-def _latest_receipts(receipts: DataFrame, fingerprint: str) -> dict[str, int]:
-    """Row count of the newest receipt of each folder for this snapshot (a few rows)."""
-    rows = (receipts.where(F.col("fingerprint") == fingerprint)
-                    .groupBy("folder").agg(F.max_by("row_count", "written_at").alias("rows"))
-                    .collect())
-    return {r["folder"]: int(r["rows"]) for r in rows}
 
-
-def folder_is_current(spark: SparkSession, folder: str, receipted_rows: int | None) -> bool:
-    """True when ``folder`` holds exactly one readable file with the receipted row count."""
-    if receipted_rows is None:
+def folder_is_current(spark: SparkSession, folder: str, receipt: Row | None, fingerprint: str) -> bool:
+    """True when the folder's newest receipt is for this input and names all that it holds."""
+    if receipt is None or receipt["fingerprint"] != fingerprint:
+        return False
+    try:
+        held = list_files(spark, folder)
+    except AnalysisException:  # the folder is gone
         return False
-    return _line_counts(spark, folder) == [receipted_rows + 1]
+    return [(path, size) for path, size, _ in held] == [(receipt["file"], receipt["bytes"])]
 
 
 def write_analysis(spark: SparkSession, frame: DataFrame, folder: str, ordered: bool,
                    fingerprint: str, receipts: str) -> int:
     """Write one analysis folder, then its receipt; return the data rows written.
 
-    The folder is read back as plain lines (a splittable scan of the single file), which
-    both counts the rows and proves the folder holds exactly one readable file.
+    The rows are counted by reading the file back as CSV, so a line break inside a field
+    does not count as a row.
     """
     write_single_csv(frame, folder, ordered=ordered)
-    lines = _line_counts(spark, folder)
-    if lines is None or len(lines) != 1:
-        raise RuntimeError(f"{folder}: expected one readable data file after writing")
-    rows = lines[0] - 1
+    files = list_files(spark, folder)
+    if len(files) != 1:
+        raise RuntimeError(f"{folder}: expected one data file after writing")
+    rows = read_csv_text(spark, folder, multiline=True).count()
     name = folder.rstrip("/").rsplit("/", 1)[-1]
-    (spark.createDataFrame([(name, folder, fingerprint, rows)],
-                           "analysis string, folder string, fingerprint string, row_count long")
+    (spark.createDataFrame([(name, folder, fingerprint, rows, *files[0][:2])],
+                           "analysis string, folder string, fingerprint string, row_count long, "
+                           "file string, bytes long")
           .withColumn("written_at", F.current_timestamp())
           .write.mode("append").parquet(_receipt_folder(receipts, folder)))
     return rows
@@ -174,9 +179,9 @@ def crash_analysis_report(tables: CrashTables, folders: Mapping[str, str],
     fingerprint = snapshot_fingerprint(tables)
     keep = {}
     if resume:
-        receipted = _latest_receipts(read_receipts(spark, receipts), fingerprint)
-        keep = {folders[n]: receipted[folders[n]] for n in ANALYSIS_FOLDERS
-                if folder_is_current(spark, folders[n], receipted.get(folders[n]))}
+        receipted = _latest_receipts(read_receipts(spark, receipts))
+        keep = {folders[n]: receipted[folders[n]]["row_count"] for n in ANALYSIS_FOLDERS
+                if folder_is_current(spark, folders[n], receipted.get(folders[n]), fingerprint)}
     units = tables.units_distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if len(keep) < len(ANALYSIS_FOLDERS):
