@@ -126,8 +126,9 @@ def fixed_side(df: DataFrame, path: str) -> DataFrame:
 def snapshot_of(spark: SparkSession, aggregate: DataFrame, root: str) -> DataFrame:
     """Run an aggregation stream to the end and return its final complete result."""
     table = f"{root}/result"
-    # An empty result first, so the table exists even if no file ever arrives.
-    spark.createDataFrame([], aggregate.schema).write.mode("overwrite").parquet(table)
+    # Appending nothing makes the table exist even if no file ever arrives, and leaves the
+    # result of an earlier run in place when a restart finds no new files.
+    spark.createDataFrame([], aggregate.schema).write.mode("append").parquet(table)
     run_to_end(start_snapshot(aggregate, table, f"{root}/checkpoint"))
     return spark.read.parquet(table)
 

@@ -28,6 +28,10 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, fmt: st
 
 def stream_table(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a record table stored as ``<folder>/<table>.parquet`` beside other tables."""
-    return stream_files(spark, folder, table_schema(table), name_glob=f"{table}.parquet",
+    """Stream a record table stored as ``<folder>/<table>.parquet`` beside other tables.
+
+    The table may be one file or a folder of part files. A streamed path that is a pattern
+    takes both, while a plain one must be a folder.
+    """
+    return stream_files(spark, f"{folder.rstrip('/')}/{table}.parque[t]", table_schema(table),
                         max_files_per_trigger=max_files_per_trigger)
