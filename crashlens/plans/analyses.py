@@ -339,6 +339,41 @@ def speeding_rows(persons: DataFrame, vehicles: DataFrame, charges_distinct: Dat
     return count_triples(vehicles, drivers, speeding, KEY, by, name="COUNT")
 
 
+def speeding_driver_charges(persons: DataFrame, units_distinct: DataFrame,
+                            charges_distinct: DataFrame) -> DataFrame:
+    """Every licensed driver with every speeding charge of their unit, for follow-up letters and audits.
+
+    These are the person-unit-charge rows that :func:`speeding_charges_by_make` counts, before
+    its colour and state limits. Charges join per unit; ``CHARGED_PRSN_NBR`` names the person
+    charged. All sides are cut to their columns and filtered before the joins on the unit key.
+    """
+    drivers = (persons.where(not_in_values("DRVR_LIC_TYPE_ID", UNLICENSED_TYPES))
+                      .select(*KEY, "PRSN_NBR", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP"))
+    vehicles = units_distinct.select(*KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
+    speeding = (charges_distinct.where(F.col("CHARGE").contains(SPEED_TEXT))
+                .select(*KEY, F.col("PRSN_NBR").alias("CHARGED_PRSN_NBR"), "CHARGE", "CITATION_NBR"))
+    return (drivers.join(speeding, KEY).join(vehicles, KEY)
+                   .select(*KEY, "PRSN_NBR", "CHARGED_PRSN_NBR", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP",
+                           "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "CHARGE", "CITATION_NBR"))
+
+
+def charge_text_normalisation_impact(persons: DataFrame, units_distinct: DataFrame, charges: DataFrame) -> DataFrame:
+    """Speeding-charge rows per make with charge texts as filed and as normalised.
+
+    Normalising turns texts to upper case and every kind of dash into '-'; charges that differ
+    in nothing else become one. Shows how many charges the case-sensitive search misses.
+    """
+    plain = F.regexp_replace(F.upper("CHARGE"), r"\p{Pd}", "-")
+    colors, states = top_vehicle_colors(units_distinct), top_vehicle_states(units_distinct)
+    before, after = (speeding_charges_by_make(persons, units_distinct, rows.dropDuplicates(), colors, states)
+                     for rows in (charges, charges.withColumn("CHARGE", plain)))
+    both = (before.select("VEH_MAKE_ID", F.col("COUNT").alias("before"), F.lit(0).alias("after"))
+                  .unionByName(after.select("VEH_MAKE_ID", F.lit(0).alias("before"), F.col("COUNT").alias("after"))))
+    return (both.groupBy("VEH_MAKE_ID")
+                .agg(F.sum("before").alias("count_before"), F.sum("after").alias("count_after"))
+                .withColumn("gained", F.col("count_after") - F.col("count_before")))
+
+
 def top_speeding_makes(persons: DataFrame, units_distinct: DataFrame,
                        charges_distinct: DataFrame, k: int = 5, top_colors: int = 5,
                        top_states: int = 25) -> DataFrame:
@@ -377,6 +412,29 @@ WHERE c.CHARGE LIKE '%SPEED%'
 GROUP BY 1
 """
 
+SPEEDING_DRIVER_CHARGES_SQL = """
+WITH u AS (SELECT DISTINCT * FROM units), c AS (SELECT DISTINCT * FROM charges)
+SELECT p.CRASH_ID, p.UNIT_NBR, p.PRSN_NBR, c.PRSN_NBR AS CHARGED_PRSN_NBR, p.DRVR_LIC_TYPE_ID,
+       p.DRVR_LIC_STATE_ID, p.DRVR_ZIP, u.VEH_MAKE_ID, u.VEH_COLOR_ID, u.VEH_LIC_STATE_ID,
+       c.CHARGE, c.CITATION_NBR
+FROM primaryperson p
+JOIN u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+JOIN c ON c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR
+WHERE c.CHARGE LIKE '%SPEED%'
+  AND p.DRVR_LIC_TYPE_ID NOT IN ('NA', 'UNKNOWN', 'OTHER', 'UNLICENSED')
+"""
+
+_NORMALISED_CHARGES = r"""(SELECT * REPLACE (regexp_replace(upper(CHARGE), '\p{Pd}', '-', 'g') AS CHARGE) FROM charges)"""
+
+CHARGE_TEXT_NORMALISATION_IMPACT_SQL = f"""
+SELECT VEH_MAKE_ID, CAST(SUM(b) AS BIGINT) AS count_before, CAST(SUM(a) AS BIGINT) AS count_after,
+       CAST(SUM(a) - SUM(b) AS BIGINT) AS gained
+FROM (SELECT VEH_MAKE_ID, COUNT AS b, 0 AS a FROM ({SPEEDING_CHARGES_BY_MAKE_SQL})
+      UNION ALL
+      SELECT VEH_MAKE_ID, 0, COUNT FROM ({SPEEDING_CHARGES_BY_MAKE_SQL.replace("FROM charges", "FROM " + _NORMALISED_CHARGES)}))
+GROUP BY 1
+"""
+
 TOP_SPEEDING_MAKES_SQL = f"""
 SELECT * FROM ({SPEEDING_CHARGES_BY_MAKE_SQL}) ORDER BY COUNT DESC, VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 """
@@ -404,6 +462,16 @@ def run_two_wheeler_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_wheeler_count(_tables(spark, data_dir).units_distinct)
 
 
+def run_speeding_driver_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return speeding_driver_charges(t.primaryperson, t.units_distinct, t.charges_distinct)
+
+
+def run_charge_text_normalisation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return charge_text_normalisation_impact(t.primaryperson, t.units_distinct, t.charges)
+
+
 def run_top_state_female(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_state_female(_tables(spark, data_dir).primaryperson)
 
