@@ -32,8 +32,8 @@ def age_band(age: str = "PRSN_AGE") -> Column:
 
 
 # A five-digit ZIP, and ZIP+4, in ASCII digits only.
-ZIP5_PATTERN = r"^[0-9]{5}$"
-ZIP9_PATTERN = r"^[0-9]{5}-[0-9]{4}$"
+ZIP5_PATTERN = r"\A[0-9]{5}\z"
+ZIP9_PATTERN = r"\A[0-9]{5}-[0-9]{4}\z"
 
 
 def zip_class(zip_col: str = "DRVR_ZIP", placeholders=("NONE", "UNKNOWN")) -> Column:

@@ -151,8 +151,9 @@ def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES,
         dated = (frame.withColumn("crash_year", utc_year("CRASH_TS")) if name == "crashes"
                  else frame.join(years, "CRASH_ID", "left"))
         path = f"{root.rstrip('/')}/{name}"
-        dated.write.mode("overwrite").partitionBy("crash_year").parquet(path)
-        written = tables.spark.read.parquet(path)
+        # Rows of a year meet in few tasks before the write, or each task would write a file per year.
+        dated.hint("rebalance", "crash_year").write.mode("overwrite").partitionBy("crash_year").parquet(path)
+        written = tables.spark.read.schema(dated.schema).parquet(path)
         return (written.groupBy("crash_year").agg(F.count(F.lit(1)).alias("row_count"))
                        .select(F.lit(name).alias("table_name"),
                                F.col("crash_year").cast("int").alias("crash_year"), "row_count"))

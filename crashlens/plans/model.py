@@ -37,22 +37,21 @@ def _norm(c: str):
 
 
 def unit_features(units_distinct: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per unit key: label, vehicle categories, the first person's fields and counts."""
+    """One row per unit key: label, vehicle categories, and the first person's fields."""
     labelled = units_distinct.where(F.col("DEATH_CNT").isNotNull())
     vehicles = labelled.groupBy(*KEY).agg(
         F.max(F.when(F.col("DEATH_CNT") >= 1, 1).otherwise(0)).cast("double").alias("label"),
         F.max("VEH_MOD_YEAR").alias("model_year"),
         *[F.max(_norm(c)).alias(c) for c in UNIT_CATEGORIES])
-    first_person = F.min_by(F.struct(*[_norm(c).alias(c) for c in PERSON_CATEGORIES],
-                                     F.col("PRSN_AGE").alias("age")), F.col("PRSN_NBR"))
-    people = persons.groupBy(*KEY).agg(first_person.alias("_p"),
-                                       F.count(F.lit(1)).alias("person_rows"))
+    # The lowest person number; rows that share it are ordered by their values.
+    first_person = F.min(F.struct("PRSN_NBR", *[_norm(c).alias(c) for c in PERSON_CATEGORIES],
+                                  F.col("PRSN_AGE").alias("age")))
+    people = persons.groupBy(*KEY).agg(first_person.alias("_p"))
     joined = vehicles.join(people, KEY, "left")
     return joined.select(
         *KEY, "label", *UNIT_CATEGORIES, *[F.col(f"_p.{c}").alias(c) for c in PERSON_CATEGORIES],
         F.coalesce(F.col("_p.age").cast("double"), F.lit(-1.0)).alias("age"),
-        F.coalesce(F.col("model_year").cast("double"), F.lit(-1.0)).alias("model_year"),
-        F.coalesce(F.col("person_rows"), F.lit(0)).cast("double").alias("person_rows"))
+        F.coalesce(F.col("model_year").cast("double"), F.lit(-1.0)).alias("model_year"))
 
 
 def risk_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
@@ -64,7 +63,7 @@ def risk_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
         StringIndexer(inputCols=cats, outputCols=indexed, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + ["age", "model_year", "person_rows"],
+        VectorAssembler(inputCols=encoded + ["age", "model_year"],
                         outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                            regParam=reg, elasticNetParam=0.0, standardization=True),
