@@ -96,6 +96,6 @@ def crash_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def units_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The unit table: one row per (CRASH_ID, UNIT_NBR), the latest delivery winning."""
-    return KeyedTable(spark, root, key=["CRASH_ID", "UNIT_NBR"], order=[])
+    """The unit table: one row per (CRASH_ID, UNIT_NBR), the latest version winning, then the latest delivery."""
+    return KeyedTable(spark, root, key=["CRASH_ID", "UNIT_NBR"], order=["VERSION_TS", "DELIVERY_ID"])
 
