@@ -1,87 +1,100 @@
 """Keeping the eight report folders current as crash batches land, without recomputing.
 
 Each landed batch is reduced once to small additive partial results: the rows it adds to
-the row-level answers (male fatalities, two-wheelers, insured crash ids) and its counts
-and sums per key (female persons per state, casualties per make, person-unit pairs per body
-style and ethnicity and per ZIP, distinct units per colour and per plate state, and
-speeding rows per make, colour and state). A refresh combines the partials of every landed
-batch, which are tiny next to the data, and writes the eight folders.
-
-Combining per-batch results equals a full recompute when no crash spans two batches: then
-whole-row repeats, unit keys and their persons and charges all fall inside one batch, so
-per-batch de-duplication and joins are global ones. Landing checks this against the crash
-ids already landed; a batch that shares a crash with an earlier one switches the report to
-a full recompute over the landed rows, which is always exact. A batch delivered again is
-recognised by its id and not landed twice; each batch is written to its own partition and
-recorded in a ledger only afterwards, so a stop in between is repaired by landing it again.
+the row-level answers (male fatalities, two-wheelers, insured crash ids) and its totals per
+key (female persons per state, casualties per make, person-unit pairs per body style and
+ethnicity and per ZIP, distinct units per colour and per plate state, and speeding rows per
+make, colour and state). A refresh combines the partials of every landed batch, which are
+tiny next to the data, and writes the eight folders.
+
+All totals are sums over crashes. When a batch brings rows for crashes that landed before
+(a correction, a late charge), the totals of just those crashes are computed twice, without
+and with the new rows, and the batch records the difference. Only earlier batches that hold
+such a crash are read. So batches may overlap in any way, and a refresh stays equal to a
+full recompute.
+
+A batch delivered again is recognised by its id and not landed twice. A batch is recorded in
+a ledger only after all its rows and partials are written, so a stop in between is repaired by
+landing it again. Refreshes are recorded as well: delivering a batch again completes a refresh
+that a stop prevented.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import quote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import analyses as A
 from crashlens.operators.ranking import rank_slice, top_k
-from crashlens.plans.report import crash_analysis_report, receipts_path, write_analyses
+from crashlens.plans import analyses as A
+from crashlens.plans.report import RESULT_SCHEMA, receipts_path, write_analyses
 from crashlens.schema import RECORD_TABLES
 from crashlens.sources.tables import CrashTables, open_append_table
 
-LEDGER_SCHEMA = "batch string, crash_complete boolean"
-
-
-def _partials() -> dict[str, Callable[[CrashTables], DataFrame]]:
-    """Additive partial results of one batch, by name."""
-    return {
-        "male_fatalities": lambda t: A.male_fatalities(t.primaryperson),
-        "two_wheeler_units": lambda t: A.two_wheeler_units(t.units_distinct),
-        "female_by_state": lambda t: A.female_persons_by_licence_state(t.primaryperson),
-        "casualties_by_make": lambda t: A.casualty_totals_by_make(t.units_distinct),
-        "ethnicity_pairs": lambda t: A.ethnicity_pair_counts(t.primaryperson, t.units_distinct),
-        "alcohol_pairs": lambda t: A.alcohol_pairs_by_zip(t.primaryperson, t.units_distinct),
-        "insured_crashes": lambda t: A.insured_severe_no_property(t.units, t.damages),
-        "units_by_color": lambda t: t.units_distinct.groupBy("VEH_COLOR_ID")
-                                     .agg(F.count(F.lit(1)).alias("unit_count")),
-        "units_by_state": lambda t: t.units_distinct.groupBy("VEH_LIC_STATE_ID")
-                                     .agg(F.count(F.lit(1)).alias("unit_count")),
-        "speeding_cells": lambda t: A.speeding_rows(
-            t.primaryperson, t.units_distinct, t.charges_distinct,
-            ["VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"]),
+LEDGER_SCHEMA = "batch string"
+REFRESH_SCHEMA = "landed string"
+
+#: Totals kept per batch: name -> (keys, measure).
+TOTALS = {
+    "female_by_state": (["DRVR_LIC_STATE_ID"], "person_count"),
+    "casualties_by_make": (["VEH_MAKE_ID"], "TOT_INJRY_DEATH"),
+    "ethnicity_pairs": (["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], "pair_count"),
+    "alcohol_pairs": (["DRVR_ZIP"], "CRASH_COUNT"),
+    "units_by_color": (["VEH_COLOR_ID"], "unit_count"),
+    "units_by_state": (["VEH_LIC_STATE_ID"], "unit_count"),
+    "speeding_cells": (["VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"], "COUNT"),
+}
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def batch_totals(t: CrashTables, sign: int = 1) -> DataFrame:
+    """Every total of :data:`TOTALS` over the given tables, as (total, keys, amount) rows."""
+    units = t.units_distinct
+    frames = {
+        "female_by_state": A.female_persons_by_licence_state(t.primaryperson),
+        "casualties_by_make": A.casualty_totals_by_make(units),
+        "ethnicity_pairs": A.ethnicity_pair_counts(t.primaryperson, units),
+        "alcohol_pairs": A.alcohol_pairs_by_zip(t.primaryperson, units),
+        "units_by_color": units.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).alias("unit_count")),
+        "units_by_state": units.groupBy("VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("unit_count")),
+        "speeding_cells": A.speeding_rows(t.primaryperson, units, t.charges_distinct, TOTALS["speeding_cells"][0]),
     }
-
-
-def _summed(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
-
-
-def combine_partials(parts: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame, bool]]:
-    """The eight report answers from the union of all batches' partial results."""
-    female = _summed(parts["female_by_state"], ["DRVR_LIC_STATE_ID"], "person_count")
-    casualties = _summed(parts["casualties_by_make"], ["VEH_MAKE_ID"], "TOT_INJRY_DEATH")
-    ethnicity = _summed(parts["ethnicity_pairs"], ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
-                        "pair_count")
-    alcohol = _summed(parts["alcohol_pairs"], ["DRVR_ZIP"], "CRASH_COUNT")
-    colors = top_k(_summed(parts["units_by_color"], ["VEH_COLOR_ID"], "unit_count"),
-                   "unit_count", "VEH_COLOR_ID", 5)
-    states = top_k(_summed(parts["units_by_state"], ["VEH_LIC_STATE_ID"], "unit_count"),
-                   "unit_count", "VEH_LIC_STATE_ID", 25)
-    cells = A.restrict_to(A.restrict_to(parts["speeding_cells"], colors, "VEH_COLOR_ID"),
-                          states, "VEH_LIC_STATE_ID")
-    speeding = _summed(cells, ["VEH_MAKE_ID"], "COUNT")
+    return _union([frames[name].select(F.lit(name).alias("total"), F.array(*keys).alias("keys"),
+                                       (F.col(measure) * sign).cast("bigint").alias("amount"))
+                   for name, (keys, measure) in TOTALS.items()])
+
+
+def combine_partials(totals: DataFrame, male_fatalities: DataFrame, two_wheelers: DataFrame,
+                     insured_crashes: DataFrame) -> list[tuple[str, DataFrame, bool]]:
+    """The eight report answers from the partial results of all batches."""
+    def total(name: str) -> DataFrame:
+        keys, measure = TOTALS[name]
+        return (totals.where(F.col("total") == name)
+                      .groupBy(*[F.col("keys")[i].alias(key) for i, key in enumerate(keys)])
+                      .agg(F.sum("amount").alias(measure)))
+
+    colors = top_k(total("units_by_color"), "unit_count", "VEH_COLOR_ID", 5)
+    states = top_k(total("units_by_state"), "unit_count", "VEH_LIC_STATE_ID", 25)
+    cells = A.restrict_to(A.restrict_to(total("speeding_cells"), colors, "VEH_COLOR_ID"), states, "VEH_LIC_STATE_ID")
+    speeding = cells.groupBy("VEH_MAKE_ID").agg(F.sum("COUNT").alias("COUNT"))
+    female = total("female_by_state").withColumnRenamed("person_count", "ACCIDENT_COUNT")
     return [
-        ("Analysis1", parts["male_fatalities"], False),
-        ("Analysis2", parts["two_wheeler_units"], False),
-        ("Analysis3", top_k(female.withColumnRenamed("person_count", "ACCIDENT_COUNT"),
-                            "ACCIDENT_COUNT", "DRVR_LIC_STATE_ID", 1), True),
-        ("Analysis4", rank_slice(casualties, "TOT_INJRY_DEATH", "VEH_MAKE_ID", 5, 15), True),
-        ("Analysis5", A.leading_ethnicities(ethnicity), True),
-        ("Analysis6", top_k(alcohol, "CRASH_COUNT", "DRVR_ZIP", 5), True),
-        ("Analysis7", parts["insured_crashes"].distinct(), False),
+        ("Analysis1", male_fatalities, False),
+        ("Analysis2", two_wheelers.dropDuplicates(), False),
+        ("Analysis3", top_k(female, "ACCIDENT_COUNT", "DRVR_LIC_STATE_ID", 1), True),
+        ("Analysis4", rank_slice(total("casualties_by_make"), "TOT_INJRY_DEATH", "VEH_MAKE_ID", 5, 15), True),
+        ("Analysis5", A.leading_ethnicities(total("ethnicity_pairs")), True),
+        ("Analysis6", top_k(total("alcohol_pairs"), "CRASH_COUNT", "DRVR_ZIP", 5), True),
+        ("Analysis7", insured_crashes.distinct(), False),
         ("Analysis8", top_k(speeding, "COUNT", "VEH_MAKE_ID", 5), True),
     ]
 
@@ -89,9 +102,9 @@ def combine_partials(parts: Mapping[str, DataFrame]) -> list[tuple[str, DataFram
 class IncrementalReport:
     """Land crash batches and keep the eight report folders equal to a full recompute.
 
-    ``root`` holds the landed rows, the partial results and the ledger of landed batches;
-    ``folders`` are the report's output folders; ``parallel`` is how many independent
-    writes run at the same time.
+    ``root`` holds the landed rows, the partial results and the ledgers of landed batches and
+    refreshes; ``folders`` are the report's output folders; ``parallel`` is how many
+    independent writes run at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, str],
@@ -101,71 +114,100 @@ class IncrementalReport:
         self.root = root.rstrip("/")
         self.folders = dict(folders)
         self.names = tuple(names)
-        self._ledger_ready = False
-
-    def _path(self, *parts: str) -> str:
-        return "/".join((self.root,) + parts)
-
-    def ledger(self) -> DataFrame:
-        if not self._ledger_ready:
-            open_append_table(self.spark, self._path("_ledger"), LEDGER_SCHEMA)
-            self._ledger_ready = True
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._path("_ledger"))
-
-    def _landed(self, kind: str, name: str, ledger: DataFrame) -> DataFrame:
-        """Rows of one landed table or partial, limited to batches the ledger records."""
-        # One row per landed batch: bounded by the number of deliveries, not by the data.
-        batches = F.broadcast(ledger.select(F.col("batch").alias("_batch")).distinct())
-        rows = self.spark.read.parquet(self._path(kind, name)).drop("batch")
-        return rows.join(batches, "_batch", "left_semi").drop("_batch")
-
-    def _write(self, df: DataFrame, kind: str, name: str, batch_id: str) -> None:
-        # The id is kept as text in the rows too: folder names would be re-typed on read.
-        (df.withColumn("_batch", F.lit(batch_id))
-           .write.mode("overwrite").parquet(self._path(kind, name, f"batch={batch_id}")))
+        self._opened: set[str] = set()
+
+    def _path(self, name: str, batch_id: str) -> str:
+        return f"{self.root}/{name}/batch-{quote(batch_id, safe='')}"
+
+    def _write(self, df: DataFrame, name: str, batch_id: str) -> None:
+        df.write.mode("overwrite").parquet(self._path(name, batch_id))
+
+    def _read(self, name: str, batches: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[self._path(name, b) for b in batches])
+
+    def _ledger(self, name: str, schema: str) -> list[str]:
+        """The entries of a ledger: one for each delivery at most."""
+        path = f"{self.root}/{name}"
+        if name not in self._opened:
+            open_append_table(self.spark, path, schema)
+            self._opened.add(name)
+        return sorted(row[0] for row in self.spark.read.schema(schema).parquet(path).collect())
+
+    def _record(self, name: str, schema: str, entry: str) -> None:
+        self.spark.createDataFrame([(entry,)], schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
+
+    def batches(self) -> list[str]:
+        """Ids of the landed batches."""
+        return self._ledger("_ledger", LEDGER_SCHEMA)
+
+    def landed_tables(self, batches: list[str] | None = None) -> CrashTables:
+        """The rows of every table that landed, or landed in the given batches."""
+        batches = self.batches() if batches is None else batches
+        return CrashTables.from_frames(self.spark, **{n: self._read(n, batches) for n in self.names})
+
+    def _landed_before(self, batch_id: str, landed: list[str]) -> CrashTables | None:
+        """Earlier rows of the crashes in a new batch, or None if all its crashes are new."""
+        if not landed:
+            return None
+        new = self._read("crash_ids", [batch_id]).select(F.col("CRASH_ID").alias("_id"))
+        seen = _union([self._read("crash_ids", [b]).withColumn("_batch", F.lit(b)) for b in landed])
+        shared = seen.join(new, F.col("CRASH_ID").eqNullSafe(F.col("_id")), "left_semi")
+        holders = [row["_batch"] for row in shared.select("_batch").distinct().collect()]
+        if not holders:
+            return None
+        earlier = self.landed_tables(holders)
+        return CrashTables.from_frames(self.spark, **{
+            n: earlier.table(n).join(new, F.col("CRASH_ID").eqNullSafe(F.col("_id")), "left_semi")
+            for n in self.names})
 
     def land(self, batch_id: str, frames: Mapping[str, DataFrame]) -> bool:
         """Land one batch of every table with its partial results; False if already landed."""
-        ledger = self.ledger()
-        if not ledger.where(F.col("batch") == batch_id).isEmpty():
+        landed = self.batches()
+        if batch_id in landed:
             return False
-        crash_ids = reduce(lambda a, b: a.unionByName(b),
-                           [frames[n].select("CRASH_ID") for n in self.names]).distinct()
-        complete = True
-        if not ledger.isEmpty():
-            seen = self._landed("crash_ids", "all", ledger)
-            complete = crash_ids.join(seen, "CRASH_ID", "left_semi").isEmpty()
-        # The writes of one landing are independent jobs: a few run at once.
         with ThreadPoolExecutor(max_workers=self.parallel) as pool:
-            list(pool.map(lambda n: self._write(frames[n], "tables", n, batch_id), self.names))
-            self._write(crash_ids, "crash_ids", "all", batch_id)
-            batch = CrashTables.from_frames(self.spark, **{
-                n: self.spark.read.parquet(self._path("tables", n, f"batch={batch_id}"))
-                       .drop("_batch") for n in self.names})
-            list(pool.map(lambda item: self._write(item[1](batch), "partials", item[0], batch_id),
-                          _partials().items()))
-        (self.spark.createDataFrame([(batch_id, complete)], LEDGER_SCHEMA)
-             .write.mode("append").parquet(self._path("_ledger")))
+            list(pool.map(lambda n: self._write(frames[n], n, batch_id), self.names))
+        batch = self.landed_tables([batch_id])
+        self._write(_union([batch.table(n).select("CRASH_ID") for n in self.names]).distinct(), "crash_ids", batch_id)
+
+        before = self._landed_before(batch_id, landed)
+        now = batch if before is None else CrashTables.from_frames(
+            self.spark, **{n: batch.table(n).unionByName(before.table(n)) for n in self.names})
+        units = now.units_distinct.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            now = now.with_frames(units_distinct=units)
+            totals = batch_totals(now) if before is None else batch_totals(now).unionByName(batch_totals(before, -1))
+            partials = {
+                "totals": totals.groupBy("total", "keys").agg(F.sum("amount").alias("amount")),
+                "male_fatalities": A.male_fatalities(batch.primaryperson),
+                "two_wheelers": A.two_wheeler_units(units),
+                "insured_crashes": A.insured_severe_no_property(units, now.damages),
+            }
+            with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+                list(pool.map(lambda item: self._write(item[1], item[0], batch_id), partials.items()))
+        finally:
+            units.unpersist()
+        self._record("_ledger", LEDGER_SCHEMA, batch_id)
         return True
 
-    def landed_tables(self) -> CrashTables:
-        """Every landed row of every table."""
-        ledger = self.ledger()
-        return CrashTables.from_frames(
-            self.spark, **{n: self._landed("tables", n, ledger) for n in self.names})
+    @staticmethod
+    def _state(batches: list[str]) -> str:
+        """A digest of the ids of landed batches."""
+        return hashlib.sha256("\n".join(["incremental", *map(quote, batches)]).encode()).hexdigest()
 
     def refresh(self) -> DataFrame:
         """Rewrite the eight folders from the landed batches; returns rows per folder."""
-        ledger = self.ledger()
-        if not ledger.where(~F.col("crash_complete")).isEmpty():
-            return crash_analysis_report(self.landed_tables(), self.folders)
-        parts = {name: self._landed("partials", name, ledger) for name in _partials()}
-        landed = sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
-        fingerprint = hashlib.sha256("\n".join(["incremental"] + landed).encode()).hexdigest()
-        counts = write_analyses(self.spark, combine_partials(parts), self.folders, fingerprint,
-                                receipts_path(self.folders), parallel=self.parallel)
-        return self.spark.createDataFrame(counts, "analysis string, row_count bigint")
+        batches = self.batches()
+        state = self._state(batches)
+        answers = combine_partials(*[self._read(name, batches) for name in
+                                     ("totals", "male_fatalities", "two_wheelers", "insured_crashes")])
+        counts = write_analyses(self.spark, answers, self.folders, state, receipts_path(self.folders),
+                                parallel=self.parallel)
+        self._record("_refreshes", REFRESH_SCHEMA, state)
+        return self.spark.createDataFrame(counts, RESULT_SCHEMA)
 
     def land_and_refresh(self, batch_id: str, frames: Mapping[str, DataFrame]) -> DataFrame | None:
-        """Land a batch and refresh; None when the batch was already landed."""
-        return self.refresh() if self.land(batch_id, frames) else None
+        """Land a batch and refresh; None when the batch was landed before and the folders are current."""
+        if self.land(batch_id, frames) or self._state(self.batches()) not in self._ledger("_refreshes", REFRESH_SCHEMA):
+            return self.refresh()
+        return None

@@ -35,12 +35,11 @@ def test_crash_complete_batches_match_a_full_run(spark, small_dir, scratch_dir):
     expected_counts = sorted(map(tuple, crash_analysis_report(tables, full).collect()))
     report, result = _land_all(spark, tables, os.path.join(scratch_dir, "inc"),
                                lambda name: F.col("CRASH_ID") % 4, range(4))
-    assert report.ledger().where(~F.col("crash_complete")).isEmpty()
     assert sorted(map(tuple, result.collect())) == expected_counts
     assert _contents(spark, report.folders) == _contents(spark, full)
 
 
-def test_batches_sharing_crashes_fall_back_to_a_full_recompute(spark, small_dir, scratch_dir):
+def test_batches_that_share_crashes_match_a_full_run(spark, small_dir, scratch_dir):
     tables = CrashTables.from_folder(spark, small_dir)
     full = report_folders(os.path.join(scratch_dir, "full"))
     crash_analysis_report(tables, full)
@@ -51,5 +50,36 @@ def test_batches_sharing_crashes_fall_back_to_a_full_recompute(spark, small_dir,
         return F.coalesce(F.col("UNIT_NBR"), F.lit(0)) % 2
 
     report, _ = _land_all(spark, tables, os.path.join(scratch_dir, "inc"), by_unit, range(2))
-    assert not report.ledger().where(~F.col("crash_complete")).isEmpty()
     assert _contents(spark, report.folders) == _contents(spark, full)
+
+
+def test_a_correction_reads_only_batches_that_hold_its_crash(spark, small_dir, scratch_dir):
+    tables = CrashTables.from_folder(spark, small_dir)
+    report = IncrementalReport(spark, os.path.join(scratch_dir, "landing"),
+                               report_folders(os.path.join(scratch_dir, "report")))
+    for b in range(3):
+        report.land(str(b), {n: tables.table(n).where(F.col("CRASH_ID") % 3 == b) for n in RECORD_TABLES})
+    # Made-up correction: the units of one crash again, one repeated as it was and one in another colour.
+    crash = tables.units.where("CRASH_ID % 3 = 1").agg(F.min("CRASH_ID")).first()[0]
+    old = tables.units.where(F.col("CRASH_ID") == crash)
+    fix = {n: tables.table(n).where("false") for n in RECORD_TABLES}
+    fix["units"] = old.unionByName(old.withColumn("VEH_COLOR_ID", F.lit("PLAID")))
+    report.land("fix", fix)
+    before = report._landed_before("fix", ["0", "1", "2"])
+    assert {f.split("/")[-2] for f in before.units.inputFiles() if "/units/" in f} == {"batch-1"}
+    report.refresh()
+
+    everything = CrashTables.from_frames(spark, **{n: tables.table(n).unionByName(fix[n]) for n in RECORD_TABLES})
+    full = report_folders(os.path.join(scratch_dir, "full"))
+    crash_analysis_report(everything, full)
+    assert _contents(spark, report.folders) == _contents(spark, full)
+
+
+def test_a_replay_completes_a_refresh_that_a_stop_prevented(spark, small_dir, scratch_dir):
+    tables = CrashTables.from_folder(spark, small_dir)
+    frames = {n: tables.table(n) for n in RECORD_TABLES}
+    report = IncrementalReport(spark, os.path.join(scratch_dir, "landing"),
+                               report_folders(os.path.join(scratch_dir, "report")))
+    report.land("all", frames)  # the job stops here
+    assert report.land_and_refresh("all", frames).count() == 8
+    assert report.land_and_refresh("all", frames) is None
