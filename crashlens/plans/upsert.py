@@ -1,14 +1,16 @@
 """Keyed tables merged from delivered batches: replays and restarts leave one row per key.
 
-A :class:`KeyedTable` lives in a folder: numbered Parquet versions of the table and a small
-ledger of applied batch ids with the version that holds them. :meth:`KeyedTable.apply`
-merges every delivered batch the ledger does not list yet, in batch order, in one pass:
-for each key the surviving row is the one with the greatest ordering value, ties going to
-the later batch (so a batch row replaces an existing row whose ordering value is earlier
-or equal). The merge is a grouped ``max_by``, which Spark pre-aggregates per task, so a key
-with a third of all rows still reduces map-side. A new version is written before the ledger
-records it; a stop in between leaves an unreferenced version that the next run rewrites,
-and a batch delivered again is skipped because the ledger already lists it.
+A :class:`KeyedTable` lives in a folder and is cut into parts by ranges of its first key
+column. :meth:`KeyedTable.apply` merges every delivered batch that the ledger does not list
+yet, in one pass: for each key the surviving row is the one with the greatest ordering value,
+ties going to the later batch (so a batch row replaces an existing row whose ordering value is
+earlier or equal). Only parts that a batch touches are read and written again. As ids are given
+in order of time, a day's records and a few corrections touch few parts.
+
+New files are written beside the old ones, and one ledger entry then puts them in force. A
+stop in between leaves files that the next run overwrites, and a batch delivered again is
+skipped because the ledger already lists it. Replaced files stay until someone removes them:
+:meth:`KeyedTable.replaced` names them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from crashlens.sources.tables import open_append_table
 
 # Batch id given to rows already in the table: sorts before every delivered batch id.
 EXISTING = ""
-LEDGER_SCHEMA = "batch string, version int"
+LEDGER_SCHEMA = "version int, batches array<string>, parts array<bigint>"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -40,54 +42,69 @@ class KeyedTable:
 
     Batch ids must sort in delivery order (e.g. ISO dates). ``order`` names the columns
     whose greatest value wins for a key (e.g. a report timestamp); leave it empty to let
-    the latest batch win.
+    the latest batch win. The first key column is a number, and each part of the table holds
+    ``span`` of its values; do not change ``span`` for an existing table.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str],
-                 order: Sequence[str] = ()):
+                 order: Sequence[str] = (), span: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order = list(order)
-
-    @property
-    def _ledger_path(self) -> str:
-        return f"{self.root}/_ledger"
+        self.part = F.coalesce(F.floor(F.col(self.key[0]) / span), F.lit(-1)).cast("bigint")
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:08d}"
 
+    def _part_path(self, version: int, part: int) -> str:
+        return f"{self._version_path(version)}/_part={part}"
+
     def ledger(self) -> DataFrame:
-        return open_append_table(self.spark, self._ledger_path, LEDGER_SCHEMA)
+        return open_append_table(self.spark, f"{self.root}/_ledger", LEDGER_SCHEMA)
+
+    def _parts(self) -> DataFrame:
+        return self.ledger().select("version", F.explode("parts").alias("part"))
 
-    def current_version(self) -> int | None:
-        row = self.ledger().agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+    def parts(self) -> dict[int, int]:
+        """Each part of the table with the version of its files now in force."""
+        return {row["part"]: row["v"] for row in self._parts().groupBy("part").agg(F.max("version").alias("v")).collect()}
+
+    def replaced(self) -> list[str]:
+        """Folders of earlier versions, which :meth:`read` no longer uses."""
+        current = self.parts()
+        return sorted(self._part_path(row["version"], row["part"]) for row in self._parts().collect()
+                      if row["version"] < current[row["part"]])
+
+    def _read(self, parts: dict[int, int]) -> DataFrame | None:
+        paths = [self._part_path(version, part) for part, version in sorted(parts.items())]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read(self) -> DataFrame | None:
-        """The table as of the last recorded version, or None before the first batch."""
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(self._version_path(version))
+        """The table as of the last ledger entry, or None before the first batch."""
+        return self._read(self.parts())
 
     def apply(self, batches: DataFrame, batch_col: str = "batch") -> int:
         """Merge the batches not yet applied; return how many batch ids were applied."""
-        applied = self.ledger().select(F.col("batch").alias(batch_col))
+        ledger = self.ledger()
+        applied = ledger.select(F.explode("batches").alias(batch_col))
         pending = (batches.withColumn(batch_col, F.col(batch_col).cast("string"))
                           .join(F.broadcast(applied), batch_col, "left_anti"))
-        pending_ids = pending.select(F.col(batch_col).alias("batch")).distinct()
-        if pending_ids.isEmpty():
+        # One id per delivery and one number per part: both are small.
+        found = pending.agg(F.collect_set(batch_col).alias("batches"), F.collect_set(self.part).alias("parts")).first()
+        if not found["batches"]:
             return 0
-        version = self.current_version()
-        current = self.read()
+        current = self._read({part: v for part, v in self.parts().items() if part in set(found["parts"])})
         rows = pending
         if current is not None:
             rows = current.withColumn(batch_col, F.lit(EXISTING)).unionByName(pending)
-        merged = latest_per_key(rows, self.key, self.order, batch_col)
-        new_version = 0 if version is None else version + 1
-        merged.write.mode("overwrite").parquet(self._version_path(new_version))
-        pending_ids.withColumn("version", F.lit(new_version)) \
-            .write.mode("append").parquet(self._ledger_path)
-        return self.ledger().where(F.col("version") == new_version).count()
+        version = (ledger.agg(F.max("version")).first()[0] or 0) + 1
+        (latest_per_key(rows, self.key, self.order, batch_col)
+            .withColumn("_part", self.part).hint("rebalance", "_part")
+            .write.mode("overwrite").partitionBy("_part").parquet(self._version_path(version)))
+        (self.spark.createDataFrame([(version, sorted(found["batches"]), sorted(found["parts"]))], LEDGER_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger"))
+        return len(found["batches"])
 
 
 def crash_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -98,4 +115,3 @@ def crash_table(spark: SparkSession, root: str) -> KeyedTable:
 def units_table(spark: SparkSession, root: str) -> KeyedTable:
     """The unit table: one row per (CRASH_ID, UNIT_NBR), the latest version winning, then the latest delivery."""
     return KeyedTable(spark, root, key=["CRASH_ID", "UNIT_NBR"], order=["VERSION_TS", "DELIVERY_ID"])
-

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans.ingest import ingest_crash_csv
 from crashlens.plans.report import (ANALYSIS_FOLDERS, crash_analysis_report, report_analyses,
                                     report_folders)
-from crashlens.plans.upsert import crash_table
+from crashlens.plans.upsert import crash_table, units_table
 from crashlens.sources.csv_io import (WRITE_OPTIONS, read_csv_strings, read_typed_csv,
                                       write_single_csv)
 from crashlens.sources.tables import CrashTables
@@ -123,8 +124,7 @@ def test_crash_upsert_replay_and_resume(spark, small_dir, scratch_dir):
 
 
 def test_upsert_keeps_latest_report_and_later_batch_on_ties(spark, scratch_dir):
-    import datetime as dt
-    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
+    t0, t1 = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 2, 1)
     rows = [(1, t0, "a", "b1"), (1, t1, "b", "b1"), (2, t1, "c", "b1"), (2, t1, "d", "b2"),
             (3, t1, "e", "b2"), (3, t0, "f", "b3")]
     df = spark.createDataFrame(rows, "CRASH_ID long, RPT_TS timestamp, v string, batch string")
@@ -134,6 +134,28 @@ def test_upsert_keeps_latest_report_and_later_batch_on_ties(spark, scratch_dir):
     assert sorted((r["CRASH_ID"], r["v"]) for r in table.read().collect()) == [(1, "b"), (2, "d"), (3, "e")]
 
 
+def test_a_merge_writes_only_parts_that_the_batch_touches(spark, scratch_dir):
+    columns = "CRASH_ID long, UNIT_NBR int, VERSION_TS timestamp, DELIVERY_ID long, VEH_COLOR_ID string, batch string"
+
+    def rows(*values):
+        return spark.createDataFrame(values, columns)
+
+    early, late = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 1, 2)
+    table = units_table(spark, os.path.join(scratch_dir, "units"))
+    assert table.apply(rows((5, 1, late, 1, "RED", "a"), (5_000_000, 1, early, 2, "BLUE", "a"))) == 1
+    first = set(table.read().inputFiles())
+    again = rows((5_000_000, 1, late, 3, "GREEN", "b"), (5_000_000, 2, early, 4, None, "b"))
+    assert table.apply(again) == 1
+    assert len(first & set(table.read().inputFiles())) == 1  # the part of crash 5
+    assert len(table.replaced()) == 1
+    # A version that arrives late, a replay and a restart change nothing.
+    assert table.apply(rows((5, 1, early, 5, "BLACK", "c"))) == 1
+    assert table.apply(again) == 0
+    held = units_table(spark, os.path.join(scratch_dir, "units")).read()
+    assert sorted(map(tuple, held.select("CRASH_ID", "UNIT_NBR", "VEH_COLOR_ID").collect())) == [
+        (5, 1, "RED"), (5_000_000, 1, "GREEN"), (5_000_000, 2, None)]
+
+
 def test_top_values_broadcast_side_is_bounded(spark, small_dir):
     units = CrashTables.from_folder(spark, small_dir).units_distinct
     assert A.top_vehicle_colors(units, 5).count() <= 5
