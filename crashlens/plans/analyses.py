@@ -20,11 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens import workspace
 from crashlens.functions.derived import casualties
 from crashlens.functions.predicates import any_contains, any_in, not_in_values
 from crashlens.operators.pairs import count_pairs, count_triples
 from crashlens.operators.ranking import (by_measure, consecutive_positions, dense_rank_within,
                                          rank_slice, top_k)
+from crashlens.plans.materialize import write_table
 from crashlens.schema import (ALCOHOL_TEXT, DAMAGE_SCALE_COLUMNS, FACTOR_COLUMNS, FEMALE, MALE,
                               MOTORCYCLE_TEXT, NO_PROPERTY, NON_BODY_STYLES, NON_ETHNICITIES,
                               NON_MAKES, NON_ZIPS, SEVERE_DAMAGE_LEVELS, SPEED_TEXT, UNINSURED,
@@ -446,6 +448,17 @@ def _tables(spark: SparkSession, data_dir: str) -> CrashTables:
     return CrashTables.from_folder(spark, data_dir)
 
 
+def speeding_tables(spark: SparkSession, data_dir: str) -> CrashTables:
+    """The tables with the distinct units stored, cut to what the speeding analyses use of them.
+
+    These count the distinct units several times under different filters. Spark would push each
+    filter below the removal of repeats and so repeat that costly step.
+    """
+    t = _tables(spark, data_dir)
+    vehicles = t.units_distinct.select(*KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
+    return t.with_frames(units_distinct=write_table(vehicles, workspace.run_folder(spark, "speeding_vehicles")))
+
+
 def run_male_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return male_fatalities(_tables(spark, data_dir).primaryperson)
 
@@ -468,7 +481,7 @@ def run_speeding_driver_charges(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_charge_text_normalisation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = speeding_tables(spark, data_dir)
     return charge_text_normalisation_impact(t.primaryperson, t.units_distinct, t.charges)
 
 
@@ -527,10 +540,10 @@ def run_top_vehicle_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_speeding_charges_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = speeding_tables(spark, data_dir)
     return speeding_charges_by_make(t.primaryperson, t.units_distinct, t.charges_distinct)
 
 
 def run_top_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = speeding_tables(spark, data_dir)
     return top_speeding_makes(t.primaryperson, t.units_distinct, t.charges_distinct)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.predicates import any_contains, not_in_values
 from crashlens.operators.pairs import count_pairs
 from crashlens.operators.ranking import top_k
-from crashlens.plans.analyses import speeding_charges_by_make, top_vehicle_colors
+from crashlens.plans.analyses import speeding_charges_by_make, speeding_tables, top_vehicle_colors
 from crashlens.schema import (ALCOHOL_TEXT, FACTOR_COLUMNS, FEMALE, MALE, MOTORCYCLE_TEXT,
                               NON_ZIPS, SPEED_TEXT, UNIT_KEY)
 from crashlens.sources.tables import CrashTables
@@ -150,5 +150,5 @@ def run_top_alcohol_zip_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_speeding_makes_readme(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = CrashTables.from_folder(spark, data_dir)
+    t = speeding_tables(spark, data_dir)
     return top_speeding_makes_readme(t.primaryperson, t.units_distinct, t.charges_distinct)
