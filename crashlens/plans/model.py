@@ -9,6 +9,7 @@ whole), and the model is a Spark ML pipeline trained where the data lives.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -79,9 +80,12 @@ def is_held_out(crash_id: str = "CRASH_ID"):
 def fatality_risk_model(units_distinct: DataFrame, persons: DataFrame) -> DataFrame:
     """Train on the training units and score held-out units with a death probability."""
     features = unit_features(units_distinct, persons)
-    train = features.where(~is_held_out())
+    train = features.where(~is_held_out()).persist(StorageLevel.MEMORY_AND_DISK)
     test = features.where(is_held_out())
-    model = risk_pipeline().fit(train)
+    try:
+        model = risk_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     return scored.select(*KEY, vector_to_array("probability")[1].alias("probability"))
 

@@ -134,30 +134,31 @@ def _as_text(field) -> Column:
     return F.col(field.name).cast("string")
 
 
-def _stacked_values(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, is_text, value as text) for every cell of ``df``."""
-    cells = [F.struct(F.lit(f.name).alias("column_name"),
-                      F.lit(f.dataType.typeName() == "string").alias("is_text"),
-                      _as_text(f).alias("value"))
-             for f in df.schema.fields]
-    return (df.select(F.explode(F.array(*cells)).alias("cell"))
-              .select(F.lit(table_name).alias("table_name"), "cell.*"))
+def _stacked_values(df: DataFrame, first: int) -> DataFrame:
+    """(number of the column, value as text) for every cell of ``df``, numbered from ``first``."""
+    cells = [F.struct(F.lit(i).alias("column"), _as_text(f).alias("value"))
+             for i, f in enumerate(df.schema.fields, first)]
+    return df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
 
 
 def column_null_sentinel_profile(tables: CrashTables, names=ALL_TABLES) -> DataFrame:
-    """NULLs, placeholder values and distinct values per table and column."""
-    cells = _union_all([_stacked_values(tables.table(n), n) for n in names])
-    per_value = (cells.groupBy("table_name", "column_name", "is_text", "value")
-                      .agg(F.count(F.lit(1)).alias("_n")))
+    """NULLs, placeholder values and distinct values per table and column, 0 for those of empty tables."""
+    columns, cells = [], []
+    for name in names:
+        cells.append(_stacked_values(tables.table(name), len(columns)))
+        columns += [(len(columns) + i, name, f.name, f.dataType.typeName() == "string")
+                    for i, f in enumerate(tables.table(name).schema.fields)]
+    texts = [number for number, _, _, is_text in columns if is_text]
     cleaned = F.upper(F.regexp_replace(F.col("value"), _OUTER_SPACE, ""))
-    placeholder = F.col("is_text") & F.col("value").isNotNull() & cleaned.isin(list(PLACEHOLDER_VALUES))
-    return (per_value.groupBy("table_name", "column_name")
-            .agg(F.sum("_n").cast("bigint").alias("row_count"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0))
-                  .cast("bigint").alias("null_count"),
-                 F.coalesce(F.sum(F.when(placeholder, F.col("_n"))), F.lit(0))
-                  .cast("bigint").alias("sentinel_count"),
-                 F.count("value").alias("distinct_count")))
+    placeholder = F.col("column").isin(texts) & cleaned.isin(list(PLACEHOLDER_VALUES))
+    per_value = _union_all(cells).groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    found = per_value.groupBy("column").agg(
+        F.sum("_n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
+        F.sum(F.when(placeholder, F.col("_n"))).alias("sentinel_count"), F.count("value").alias("distinct_count"))
+    known = tables.spark.createDataFrame([c[:3] for c in columns], "column int, table_name string, column_name string")
+    counts = ["row_count", "null_count", "sentinel_count", "distinct_count"]
+    return (known.join(F.broadcast(found), "column", "left")  # one row per column
+                 .select("table_name", "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 def _profile_sql(table: str, column: str, is_text: bool) -> str:

@@ -2,11 +2,13 @@
 
 Each rule is a built-in Column predicate, evaluated in one pass with the row's other rules;
 a row found in no unit is detected by a left join to the distinct unit keys, which adds at
-most one match per row. The jobs write both tables and return counts per class or rule.
+most one match per row. The jobs mark the rows once, write both tables from them, and return
+counts per class or rule.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,17 @@ def classify_zips(persons: DataFrame) -> DataFrame:
 
 def driver_zip_validation(persons: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid-ZIP rows (with ``zip5``) and malformed rows; return rows per ZIP class."""
-    classified = classify_zips(persons)
-    (classified.where(F.col("zip_class").isin(list(VALID_ZIP_CLASSES)))
-               .withColumn("zip5", F.substring("DRVR_ZIP", 1, 5)).drop("zip_class")
-               .write.mode("overwrite").parquet(clean_path))
-    (classified.where(F.col("zip_class") == "malformed").drop("zip_class")
-               .write.mode("overwrite").parquet(quarantine_path))
-    return classified.groupBy("zip_class").agg(F.count(F.lit(1)).alias("row_count"))
+    classified = classify_zips(persons).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (classified.where(F.col("zip_class").isin(list(VALID_ZIP_CLASSES)))
+                   .withColumn("zip5", F.substring("DRVR_ZIP", 1, 5)).drop("zip_class")
+                   .write.mode("overwrite").parquet(clean_path))
+        (classified.where(F.col("zip_class") == "malformed").drop("zip_class")
+                   .write.mode("overwrite").parquet(quarantine_path))
+        counts = classified.groupBy("zip_class").agg(F.count(F.lit(1)).alias("row_count")).collect()
+    finally:
+        classified.unpersist()
+    return persons.sparkSession.createDataFrame(counts, "zip_class string, row_count bigint")
 
 
 DRIVER_ZIP_VALIDATION_SQL = """
@@ -70,15 +76,16 @@ def person_row_validation(persons: DataFrame, units: DataFrame, validated_path:
     flagged = person_rule_flags(persons, units)
     failed = F.filter(F.array(*[F.when(F.col(f"_fail_{r}"), F.lit(r)) for r in PERSON_RULES]),
                       lambda x: x.isNotNull())
-    marked = flagged.withColumn("failed_rules", failed)
-    (marked.where(F.size("failed_rules") == 0).select(*persons.columns)
-           .write.mode("overwrite").parquet(validated_path))
-    (marked.where(F.size("failed_rules") > 0).select(*persons.columns, "failed_rules")
-           .write.mode("overwrite").parquet(quarantine_path))
-    totals = flagged.agg(*[F.count(F.when(F.col(f"_fail_{r}"), F.lit(1))).alias(r)
-                           for r in PERSON_RULES])
-    stack = ", ".join(f"'{r}', {r}" for r in PERSON_RULES)
-    return totals.selectExpr(f"stack({len(PERSON_RULES)}, {stack}) AS (rule, failed_rows)")
+    marked = flagged.select(*persons.columns, failed.alias("failed_rules")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (marked.where(F.size("failed_rules") == 0).drop("failed_rules")
+               .write.mode("overwrite").parquet(validated_path))
+        quarantined = marked.where(F.size("failed_rules") > 0)
+        quarantined.write.mode("overwrite").parquet(quarantine_path)
+        totals = quarantined.agg(*[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in PERSON_RULES]).first()
+    finally:
+        marked.unpersist()
+    return persons.sparkSession.createDataFrame([(r, totals[r]) for r in PERSON_RULES], "rule string, failed_rows bigint")
 
 
 PERSON_ROW_VALIDATION_SQL = """
