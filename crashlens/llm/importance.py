@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.storage import stored
 from crashlens.llm.words import WHITE_SPACE, Slice, join_keys, run_fits, slices, split_words
 
-BUCKET_BITS = 17
+BUCKET_BITS = 19
 #: Texts from which the wanted distribution is learned, at most about so many.
 TARGET_TEXTS = 20_000
 
@@ -47,10 +47,15 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def log_ratios(wanted: np.ndarray, present: np.ndarray, prior: float = 50.0) -> np.ndarray:
-    """Log of wanted over present probability per bucket, smoothed towards no difference."""
-    share = (present + 1e-3) / (present + 1e-3).sum()
-    return np.log((wanted + prior * share * len(share) / 100) / (wanted.sum() + prior * len(share) / 100) / share)
+def log_ratios(wanted: np.ndarray, present: np.ndarray, chance: float = 3.0) -> np.ndarray:
+    """Log of wanted over present probability per bucket, 0 where the counts differ by mere chance.
+
+    Chance is taken to move a count by up to ``chance`` times its square root. A text holds many
+    rare words, and their noise would drown the few words that tell.
+    """
+    expected = present / max(present.sum(), 1) * wanted.sum()
+    ratios = np.log((wanted + 1) / (expected + 1))
+    return np.where(np.abs(wanted - expected) > chance * np.sqrt(expected + 1), ratios, 0.0)
 
 
 def kth_highest(scores: DataFrame, column: str, k: int) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,17 @@ def test_resampling_prefers_wanted_texts(spark):
     assert resample(docs.where("false"), docs, 0.5).isEmpty()
 
 
+def test_resampling_sees_few_telling_words_among_many_rare_ones(spark):
+    # Made-up texts of rare words; every eleventh also holds three insults.
+    draw = random.Random(3)
+    texts = [(i, " ".join([f"w{draw.randrange(30_000)}" for _ in range(80)] + ["nitwit"] * 3 * (i % 11 == 0))) for i in range(660)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = {row["doc_id"] for row in resample(docs, docs.where("doc_id % 11 > 0 AND doc_id % 2 = 0"), 10 / 11).where("kept").collect()}
+    unseen = [i for i in range(660) if i % 11 and i % 2]
+    assert sum(i in kept for i in unseen) >= 0.95 * len(unseen)
+    assert sum(i in kept for i in range(0, 660, 11)) <= 6
+
+
 def test_token_rollup(spark, documents, scratch_dir):
     tokenizer = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     rollup = TokenRollup(spark, f"{scratch_dir}/rollup")
