@@ -3,11 +3,12 @@
 Counts are rounded down to powers of the square root of two. An n-gram whose count is on level
 q is put into a Bloom filter q times, as (n-gram, 1) to (n-gram, q); its count is read back by
 probing level after level until one is missing. A filter takes ten bits per entry
-instead of the n-gram itself, so the counts of a whole corpus reach every worker.
+instead of the n-gram itself.
 
-The filter is built in segments by n-gram hash, each from the counts of its segment, and grows
-with the corpus up to ``FILTER_BYTES``. Beyond that size it still takes every n-gram but errs
-more often.
+The filter is built in segments by n-gram hash, each from the counts of its segment. Filter and
+number of segments grow with the corpus, so errors stay equally rare. Up to ``FILTER_BYTES`` the
+filter is sent to every worker. A larger one stays where it is: blocks of documents send their
+different n-grams to the segments, and the levels found there come back to the block.
 
 Probabilities of a word after another are smoothed towards the word's own (Dirichlet prior).
 Beside them stands an exact unigram score. It needs exact counts: those of the commonest words
@@ -16,7 +17,7 @@ are broadcast, up to ``TABLE_WORDS``; those of rarer words, if any remain, are j
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,9 @@ FILTER_BYTES = 96 << 20
 TABLE_WORDS = 1 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
+#: Bytes of text for each segment of the filter, and for each block of documents that asks a large filter.
+SEGMENT_TEXT = 32 << 20
+BLOCK_TEXT = 8 << 20
 #: Weight of a word's own probability against what followed the word before it.
 PRIOR = 2000.0
 
@@ -51,9 +55,9 @@ def _place(keys: np.ndarray, level: int, probe: int, bits: int | np.ndarray) ->
     return (((mix(keys + np.uint64(salt)) >> np.uint64(32)) * np.asarray(bits, np.uint64)) >> np.uint64(32)).astype(np.int64)
 
 
-def _filter_bits(keys: np.ndarray, counts: np.ndarray, most_bits: int) -> bytes:
+def _filter_bits(keys: np.ndarray, counts: np.ndarray) -> bytes:
     level = np.searchsorted(LEVELS, counts, side="right")
-    size = int(min(max(BITS_PER_ENTRY * level.sum(), 64), most_bits)) // 8 * 8
+    size = int(max(BITS_PER_ENTRY * level.sum(), 64)) // 8 * 8
     flags = np.zeros(size, bool)
     for number in range(1, int(level.max(initial=0)) + 1):
         for probe in range(PROBES):
@@ -61,6 +65,19 @@ def _filter_bits(keys: np.ndarray, counts: np.ndarray, most_bits: int) -> bytes:
     return np.packbits(flags, bitorder="little").tobytes()
 
 
+def _probe(data: np.ndarray, keys: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The count level of each n-gram in its segment: ``size`` bits from byte ``start``. 0 if it was never seen."""
+    found, left = np.zeros(len(keys), np.int64), np.flatnonzero(size)
+    for level in range(1, len(LEVELS) + 1):
+        for probe in range(PROBES):
+            at = _place(keys[left], level, probe, size[left])
+            left = left[(data[start[left] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
+        if not len(left):
+            break
+        found[left] = level
+    return found
+
+
 @dataclass
 class CountFilter:
     """Segments of the filter in one array, words before word pairs."""
@@ -73,19 +90,11 @@ class CountFilter:
         """The count level of each n-gram; 0 if it was never seen."""
         part = _segment(keys, self.segments).astype(np.int64) + (order - 1) * self.segments
         start = self.first_byte[part]
-        size = ((self.first_byte[part + 1] - start) * 8).astype(np.uint64)
-        found, left, level = np.zeros(len(keys), np.int64), np.flatnonzero(size), 0
-        while len(left):
-            level += 1
-            for probe in range(PROBES):
-                at = _place(keys[left], level, probe, size[left])
-                left = left[(self.data[start[left] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            found[left] = level
-        return found
+        return _probe(self.data, keys, start, ((self.first_byte[part + 1] - start) * 8).astype(np.uint64))
 
 
 def _collected(counted: DataFrame, segments: int) -> CountFilter:
-    """All segments of the filter; their size is bounded where they are made."""
+    """All segments of a filter that is small enough to be sent to every worker."""
     parts = counted.select("ngram", "segment", "bits").orderBy("ngram", "segment").toArrow()
     place = (parts.column("ngram").to_numpy() - 1) * segments + parts.column("segment").to_numpy()
     size = np.zeros(2 * segments, np.int64)
@@ -106,17 +115,23 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return join_keys(np.concatenate(([_END], tokens)), 2)
 
 
-def _counted(texts: DataFrame, segments: int, most_bits: int) -> DataFrame:
+def _by_segment(keys: np.ndarray, segments: int) -> list[slice]:
+    """Where the n-grams of each segment stand among ascending keys."""
+    borders = np.array([-(-(number << 64) // segments) for number in range(1, segments)], np.uint64)
+    at = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
+    return [slice(first, last) for first, last in zip(at, at[1:])]
+
+
+def _counted(texts: DataFrame, segments: int) -> DataFrame:
     """One row per n-gram order and segment: its part of the filter, and exact word counts."""
     schema = "ngram int, segment int, once binary, keys binary, counts binary"
     names = ["ngram", "segment", "once", "keys", "counts"]
-    borders = np.array([-(-(number << 64) // segments) for number in range(1, segments)], np.uint64)
 
     def summed(ngram: int, keys: np.ndarray) -> pa.RecordBatch:
         keys, counts = np.unique(keys, return_counts=True)
         rows = []
-        for segment, (own, number) in enumerate(zip(np.split(keys, np.searchsorted(keys, borders)),
-                                                    np.split(counts, np.searchsorted(keys, borders)))):
+        for segment, place in enumerate(_by_segment(keys, segments)):
+            own, number = keys[place], counts[place]
             if len(own):
                 more = number > 1
                 rows.append((ngram, segment, own[~more].tobytes(), own[more].tobytes(), number[more].astype(np.int64).tobytes()))
@@ -148,7 +163,7 @@ def _counted(texts: DataFrame, segments: int, most_bits: int) -> DataFrame:
         keys, counts = keys[first], np.add.reduceat(counts, first)
         exact = key[0].as_py() == 1
         return pa.table({"ngram": pa.array([key[0].as_py()], pa.int32()), "segment": pa.array([key[1].as_py()], pa.int32()),
-                         "bits": pa.array([_filter_bits(keys, counts, most_bits)], pa.binary()),
+                         "bits": pa.array([_filter_bits(keys, counts)], pa.binary()),
                          "keys": pa.array([keys.tobytes() if exact else b""], pa.binary()),
                          "counts": pa.array([counts.tobytes() if exact else b""], pa.binary())})
 
@@ -167,6 +182,53 @@ def _word_rows(counted: DataFrame) -> DataFrame:
     return counted.where("ngram = 1").select("keys", "counts").mapInArrow(run, "word long, n long")
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _different(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and word pairs of a block, ascending."""
+    tokens = [_tokens(part)[0] for part in slices(table.column("text").combine_chunks())]
+    return np.unique(np.concatenate(tokens)), np.unique(np.concatenate([_pairs(own) for own in tokens]))
+
+
+def _scored_by_blocks(documents: DataFrame, counted: DataFrame, segments: int, blocks: int, score: Callable,
+                      schema: str) -> DataFrame:
+    """Score documents by a filter of any size. Each block's n-grams are looked up where their segments are."""
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).alias("block")
+    dealt = stored(documents.select(block, "doc_id", "text"), "text-blocks")
+
+    def ask(table: pa.Table) -> pa.Table:
+        rows = [(ngram, segment, table.column("block")[0].as_py(), keys[place].tobytes())
+                for ngram, keys in enumerate(_different(table), 1)
+                for segment, place in enumerate(_by_segment(keys, segments)) if place.start < place.stop]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                        ["ngram", "segment", "block", "asked"])
+
+    def answer(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
+        blobs = asked.column("asked").to_pylist()
+        keys = np.frombuffer(b"".join(blobs), np.uint64)
+        data = np.frombuffer(held.column("bits")[0].as_py() if held.num_rows else b"", np.uint8)
+        levels = _probe(data, keys, np.zeros(len(keys), np.int64), np.full(len(keys), 8 * len(data), np.uint64))
+        ends = np.cumsum([len(blob) // 8 for blob in blobs], dtype=np.int64)
+        own = [part.tobytes() for part in np.split(levels.astype(np.uint8), ends)[:len(blobs)]]
+        return asked.select(["block", "ngram", "segment"]).append_column("levels", pa.array(own, pa.binary()))
+
+    def finish(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        different = _different(texts)
+        answers = answers.sort_by([("ngram", "ascending"), ("segment", "ascending")])
+        found = np.frombuffer(b"".join(answers.column("levels").to_pylist()), np.uint8)
+        found = np.split(found, [len(different[0])])
+        levels = lambda keys, order: found[order - 1][np.searchsorted(different[order - 1], keys)]
+        return pa.Table.from_batches(score(texts.column("doc_id").combine_chunks(), texts.column("text").combine_chunks(), levels))
+
+    answers = (dealt.groupBy("block").applyInArrow(ask, "ngram int, segment int, block long, asked binary")
+                    .groupBy("ngram", "segment").cogroup(counted.select("ngram", "segment", "bits").groupBy("ngram", "segment"))
+                    .applyInArrow(answer, "block long, ngram int, segment int, levels binary"))
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+
 def score_texts(documents: DataFrame, training: DataFrame, table_words: int = TABLE_WORDS,
                 filter_bytes: int = FILTER_BYTES, prior: float = PRIOR) -> DataFrame:
     """Score every text of ``documents`` by a model of the texts of ``training``.
@@ -179,9 +241,9 @@ def score_texts(documents: DataFrame, training: DataFrame, table_words: int = TA
     token alone. Without training texts all tokens are unknown and equally likely.
     """
     spark = documents.sparkSession
-    segments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    counted = stored(_counted(training.select("text"), segments, min(filter_bytes * 8 // (2 * segments), (1 << 32) - 8)),
-                     "ngram-counts")
+    size = _text_bytes(documents)
+    segments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-max(size, _text_bytes(training)) // SEGMENT_TEXT), 1)
+    counted = stored(_counted(training.select("text"), segments), "ngram-counts")
     words = stored(_word_rows(counted), "word-counts")
     by_level = (words.groupBy(F.floor(F.log2("n")).alias("level"))
                      .agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens"))
@@ -195,37 +257,44 @@ def score_texts(documents: DataFrame, training: DataFrame, table_words: int = TA
             break
     common = words.where(F.col("n") >= least).orderBy("word").toArrow()
     table = spark.sparkContext.broadcast((common.column("word").to_numpy(), common.column("n").to_numpy()))
-    counts = spark.sparkContext.broadcast(_collected(counted, segments))
     scale = total + 0.5 * (different + 1)
     complete = least == 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, number), levels = table.value, counts.value.levels
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                tokens, first = _tokens(part)
-                word, which = np.unique(tokens, return_inverse=True)
-                at = np.searchsorted(known, word.view(np.int64))
-                at[at == len(known)] = 0
-                seen = known[at] == word.view(np.int64) if len(known) else np.zeros(len(word), bool)
-                exact = np.where(seen, number[at] if len(known) else 0, 0)
-                missing = np.zeros(len(word), bool) if complete else ~seen
-                rough = _VALUES[levels(word, 1)][which]
-                before = np.concatenate(([_VALUES[levels(np.array([_END]), 1)][0]], rough[:-1]))
-                follows = np.minimum(_VALUES[levels(_pairs(tokens), 2)], np.minimum(rough, before))
-                chance = (follows + prior * (rough + 0.5) / scale) / (before + prior)
-                own = lambda values: np.add.reduceat(values, first[:-1])
-                rest = tokens[missing[which]].view(np.int64)
-                ends = np.concatenate(([0], np.cumsum(own(missing[which].astype(np.int64)))))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(part.first_row, part.rows), pa.array(np.diff(first)),
-                    pa.array(own((exact > 0)[which].astype(np.int64))),
-                    pa.array(own(np.where(missing, 0.0, np.log10(exact + 0.5))[which])), pa.array(own(np.log10(chance))),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rest))],
-                    ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
-
-    scored = documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
+    def score(ids: pa.Array, texts: pa.Array, levels: Callable) -> Iterator[pa.RecordBatch]:
+        known, number = table.value
+        for part in slices(texts):
+            tokens, first = _tokens(part)
+            word, which = np.unique(tokens, return_inverse=True)
+            at = np.searchsorted(known, word.view(np.int64))
+            at[at == len(known)] = 0
+            seen = known[at] == word.view(np.int64) if len(known) else np.zeros(len(word), bool)
+            exact = np.where(seen, number[at] if len(known) else 0, 0)
+            missing = np.zeros(len(word), bool) if complete else ~seen
+            rough = _VALUES[levels(word, 1)][which]
+            before = np.concatenate(([_VALUES[levels(np.array([_END]), 1)][0]], rough[:-1]))
+            follows = np.minimum(_VALUES[levels(_pairs(tokens), 2)], np.minimum(rough, before))
+            chance = (follows + prior * (rough + 0.5) / scale) / (before + prior)
+            own = lambda values: np.add.reduceat(values, first[:-1])
+            rest = tokens[missing[which]].view(np.int64)
+            ends = np.concatenate(([0], np.cumsum(own(missing[which].astype(np.int64)))))
+            yield pa.RecordBatch.from_arrays([
+                ids.slice(part.first_row, part.rows), pa.array(np.diff(first)),
+                pa.array(own((exact > 0)[which].astype(np.int64))),
+                pa.array(own(np.where(missing, 0.0, np.log10(exact + 0.5))[which])), pa.array(own(np.log10(chance))),
+                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rest))],
+                ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+
+    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
+    if (counted.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= filter_bytes:
+        counts = spark.sparkContext.broadcast(_collected(counted, segments))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from score(batch.column(0), batch.column(1), counts.value.levels)
+
+        scored = documents.select("doc_id", "text").mapInArrow(run, schema)
+    else:
+        scored = _scored_by_blocks(documents, counted, segments, size // BLOCK_TEXT + 1, score, schema)
     if not complete:
         scored = _with_rare_words(scored, words.where(F.col("n") < least))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

@@ -6,10 +6,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from made_up import words_of
 from pyspark.sql import functions as F
 
+from crashlens.llm import ngram_model
 from crashlens.llm.decontamination import benchmark_matches
 from crashlens.llm.language import UNKNOWN, identify_language, train_language_model
 from crashlens.llm.ngram_model import score_texts
@@ -86,6 +88,23 @@ def test_word_pairs_raise_the_score(spark):
     assert scores[0] > scores[99] + 1
 
 
+def test_filters_too_large_to_send_give_the_same_scores(documents, monkeypatch):
+    training = documents.where("doc_id % 5 <> 1")
+    sent = {row["doc_id"]: row for row in score_texts(documents, training).collect()}
+    monkeypatch.setattr(ngram_model, "BLOCK_TEXT", 1 << 15)
+    asked = {row["doc_id"]: row for row in score_texts(documents, training, filter_bytes=2000, table_words=40).collect()}
+    assert sent.keys() == asked.keys()
+    for i, row in sent.items():
+        assert row["n_known"] == asked[i]["n_known"]
+        assert math.isclose(row["score"], asked[i]["score"], rel_tol=1e-9)
+
+
+def test_levels_end_with_the_largest_count():
+    """In a filter with all bits set, every n-gram has the highest level."""
+    full = ngram_model.CountFilter(1, np.array([0, 8, 16]), np.full(16, 255, np.uint8))
+    assert full.levels(np.arange(3, dtype=np.uint64), 2).tolist() == [len(ngram_model.LEVELS)] * 3
+
+
 def test_languages_held_out(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = train_language_model(documents.where("doc_id % 4 <> 2"))
