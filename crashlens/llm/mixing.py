@@ -2,28 +2,35 @@
 
 A corpus should hold given shares of tokens by source, by language and by topic, but its own
 shares differ. Raking scales the token weights of all (source, language, topic) cells to one
-marginal after another until all hold. Each cell's factor, scaled so that the largest is 1, is
-the probability with which its documents are kept: the largest sample without repeats whose
-expected weights meet every target.
+marginal after another until all hold. Each cell's factor is the probability with which its
+documents are kept.
 
-Only named values have cells of their own, the others are pooled, so the table of cells has a
-size that the targets bound. Documents find their probability in it by a broadcast join.
+The sample is the largest without repeats whose expected weights meet every target. Where scarce
+values would make that less than ``LEAST_PART`` of the corpus, it has that size instead: cells that
+would need more than they hold are kept whole, the others fill up, and ``shares_reached`` tells
+how near the mix comes to its targets.
+
+Languages and topics are few. Sources may be many, so they stay a table: given the factors of
+languages and topics, each source's own follows from its row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 
-#: Target shares: column -> value -> share of tokens. Unnamed values and NULL keep the share they have.
-Targets = Mapping[str, Mapping[str, float]]
-
-MOST_CELLS = 1_000_000
+#: The mix holds at least this part of all tokens, even if it then misses targets.
+LEAST_PART = 0.5
+#: Up to so many sources are raked in the driver and sent to all tasks.
+SOURCES_HERE = 100_000
+TINY = 1e-6
 #: Languages and topics of the standard mix.
 LANGUAGES = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 TOPICS = {"note": 0.03, "article": 0.65, "reference": 0.32}
@@ -56,48 +63,135 @@ def rake(weights: np.ndarray, shares: Sequence[np.ndarray], sweeps: int = 1000)
     return factors
 
 
-def sampling_rates(weighed: DataFrame, targets: Targets, weight: str = "tokens") -> DataFrame:
-    """The probability of each cell: the columns of ``targets`` (NULL: all unnamed) and ``rate``."""
-    names = {column: [*shares, None] for column, shares in targets.items()}
-    shape = [len(values) for values in names.values()]
-    if np.prod(shape, dtype=float) > MOST_CELLS:
-        raise ValueError("the targets name too many combinations")
-    pooled = [F.when(F.col(c).isin(list(shares)), F.col(c)).alias(c) for c, shares in targets.items()]
-    cells = weighed.select(*pooled, weight).groupBy(*targets).agg(F.sum(weight).alias("weight")).collect()
-    weights = np.zeros(shape)
-    for row in cells:
-        weights[tuple(values.index(row[c]) for c, values in names.items())] = row["weight"]
-    shares = []
-    for axis, (column, wanted) in enumerate(targets.items()):
-        now = weights.sum(axis=tuple(i for i in range(len(shape)) if i != axis))
-        rest = now[-1] / max(now.sum(), 1)
-        named = np.array(list(wanted.values()), float)
-        shares.append(np.append(named / named.sum() * (1 - rest), rest))
-    factors = rake(weights, shares)
-    factors = factors / max(factors.max(), 1e-300)
-    kinds = {f.name: f.dataType.simpleString() for f in weighed.schema.fields}
-    rows = [(*(values[i] for values, i in zip(names.values(), cell)), float(rate)) for cell, rate in np.ndenumerate(factors)]
-    return weighed.sparkSession.createDataFrame(rows, ", ".join(f"{c} {kinds[c]}" for c in names) + ", rate double")
-
-
-def with_rates(documents: DataFrame, rates: DataFrame, targets: Targets) -> DataFrame:
+def _each(sources: DataFrame | list[pa.RecordBatch], run: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One row of ``run(cells, unnamed)`` per batch of sources, made here or where the batches are."""
+    def read(batch: pa.RecordBatch) -> np.ndarray:
+        unnamed = batch.column("source").is_null().to_numpy(zero_copy_only=False)
+        return run(batch.column("cells").flatten().to_numpy().reshape(len(unnamed), -1), unnamed)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array([read(batch).tolist()], pa.list_(pa.float64()))], ["found"])
+
+    if isinstance(sources, list):
+        return np.array([read(batch) for batch in sources if batch.num_rows])
+    return np.array([row["found"] for row in sources.mapInArrow(rows, "found array<double>").collect()])
+
+
+def _filled(holds: np.ndarray, shares: np.ndarray, size: float) -> np.ndarray:
+    """``size`` dealt out by shares. Values that hold less than that stay whole, and the others fill up."""
+    whole = (shares <= 0) | (holds <= 0)
+    while True:
+        left = max(size - holds[whole].sum(), 0.0)
+        wanted = np.where(whole, holds, shares * left / max(shares[~whole].sum(), 1e-300))
+        if not (wanted > holds).any():
+            return wanted
+        whole |= wanted > holds
+
+
+@dataclass
+class Mix:
+    """Rates of all cells: a source's own factor times that of its language and topic, at most 1."""
+
+    factors: np.ndarray   # by language and topic
+    level: float          # sources keep this multiple of the root of their weight, or all
+    part: float           # what documents without a source keep
+
+    def own(self, cells: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
+        """The factor with which each source keeps its wanted weight."""
+        weight = cells.sum(axis=1)
+        wanted = np.where(unnamed, self.part * weight, np.minimum(weight, self.level * np.sqrt(weight)))
+        order = np.argsort(-self.factors.ravel())
+        cells, factors = cells[:, order], self.factors.ravel()[order]
+        # As a source's factor grows, its cells become whole in this order.
+        whole = np.cumsum(cells, axis=1) - cells
+        rest = np.cumsum((cells * factors)[:, ::-1], axis=1)[:, ::-1]
+        at = np.minimum((whole + rest / factors < wanted[:, None]).sum(axis=1), len(factors) - 1)
+        row = np.arange(len(cells))
+        found = np.divide(wanted - whole[row, at], rest[row, at], out=1 / factors[at], where=rest[row, at] > 0)
+        return np.minimum(found, 1 / factors[-1])
+
+    def rates(self, cells: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
+        return np.minimum(self.own(cells, unnamed)[:, None] * self.factors.ravel(), 1.0)
+
+
+def fit(sources: DataFrame | list[pa.RecordBatch], weights: np.ndarray, shares: Sequence[np.ndarray], size: float,
+        sweeps: int = 200) -> Mix:
+    """Rake to a sample of ``size`` tokens. Every source has a target, however many there are."""
+    mix = Mix(np.ones(weights.shape), 0.0, size / weights.sum())
+    low, high = mix.part / 2, 2 * np.sqrt(weights.sum())
+    for _ in range(6):
+        levels = np.geomspace(low, high, 64)
+
+        def kept(cells: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
+            weight = cells.sum(axis=1)
+            named, rest = weight[~unnamed], weight[unnamed].sum()
+            return np.array([np.minimum(named, level * np.sqrt(named)).sum() + mix.part * rest for level in levels])
+
+        at = int(np.clip(np.searchsorted(_each(sources, kept).sum(axis=0), size), 1, 63))
+        low, high = levels[at - 1], levels[at]
+    mix.level = high
+    wanted = [_filled(weights.sum(axis=1 - axis), share, size) for axis, share in enumerate(shares)]
+    for _ in range(sweeps):
+        now = _each(sources, lambda cells, unnamed: (cells * mix.rates(cells, unnamed)).sum(axis=0)).sum(axis=0)
+        now = now.reshape(weights.shape)
+        step = np.where(now > 0, rake(now, [own / own.sum() for own in wanted]), 1.0)
+        mix.factors = np.clip(mix.factors * step, 1e-6, 1e6)
+        if np.abs(step - 1).max() < 1e-6:
+            break
+    return mix
+
+
+def _cell() -> Column:
+    """The number of a document's cell of language and topic; unnamed values come last."""
+    place = [F.coalesce(*(F.when(F.col(column) == value, i) for i, value in enumerate(values)), F.lit(len(values)))
+             for column, values in (("lang", LANGUAGES), ("topic", TOPICS))]
+    return place[0] * (len(TOPICS) + 1) + place[1]
+
+
+def with_rates(documents: DataFrame, weighed: DataFrame, least: float = LEAST_PART) -> DataFrame:
     """Add each document's ``rate``, and ``sampled``: whether its draw, a hash of its id, is below it."""
-    cells = F.broadcast(rates.select("rate", *(F.col(c).alias(f"cell_{i}") for i, c in enumerate(targets))))
-    match = F.lit(True)
-    for i, (column, shares) in enumerate(targets.items()):
-        match &= F.when(documents[column].isin(list(shares)), documents[column]).eqNullSafe(F.col(f"cell_{i}"))
+    shape = len(LANGUAGES) + 1, len(TOPICS) + 1
+    sums = [F.sum(F.when(F.col("cell") == i, F.col("tokens")).otherwise(0)).cast("double") for i in range(np.prod(shape))]
+    profile = stored(weighed.withColumn("cell", _cell()).groupBy("source").agg(F.array(*sums).alias("cells")), "source-weights")
+    few = profile.count() <= SOURCES_HERE
+    sources = profile.toArrow().to_batches() if few else profile
+    weights = _each(sources, lambda cells, unnamed: cells.sum(axis=0)).reshape(-1, np.prod(shape)).sum(axis=0).reshape(shape)
+    mix, most, total = Mix(np.ones(shape), np.inf, 1.0), 1.0, weights.sum()
+    if total:
+        shares = []
+        for axis, targets in enumerate((LANGUAGES, TOPICS)):
+            rest = weights.sum(axis=1 - axis)[-1] / total
+            named = np.array(list(targets.values()), float)
+            shares.append(np.append(named / named.sum() * (1 - rest), rest))
+        # In a tiny sample no cell runs short. Its highest rate tells how far it can grow.
+        mix = fit(sources, weights, shares, total * TINY)
+        most = _each(sources, lambda cells, unnamed: np.array([(mix.rates(cells, unnamed) * (cells > 0)).max()])).max()
+        if TINY / most < least:
+            mix, most = fit(sources, weights, shares, total * least), 1.0
+
+    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = mix.own(batch.column("cells").flatten().to_numpy().reshape(batch.num_rows, -1),
+                          batch.column("source").is_null().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([batch.column("source"), pa.array(own)], ["of_source", "own"])
+
+    own = profile.mapInArrow(factors, "of_source string, own double")
+    rate = F.least(F.col("own") * F.element_at(F.array(*(F.lit(float(f)) for f in mix.factors.ravel())), _cell() + 1) / float(most),
+                   F.lit(1.0))
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    return (documents.join(cells, match, "left").drop(*(f"cell_{i}" for i in range(len(targets))))
-                     .withColumn("rate", F.coalesce("rate", F.lit(0.0))).withColumn("sampled", draw < F.col("rate")))
+    return (documents.join(F.broadcast(own) if few else own, F.col("source").eqNullSafe(F.col("of_source")), "left")
+                     .withColumn("rate", F.when(rate > 1 - 1e-6, 1.0).otherwise(rate)).drop("of_source", "own")
+                     .withColumn("sampled", draw < F.col("rate")))
 
 
-def smoothed_shares(weighed: DataFrame, column: str, power: float = 0.5, most: int = 1000,
-                    weight: str = "tokens") -> dict[str, float]:
-    """Shares between the present ones (power 1) and equal ones (power 0), for the largest values."""
-    rows = (weighed.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(weight).alias("w"))
-                   .where("w > 0").orderBy(F.desc("w"), column).limit(most).collect())
-    total = sum(row["w"] ** power for row in rows)
-    return {row[column]: row["w"] ** power / total for row in rows}
+def shares_reached(mixed: DataFrame, column: str) -> DataFrame:
+    """Per value of ``source``, ``lang`` or ``topic``: its tokens, and its expected ``share`` of the mix."""
+    kept = F.sum(F.col("tokens") * F.col("rate"))
+    total = mixed.agg(kept.alias("total"))
+    return (mixed.groupBy(column).agg(F.sum("tokens").alias("tokens"), kept.alias("kept")).crossJoin(F.broadcast(total))
+                 .select(column, "tokens", (F.col("kept") / F.col("total")).alias("share")))
 
 
 def with_topic(documents: DataFrame) -> DataFrame:
@@ -112,14 +206,12 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; other columns pass through,
     but for ``tokens``, ``topic``, ``rate`` and ``sampled``, which are replaced. One row per input
-    row, with those four: a ``sampled`` document belongs to the mix. NULL sources and languages
-    keep their present share. Texts without words weigh nothing but are drawn like the others of
+    row, with those four: a ``sampled`` document belongs to the mix. Every source should have a
+    share in proportion to the root of its tokens. NULL sources and languages keep their present share. Texts without words weigh nothing but are drawn like the others of
     their cell. Rows with the same doc_id and cell are drawn together. An empty table gives an empty result.
     """
     weighed = stored(with_topic(documents).select("source", "lang", "topic", "tokens"), "token-weights")
-    targets = {"source": smoothed_shares(weighed, "source") or {"none": 1.0}, "lang": LANGUAGES, "topic": TOPICS}
-    rates = sampling_rates(weighed, targets)
-    return with_rates(with_topic(documents.drop("rate", "sampled")), rates, targets)
+    return with_rates(with_topic(documents.drop("rate", "sampled")), weighed)
 
 
 def run_mix_documents(spark, data_dir: str) -> DataFrame:

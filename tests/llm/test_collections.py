@@ -11,6 +11,7 @@ import pytest
 from made_up import words_of
 from pyspark.sql import functions as F
 
+from crashlens.llm import mixing
 from crashlens.llm.importance import kth_highest, resample
 from crashlens.llm.mixing import mix_documents, rake
 from crashlens.llm.near_copies import near_copy_groups
@@ -77,6 +78,22 @@ def test_mixing_keeps_every_row(documents):
     assert mix_documents(documents.where("false")).isEmpty()
 
 
+def _mixed(spark, sizes):
+    """Invented documents of 200 words: so many for each source, in the standard languages."""
+    rows = [(source, lang) for source, size in enumerate(sizes) for lang in (["en", "de", "fr", "es"] * size)[:size]]
+    docs = spark.createDataFrame([(i, f"s{source}", lang) for i, (source, lang) in enumerate(rows)],
+                                 "doc_id long, source string, lang string")
+    return mixing.mix_documents(docs.withColumn("text", F.repeat(F.lit("word "), 200))).cache()
+
+
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    mixed = _mixed(spark, [400] * 5 + [1])
+    assert mixed.agg(F.avg("rate")).first()[0] > 0.45
+    assert mixed.where("source = 's5'").first()["rate"] == 1
+    reached = {row["lang"]: row["share"] for row in mixing.shares_reached(mixed, "lang").collect()}
+    assert np.isclose(sum(reached.values()), 1) and reached["en"] > reached["de"] > reached["es"]
+
+
 def test_kth_highest(spark):
     values = [float(v) for v in np.random.default_rng(2).normal(size=500)] + [0.25] * 20
     scores = spark.createDataFrame([(v,) for v in values], "v double")
