@@ -94,6 +94,17 @@ def test_a_tiny_source_does_not_shrink_the_mix(spark):
     assert np.isclose(sum(reached.values()), 1) and reached["en"] > reached["de"] > reached["es"]
 
 
+@pytest.mark.parametrize("here", [100_000, 10])
+def test_every_source_has_a_target(spark, monkeypatch, here):
+    """Rates follow the size of a source without a jump, also beyond a thousand sources."""
+    monkeypatch.setattr(mixing, "SOURCES_HERE", here)
+    mixed = _mixed(spark, [16] * 600 + [8] * 600 + [4] * 600)
+    kept = {row["size"]: row["kept"] for row in
+            mixed.groupBy("source").agg(F.count("*").alias("size"), F.sum("rate").alias("kept"))
+                 .groupBy("size").agg(F.avg("kept").alias("kept")).collect()}
+    assert np.isclose(kept[16] / kept[8], 2 ** 0.5, rtol=0.01) and np.isclose(kept[8] / kept[4], 2 ** 0.5, rtol=0.01)
+
+
 def test_kth_highest(spark):
     values = [float(v) for v in np.random.default_rng(2).normal(size=500)] + [0.25] * 20
     scores = spark.createDataFrame([(v,) for v in values], "v double")
