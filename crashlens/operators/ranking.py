@@ -54,13 +54,14 @@ def leaders_per_group(df: DataFrame, group: str, measure: str) -> DataFrame:
 
 
 def consecutive_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                          partitions: int | None = None) -> DataFrame:
+                          partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add 1-based positions, distinct and consecutive, in the global ``order``.
 
     A window without PARTITION BY would pull every row into one task. Instead the rows are
     range-partitioned on the order, numbered inside each range, and shifted by the sizes of
     the ranges before them; only one row per range reaches the small offset table. The
-    order must be total (end it with a unique key) for positions to be reproducible.
+    order must be total (end it with a unique key) for positions to be reproducible. Pass
+    ``kind="long"`` where there can be more than two billion rows.
 
     The range bounds come from sampling, which Spark may seed differently each time a plan
     is evaluated. The numbering and the offsets must see the same ranges, so the ranged
@@ -80,5 +81,5 @@ def consecutive_positions(df: DataFrame, order: Sequence[Column], name: str = "p
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     # One row per range partition: bounded by the partition count, safe to broadcast.
     return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-                 .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+                 .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
                  .drop("_part", "_local", "_offset"))
