@@ -5,14 +5,13 @@ where the angle to an anchor orders the inner products. They form a cover tree:
 centre and a radius that covers its rows, and each level is narrower than the one above. By the
 triangle inequality, a node's radius bounds the products of all its rows. The top level is a column
 of regions that Spark deals out; an anchor is sent only to regions that can hold an answer. Below
-it, each task has a tree of its own, goes into the most promising node first, leaves out nodes outside
-the wanted window, and compares the rows of the leaves it reaches.
+it, each task has a tree of its own, leaves out nodes outside the wanted window, goes into the most
+promising leaf first, and compares the rows of the leaves it reaches.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
-from crashlens.llm.vectors import extent, finite, lift, matrix, meet, one_row_per_id
+from crashlens.llm.vectors import extent, finite, first_k, lift, matrix, meet, one_row_per_id
 
 LEAF_ROWS = 512
+#: Queries that go through a tree at a time.
+QUERIES = 4096
 #: Nodes below one node, and how much narrower they are.
 BRANCHES, NARROWER = 16, 0.75
 #: Regions of the top level, at most, and rows that each should have.
@@ -82,39 +83,59 @@ class CoverTree:
         nearest = angles.argmin(axis=1)
         return [(centre, rows[nearest == i], float(angles[nearest == i, i].max())) for i, centre in enumerate(centres)]
 
-    def best(self, query: np.ndarray, allowed: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray,
-             k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each window of products (``low`` to ``high``), the ids and products of the ``k`` greatest allowed rows.
-
-        ``allowed`` and ``ids`` are in the tree's order. Ties go to the smaller id.
-        """
-        floor = low.copy()
-        found = [(np.zeros(0, np.int64), np.zeros(0)) for _ in low]
-        heap = [(-np.inf, -np.inf, 0)]
-        while heap:
-            most, least, node = heapq.heappop(heap)
-            if not ((floor <= -most) & (high >= least)).any():
-                continue
+    def leaves(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(query, leaf, greatest possible product) of all leaves that can hold a product from ``low`` to ``high``."""
+        found, open_nodes = [], [(0, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        while open_nodes:
+            node, asking, most = open_nodes.pop()
             below = self.children[node]
-            if below:
-                lows, highs = product_bounds(query[None], self.centres[below.start:below.stop],
-                                             self.radii[below.start:below.stop], self.norm)
-                for child, least, most in zip(below, lows[0].tolist(), highs[0].tolist()):
-                    heapq.heappush(heap, (-most, least, child))
+            if not below:
+                found.append((asking, np.full(len(asking), node), most))
                 continue
-            first, last = self.first[node], self.last[node]
-            products = self.vectors[first:last] @ query
-            rows = np.flatnonzero(allowed[first:last] & (products >= floor.min()) & (products <= high.max()))
-            for window in range(len(low)) if len(rows) else ():
-                some = rows[(products[rows] >= floor[window]) & (products[rows] <= high[window])]
-                if len(some):
-                    names = np.concatenate([found[window][0], ids[first:last][some]])
-                    values = np.concatenate([found[window][1], products[some]])
-                    order = np.lexsort((names, -values))[:k]
-                    found[window] = names[order], values[order]
-                    if len(order) == k:
-                        floor[window] = values[order[-1]]
-        yield from ((window, *pair) for window, pair in enumerate(found))
+            nodes = slice(below.start, below.stop)
+            least, most = product_bounds(queries[asking], self.centres[nodes], self.radii[nodes], self.norm)
+            inside = (most >= low[asking, None]) & (least <= high[asking, None])
+            open_nodes.extend((child, asking[inside[:, i]], most[inside[:, i], i]) for i, child in enumerate(below))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def best(self, queries: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarray,
+             allowed: Callable[[np.ndarray, np.ndarray], np.ndarray], ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """(window, row, product) of the ``k`` greatest products in each window, ties to the smaller id.
+
+        Window i belongs to query ``owner[i]`` (ascending, each query has one at least) and reaches from
+        ``low[i]`` to ``high[i]``. ``allowed`` tells which pairs of query and row count. Rows are in the
+        tree's order. Each query goes into its most promising leaf first, and on until no leaf left can
+        hold a better row than those found.
+        """
+        floor, first_window = low.copy(), np.searchsorted(owner, np.arange(len(queries) + 1))
+        windows, first_window = np.diff(first_window), first_window[:-1]
+        lowest, highest = np.minimum.reduceat(low, first_window), np.maximum.reduceat(high, first_window)
+        query, leaf, most = self.leaves(queries, lowest, highest)
+        order = np.lexsort((-most, query))
+        query, leaf, most = query[order], leaf[order], most[order]
+        turn = np.arange(len(query)) - np.searchsorted(query, query)
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        for number in range(turn.max(initial=-1) + 1):
+            now = np.flatnonzero((turn == number) & (most >= lowest[query]))
+            hits = [best]
+            for node in np.unique(leaf[now]):
+                first, last, asking = self.first[node], self.last[node], query[now[leaf[now] == node]]
+                products = queries[asking] @ self.vectors[first:last].T
+                pair, row = np.nonzero((products >= lowest[asking, None]) & (products <= highest[asking, None]))
+                keep = allowed(asking[pair], row + first)
+                pair, row = pair[keep], row[keep]
+                # A pair counts in each window of its query that it falls into.
+                times = windows[asking[pair]]
+                entry = np.repeat(np.arange(len(pair)), times)
+                window = first_window[asking[pair]][entry] + np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times)
+                product = products[pair, row][entry]
+                fits = (product >= floor[window]) & (product <= high[window])
+                hits.append((window[fits], (row + first)[entry[fits]], product[fits]))
+            best = first_k(*(np.concatenate(column) for column in zip(*hits)), ids, k)
+            full = np.flatnonzero(np.bincount(best[0], minlength=len(low)) == k)
+            floor[full] = best[2][np.searchsorted(best[0], full, side="right") - 1]
+            lowest = np.minimum.reduceat(floor, first_window)
+        return best
 
 
 def _search(index: DataFrame, queries: DataFrame, same_label: bool, k: int, width: int, norm: float) -> DataFrame:
@@ -124,18 +145,23 @@ def _search(index: DataFrame, queries: DataFrame, same_label: bool, k: int, widt
     one entry for each window. Result: ``anchor_id``, ``tag``, ``vec_id``, ``score``.
     """
     def run(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        out: list[tuple] = []
+        out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
         if len(rows) and len(asked):
             tree = CoverTree(matrix(rows.column("vector"), width), norm)
             ids, labels = (rows.column(name).to_numpy()[tree.order] for name in ("vec_id", "label"))
-            columns = [asked.column(name).to_pylist() for name in ("vec_id", "label", "tag", "low", "high")]
-            for query, anchor, label, tag, low, high in zip(matrix(asked.column("vector"), width), *columns):
-                allowed = (labels == label) & (ids != anchor) if same_label else labels != label
-                for window, names, values in tree.best(query, allowed, ids, np.array(low), np.array(high), k):
-                    out.extend((anchor, tag[window], name, value) for name, value in zip(names.tolist(), values.tolist()))
-        kinds = [("anchor_id", pa.int64()), ("tag", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]
-        return pa.table([pa.array(column, kind) for column, (_, kind) in zip(zip(*out) if out else [[]] * 4, kinds)],
-                        schema=pa.schema(kinds))
+            for part in (asked.slice(first, QUERIES) for first in range(0, len(asked), QUERIES)):
+                anchors, wanted = (part.column(name).to_numpy() for name in ("vec_id", "label"))
+                tag, low, high = (part.column(name).combine_chunks() for name in ("tag", "low", "high"))
+                owner = np.repeat(np.arange(len(part)), tag.value_lengths().to_numpy())
+
+                def allowed(query: np.ndarray, row: np.ndarray) -> np.ndarray:
+                    same = labels[row] == wanted[query]
+                    return same & (ids[row] != anchors[query]) if same_label else ~same
+
+                window, row, product = tree.best(matrix(part.column("vector"), width), owner, low.flatten().to_numpy(),
+                                                 high.flatten().to_numpy(), allowed, ids, k)
+                out.append((anchors[owner[window]], tag.flatten().to_numpy()[window], ids[row], product))
+        return pa.table([np.concatenate(column) for column in zip(*out)], ["anchor_id", "tag", "vec_id", "score"])
 
     return best_rows(meet(index, queries, run, "anchor_id long, tag long, vec_id long, score double", width), k)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
-from crashlens.llm.vectors import GROUP_NUMBERS, extent, finite, lift, matrix, meet, one_row_per_id
+from crashlens.llm.vectors import GROUP_NUMBERS, extent, finite, first_k, lift, matrix, meet, one_row_per_id
 
 #: Pairs compared at a time.
 BLOCK_PAIRS = 1 << 21
@@ -58,14 +58,6 @@ def _with_axes(rows: DataFrame, name: str, tables: int, nearest: int, size: int,
     return rows.mapInArrow(run, f"vec_id long, vector array<double>, {name} array<int>")
 
 
-def _best(query: np.ndarray, row: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple:
-    """The first ``k`` of each query by falling score, then id."""
-    order = np.lexsort((ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    place = np.arange(len(query)) - np.searchsorted(query, query)
-    return query[place < k], row[place < k], score[place < k]
-
-
 def compare(index: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
     """The nearest ``k`` rows of ``index`` for each query among those in the buckets that it probes."""
     bucket = index.column("bucket").to_numpy()
@@ -93,8 +85,7 @@ def compare(index: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
                 continue
             score = np.concatenate([(wanted[q] * vectors[r]).sum(axis=1) for q, r in
                                     zip(*(np.array_split(x, len(query) * width // GROUP_NUMBERS + 1) for x in (query, row)))])
-            best = _best(*(np.concatenate(pair) for pair in zip(best[:2], (query, row))), ids,
-                         np.concatenate([best[2], score]), k)
+            best = first_k(*(np.concatenate(pair) for pair in zip(best, (query, row, score))), ids, k)
             full = np.flatnonzero(np.bincount(best[0], minlength=len(own)) == k)
             floor[full] = best[2][np.searchsorted(best[0], full, side="right") - 1]
     return pa.table({"query_id": own[best[0]], "vec_id": ids[best[1]], "score": best[2]})

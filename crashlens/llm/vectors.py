@@ -55,6 +55,14 @@ def lift(vectors: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack([vectors, last]) / (norm or 1.0)
 
 
+def first_k(group: np.ndarray, row: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The first ``k`` entries of each group by falling score, then by the id of their row."""
+    order = np.lexsort((ids[row], -score, group))
+    group, row, score = group[order], row[order], score[order]
+    place = np.arange(len(group)) - np.searchsorted(group, group)
+    return group[place < k], row[place < k], score[place < k]
+
+
 def meet(index: DataFrame, queries: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
          width: int) -> DataFrame:
     """Call ``run(index rows, query rows)`` for all pairs of equal ``cell``, in groups of bounded size.

@@ -90,17 +90,17 @@ def test_cover_tree_covers_and_skips():
     assert sorted(tree.order.tolist()) == list(range(8000))
     for node, below in enumerate(tree.children):
         assert not below or (tree.first[below[0]], tree.last[below[-1]]) == (tree.first[node], tree.last[node])
-    compared = []
+    asked, compared = vectors[[0, 1, 5000]], []
 
-    class Watched(np.ndarray):
-        def __getitem__(self, key):
-            compared.append(key)
-            return super().__getitem__(key)
+    def allowed(query, row):
+        compared.append(len(row))
+        return np.ones(len(row), bool)
 
-    allowed = np.ones(8000, bool).view(Watched)
-    (_, names, _), = tree.best(vectors[0], allowed, tree.order, np.array([-np.inf]), np.array([np.inf]), 5)
-    assert set(names.tolist()) == set(np.argsort(-vectors @ vectors[0])[:5].tolist())
-    assert sum(key.stop - key.start for key in compared) <= 2000      # most leaves are left out
+    every, low, high = np.arange(3), np.full(3, -np.inf), np.full(3, np.inf)
+    window, row, _ = tree.best(asked, every, low, high, allowed, tree.order, 5)
+    for i in every:
+        assert set(tree.order[row[window == i]].tolist()) == set(np.argsort(-vectors @ asked[i])[:5].tolist())
+    assert sum(compared) <= 3 * 2000      # most leaves are left out
 
 
 def test_no_vectors(vectors):
