@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
 from crashlens.schema import RECORD_TABLES
-from crashlens.sources.csv_io import read_csv_text, write_single_csv
+from crashlens.sources.csv_io import write_single_csv
 from crashlens.sources.tables import CrashTables, open_append_table
 from crashlens import workspace
 
@@ -120,16 +120,11 @@ def folder_is_current(spark: SparkSession, folder: str, receipt: Row | None, fin
 
 def write_analysis(spark: SparkSession, frame: DataFrame, folder: str, ordered: bool,
                    fingerprint: str, receipts: str) -> int:
-    """Write one analysis folder, then its receipt; return the data rows written.
-
-    The rows are counted by reading the file back as CSV, so a line break inside a field
-    does not count as a row.
-    """
-    write_single_csv(frame, folder, ordered=ordered)
+    """Write one analysis folder, then its receipt; return the data rows written."""
+    rows = write_single_csv(frame, folder, ordered=ordered)
     files = list_files(spark, folder)
     if len(files) != 1:
         raise RuntimeError(f"{folder}: expected one data file after writing")
-    rows = read_csv_text(spark, folder, multiline=True).count()
     name = folder.rstrip("/").rsplit("/", 1)[-1]
     (spark.createDataFrame([(name, folder, fingerprint, rows, *files[0][:2])],
                            "analysis string, folder string, fingerprint string, row_count long, "

@@ -18,19 +18,27 @@ KEY = list(UNIT_KEY)
 UNIT_COLUMNS = [name for name, _ in TABLE_COLUMNS["units"]]
 
 
-def merge_unit_deliveries(deliveries: DataFrame, root: str, batches: int = 4) -> DataFrame:
-    """Merge the deliveries in ``batches`` parts, in order of arrival, into the unit table at ``root``.
-
-    Parts merged before are skipped, so the job can stop anywhere and start again.
+def merge_unit_deliveries(deliveries: DataFrame, root: str, batch_ids: int = 1_000_000, most_batches: int = 1000) -> DataFrame:
+    """Merge the deliveries not merged yet into the unit table at ``root``; return the whole table.
+
+    Each range of ``batch_ids`` delivery ids is a batch, named by its range and its number of rows. As an
+    id is delivered only once, a batch of the same name holds the same rows and is skipped; one that has
+    grown since has a new name and is merged again, which is harmless. So the job can stop anywhere, start
+    again with more deliveries or other batches, and miss none. At most ``most_batches`` are merged in one
+    step, after which a stop loses nothing.
     """
     table = units_table(deliveries.sparkSession, root)
-    first, last = deliveries.agg(F.min("DELIVERY_ID"), F.max("DELIVERY_ID")).first()
-    if first is None:
-        return deliveries
-    part = F.floor((F.col("DELIVERY_ID") - first) * batches / (last - first + 1)).cast("string")
-    for number in range(batches):
-        table.apply(deliveries.withColumn("batch", part).where(F.col("batch") == str(number)))
-    return table.read().select(*deliveries.columns)
+    number = F.floor(F.col("DELIVERY_ID") / batch_ids)
+    rows = deliveries.groupBy(number.alias("_number")).count()
+    # One row per batch.
+    named = rows.select("_number", F.format_string(f"{batch_ids} ids from %020d: %d", F.col("_number") * batch_ids, "count").alias("batch"))
+    pending = [row["_number"] for row in named.join(table.merged(), "batch", "left_anti").orderBy("_number").collect()]
+    labelled = deliveries.withColumn("_number", number).join(F.broadcast(named), "_number").drop("_number")
+    for first in range(0, len(pending), most_batches):
+        step = pending[first:first + most_batches]
+        table.apply(labelled.where(F.col("DELIVERY_ID").between(step[0] * batch_ids, (step[-1] + 1) * batch_ids - 1)))
+    current = table.read()
+    return deliveries if current is None else current.select(*deliveries.columns)
 
 
 def unit_version_history(deliveries: DataFrame) -> DataFrame:
@@ -66,7 +74,10 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_units_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_unit_deliveries(_deliveries(spark, data_dir), workspace.run_folder(spark, "units_upsert_merge"))
+    """The feed merged in about four steps."""
+    deliveries = _deliveries(spark, data_dir)
+    last = deliveries.agg(F.max("DELIVERY_ID")).first()[0] or 0
+    return merge_unit_deliveries(deliveries, workspace.run_folder(spark, "units_upsert_merge"), last // 4 + 1, most_batches=1)
 
 
 def run_unit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,12 @@
 """Keyed tables merged from delivered batches: replays and restarts leave one row per key.
 
-A :class:`KeyedTable` lives in a folder and is cut into parts by ranges of its first key
-column. :meth:`KeyedTable.apply` merges every delivered batch that the ledger does not list
-yet, in one pass: for each key the surviving row is the one with the greatest ordering value,
-ties going to the later batch (so a batch row replaces an existing row whose ordering value is
-earlier or equal). Only parts that a batch touches are read and written again. As ids are given
-in order of time, a day's records and a few corrections touch few parts.
-
-New files are written beside the old ones, and one ledger entry then puts them in force. A
-stop in between leaves files that the next run overwrites, and a batch delivered again is
-skipped because the ledger already lists it. Replaced files stay until someone removes them:
-:meth:`KeyedTable.replaced` names them.
+A :class:`KeyedTable` is an ordinary Parquet table to which batches are appended, each reduced to
+one row per key first. Reading it takes the surviving row of each key: the one with the greatest
+ordering value, ties going to the later batch. That choice depends neither on the order in which
+batches were merged nor on how often, so a stop at any point does no harm: the next run merges
+whatever the list of merged batches lacks, and rows that an interrupted run had already appended
+count once. No file is ever replaced. :meth:`KeyedTable.copy_to` starts a fresh table from the
+surviving rows once corrections have piled up.
 """
 
 from __future__ import annotations
@@ -22,18 +18,15 @@ from pyspark.sql import functions as F
 
 from crashlens.sources.tables import open_append_table
 
-# Batch id given to rows already in the table: sorts before every delivered batch id.
-EXISTING = ""
-LEDGER_SCHEMA = "version int, batches array<string>, parts array<bigint>"
+MERGED_SCHEMA = "batch string"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
                    batch_col: str = "batch") -> DataFrame:
     """One row per key: greatest (order..., batch), then a row hash for a stable tie-break."""
-    value_cols = [c for c in rows.columns if c != batch_col]
     rank = F.struct(*[F.col(c) for c in order], F.col(batch_col),
-                    F.xxhash64(*[F.col(c) for c in value_cols]).alias("_h"))
-    best = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), rank).alias("_row"))
+                    F.xxhash64(*[F.col(c) for c in rows.columns if c != batch_col]).alias("_h"))
+    best = rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), rank).alias("_row"))
     return best.select("_row.*")
 
 
@@ -42,69 +35,49 @@ class KeyedTable:
 
     Batch ids must sort in delivery order (e.g. ISO dates). ``order`` names the columns
     whose greatest value wins for a key (e.g. a report timestamp); leave it empty to let
-    the latest batch win. The first key column is a number, and each part of the table holds
-    ``span`` of its values; do not change ``span`` for an existing table.
+    the latest batch win.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str],
-                 order: Sequence[str] = (), span: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order = list(order)
-        self.part = F.coalesce(F.floor(F.col(self.key[0]) / span), F.lit(-1)).cast("bigint")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/{version:08d}"
-
-    def _part_path(self, version: int, part: int) -> str:
-        return f"{self._version_path(version)}/_part={part}"
-
-    def ledger(self) -> DataFrame:
-        return open_append_table(self.spark, f"{self.root}/_ledger", LEDGER_SCHEMA)
-
-    def _parts(self) -> DataFrame:
-        return self.ledger().select("version", F.explode("parts").alias("part"))
-
-    def parts(self) -> dict[int, int]:
-        """Each part of the table with the version of its files now in force."""
-        return {row["part"]: row["v"] for row in self._parts().groupBy("part").agg(F.max("version").alias("v")).collect()}
-
-    def replaced(self) -> list[str]:
-        """Folders of earlier versions, which :meth:`read` no longer uses."""
-        current = self.parts()
-        return sorted(self._part_path(row["version"], row["part"]) for row in self._parts().collect()
-                      if row["version"] < current[row["part"]])
-
-    def _read(self, parts: dict[int, int]) -> DataFrame | None:
-        paths = [self._part_path(version, part) for part, version in sorted(parts.items())]
-        return self.spark.read.parquet(*paths) if paths else None
+    def merged(self) -> DataFrame:
+        """The ids of the batches merged so far."""
+        return open_append_table(self.spark, f"{self.root}/merged", MERGED_SCHEMA)
 
     def read(self) -> DataFrame | None:
-        """The table as of the last ledger entry, or None before the first batch."""
-        return self._read(self.parts())
+        """The surviving row of every key, or None before the first batch."""
+        if self.merged().isEmpty():
+            return None
+        return latest_per_key(self.spark.read.parquet(f"{self.root}/rows"), self.key, self.order).drop("batch")
 
     def apply(self, batches: DataFrame, batch_col: str = "batch") -> int:
-        """Merge the batches not yet applied; return how many batch ids were applied."""
-        ledger = self.ledger()
-        applied = ledger.select(F.explode("batches").alias(batch_col))
-        pending = (batches.withColumn(batch_col, F.col(batch_col).cast("string"))
-                          .join(F.broadcast(applied), batch_col, "left_anti"))
-        # One id per delivery and one number per part: both are small.
-        found = pending.agg(F.collect_set(batch_col).alias("batches"), F.collect_set(self.part).alias("parts")).first()
-        if not found["batches"]:
-            return 0
-        current = self._read({part: v for part, v in self.parts().items() if part in set(found["parts"])})
-        rows = pending
-        if current is not None:
-            rows = current.withColumn(batch_col, F.lit(EXISTING)).unionByName(pending)
-        version = (ledger.agg(F.max("version")).first()[0] or 0) + 1
-        (latest_per_key(rows, self.key, self.order, batch_col)
-            .withColumn("_part", self.part).hint("rebalance", "_part")
-            .write.mode("overwrite").partitionBy("_part").parquet(self._version_path(version)))
-        (self.spark.createDataFrame([(version, sorted(found["batches"]), sorted(found["parts"]))], LEDGER_SCHEMA)
-             .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger"))
-        return len(found["batches"])
+        """Merge the batches not yet merged; return how many."""
+        pending = (batches.withColumn("batch", F.col(batch_col).cast("string"))
+                          .join(F.broadcast(self.merged()), "batch", "left_anti")   # one short id per delivery
+                          .select("batch", *(c for c in batches.columns if c != batch_col)))
+        found = [row["batch"] for row in pending.select("batch").distinct().collect()]
+        if found:
+            latest_per_key(pending, self.key, self.order).write.mode("append").parquet(f"{self.root}/rows")
+            self._list(found)
+        return len(found)
+
+    def _list(self, batches: list[str]) -> None:
+        (self.spark.createDataFrame([(batch,) for batch in sorted(batches)], MERGED_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(f"{self.root}/merged"))
+
+    def copy_to(self, root: str) -> KeyedTable:
+        """A new table at ``root`` with the surviving rows and the list of merged batches alone."""
+        table = KeyedTable(self.spark, root, self.key, self.order)
+        batches = [row["batch"] for row in self.merged().distinct().collect()]
+        if batches:
+            rows = self.spark.read.parquet(f"{self.root}/rows")
+            latest_per_key(rows, self.key, self.order).write.mode("append").parquet(f"{table.root}/rows")
+            table._list(batches)
+        return table
 
 
 def crash_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -12,7 +12,7 @@ NULL and the empty string are both written as ``""`` and read back as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schema import KNOWN_TYPES, TABLE_COLUMNS
@@ -73,15 +73,17 @@ def read_typed_csv(spark: SparkSession, path: str, table: str | None = None,
     return type_known_columns(read_csv_text(spark, path, multiline), table)
 
 
-def write_single_csv(df: DataFrame, path: str, ordered: bool = False) -> None:
-    """Replace ``path`` with exactly one headered CSV file holding ``df``.
+def write_single_csv(df: DataFrame, path: str, ordered: bool = False) -> int:
+    """Replace ``path`` with exactly one headered CSV file holding ``df``; return its number of rows.
 
     The upstream plan keeps its parallelism: an unordered result is shuffled into one
     partition just before the write, and an ordered one is merged in order (its sort has
-    already run in parallel). An empty result gives a header-only file.
+    already run in parallel). An empty result gives a header-only file. Rows are counted
+    while they are written.
     """
-    single = df.coalesce(1) if ordered else df.repartition(1)
-    single.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    single, written = df.coalesce(1) if ordered else df.repartition(1), Observation()
+    single.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.plans.ingest import ingest_crash_csv
 from crashlens.plans.report import (ANALYSIS_FOLDERS, crash_analysis_report, report_analyses,
                                     report_folders)
-from crashlens.plans.upsert import crash_table, units_table
-from crashlens.sources.csv_io import (WRITE_OPTIONS, read_csv_strings, read_typed_csv,
+from crashlens.plans.unit_versions import merge_unit_deliveries
+from crashlens.plans.upsert import KeyedTable, crash_table, units_table
+from crashlens.sources.csv_io import (WRITE_OPTIONS, read_csv, read_csv_strings, read_typed_csv,
                                       write_single_csv)
 from crashlens.sources.tables import CrashTables
 
@@ -50,6 +53,27 @@ def test_empty_result_writes_a_header_only_file(spark, scratch_dir):
     assert [line.replace('"', "") for line in lines] == ["a,b"]
 
 
+def test_rows_are_counted_while_written(spark, scratch_dir):
+    """A line break inside a field is no row of its own."""
+    rows = spark.range(50).select(F.concat(F.lit("line one\nline two "), "id").alias("note"))
+    assert write_single_csv(rows, os.path.join(scratch_dir, "notes")) == 50
+    assert write_single_csv(rows.orderBy("note"), os.path.join(scratch_dir, "sorted"), ordered=True) == 50
+    assert write_single_csv(rows.where("false"), os.path.join(scratch_dir, "nothing")) == 0
+
+
+def test_plain_csv_infers_types(spark, scratch_dir):
+    """Whole columns of numbers become numbers; one word keeps a column, and its zeros, as text."""
+    path = os.path.join(scratch_dir, "plain.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('CRASH_ID,RATE,DRVR_ZIP,CHARGE,EMPTY\n7,0.5,00123,"SPEEDING, 10 OVER",\n'
+                   '8,2,UNKNOWN,"SAID ""NO""",\n')
+    typed = read_csv(spark, path)
+    assert dict(typed.dtypes) == {"CRASH_ID": "int", "RATE": "double", "DRVR_ZIP": "string", "CHARGE": "string", "EMPTY": "string"}
+    assert sorted(map(tuple, typed.collect())) == [(7, 0.5, "00123", "SPEEDING, 10 OVER", None),
+                                                   (8, 2.0, "UNKNOWN", 'SAID "NO"', None)]
+    assert {kind for _, kind in read_csv(spark, path, infer_schema=False).dtypes} == {"string"}
+
+
 def test_typed_csv_binds_by_name_and_nulls_bad_numbers(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "raw")
     raw = spark.createDataFrame(
@@ -134,7 +158,7 @@ def test_upsert_keeps_latest_report_and_later_batch_on_ties(spark, scratch_dir):
     assert sorted((r["CRASH_ID"], r["v"]) for r in table.read().collect()) == [(1, "b"), (2, "d"), (3, "e")]
 
 
-def test_a_merge_writes_only_parts_that_the_batch_touches(spark, scratch_dir):
+def test_a_correction_replaces_the_row_and_late_versions_do_not(spark, scratch_dir):
     columns = "CRASH_ID long, UNIT_NBR int, VERSION_TS timestamp, DELIVERY_ID long, VEH_COLOR_ID string, batch string"
 
     def rows(*values):
@@ -142,18 +166,46 @@ def test_a_merge_writes_only_parts_that_the_batch_touches(spark, scratch_dir):
 
     early, late = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 1, 2)
     table = units_table(spark, os.path.join(scratch_dir, "units"))
-    assert table.apply(rows((5, 1, late, 1, "RED", "a"), (5_000_000, 1, early, 2, "BLUE", "a"))) == 1
-    first = set(table.read().inputFiles())
-    again = rows((5_000_000, 1, late, 3, "GREEN", "b"), (5_000_000, 2, early, 4, None, "b"))
+    assert table.read() is None
+    assert table.apply(rows((5, 1, late, 1, "RED", "a"), (6, 1, early, 2, "BLUE", "a"))) == 1
+    again = rows((6, 1, late, 3, "GREEN", "b"), (6, 2, early, 4, None, "b"))
     assert table.apply(again) == 1
-    assert len(first & set(table.read().inputFiles())) == 1  # the part of crash 5
-    assert len(table.replaced()) == 1
-    # A version that arrives late, a replay and a restart change nothing.
     assert table.apply(rows((5, 1, early, 5, "BLACK", "c"))) == 1
     assert table.apply(again) == 0
-    held = units_table(spark, os.path.join(scratch_dir, "units")).read()
-    assert sorted(map(tuple, held.select("CRASH_ID", "UNIT_NBR", "VEH_COLOR_ID").collect())) == [
-        (5, 1, "RED"), (5_000_000, 1, "GREEN"), (5_000_000, 2, None)]
+    expected = [(5, 1, "RED"), (6, 1, "GREEN"), (6, 2, None)]
+    for held in (units_table(spark, os.path.join(scratch_dir, "units")), table.copy_to(os.path.join(scratch_dir, "copy"))):
+        assert sorted(map(tuple, held.read().select("CRASH_ID", "UNIT_NBR", "VEH_COLOR_ID").collect())) == expected
+        assert held.apply(again) == 0
+
+
+def test_unit_merge_keeps_every_delivery(spark, small_dir, scratch_dir, monkeypatch):
+    """More deliveries, other batches, a replay and a stop half-way all end in the same table."""
+    deliveries = spark.read.parquet(os.path.join(small_dir, "unit_deliveries.parquet"))
+    newest = Window.partitionBy("CRASH_ID", "UNIT_NBR").orderBy(F.desc("VERSION_TS"), F.desc("DELIVERY_ID"))
+
+    def check(found, given):
+        expected = given.withColumn("n", F.row_number().over(newest)).where("n = 1").drop("n")
+        assert found.columns == expected.columns and found.count() == expected.count()
+        assert found.exceptAll(expected).isEmpty()
+
+    last = deliveries.agg(F.max("DELIVERY_ID")).first()[0]
+    root = os.path.join(scratch_dir, "units")
+    for part, ids in ((0.4, last // 3), (0.9, last // 3), (1.0, last // 7), (1.0, last // 7)):
+        given = deliveries.where(F.col("DELIVERY_ID") <= last * part)
+        check(merge_unit_deliveries(given, root, ids), given)
+    # The later half arrives first, with gaps that fill up afterwards.
+    root = os.path.join(scratch_dir, "reversed")
+    given = deliveries.where((F.col("DELIVERY_ID") > last / 2) & (F.col("DELIVERY_ID") % 3 != 0))
+    check(merge_unit_deliveries(given, root, 500), given)
+    check(merge_unit_deliveries(deliveries, root, 500), deliveries)
+    # Rows are appended, then the job stops before it lists their batch.
+    root = os.path.join(scratch_dir, "stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_list", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_unit_deliveries(deliveries, root)
+    check(merge_unit_deliveries(deliveries, root), deliveries)
+    assert merge_unit_deliveries(deliveries.where("false"), os.path.join(scratch_dir, "none")).isEmpty()
 
 
 def test_top_values_broadcast_side_is_bounded(spark, small_dir):
