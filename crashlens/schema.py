@@ -99,3 +99,15 @@ NO_PROPERTY = "NONE"
 
 # Placeholder spellings profiled as "missing" after trimming and upper-casing.
 PLACEHOLDER_VALUES = ("NA", "N/A", "UNKNOWN", "NOT REPORTED", "NONE")
+
+# Labels that an analysis compares with a whole coded column, per column.
+COMPARED_LABELS: dict[str, tuple[str, ...]] = {
+    "PRSN_GNDR_ID": (MALE, FEMALE),
+    "VEH_MAKE_ID": NON_MAKES,
+    "VEH_BODY_STYL_ID": NON_BODY_STYLES,
+    "PRSN_ETHNICITY_ID": NON_ETHNICITIES,
+    "VEH_DMAG_SCL_1_ID": SEVERE_DAMAGE_LEVELS,
+    "VEH_DMAG_SCL_2_ID": SEVERE_DAMAGE_LEVELS,
+    "FIN_RESP_TYPE_ID": UNINSURED,
+    "DRVR_LIC_TYPE_ID": UNLICENSED_TYPES,
+}

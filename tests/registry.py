@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 
 MODULES = ("analyses", "questions", "profiles", "quality", "estimates", "linkage",
-           "materialize", "validation", "report", "building_blocks", "unit_versions", "watch", "late_reports", "matching")
+           "materialize", "validation", "report", "building_blocks", "unit_versions", "watch", "late_reports", "matching", "spellings")
 
 
 def sql_checked_queries():
