@@ -48,20 +48,19 @@ def alcohol_pair_zips(persons: DataFrame, units_distinct: DataFrame,
 
 
 def approx_top_alcohol_zips(persons: DataFrame, units_distinct: DataFrame, k: int = 5,
-                            max_items: int = 100_000) -> DataFrame:
-    """Heavy-hitter form of the alcohol ZIP analysis: ``k`` ZIPs with estimated pair counts.
+                            candidates: int = 10_000, max_items: int = 100_000) -> DataFrame:
+    """Heavy-hitter form of the alcohol ZIP analysis: ``k`` ZIPs with their pair counts.
 
-    ``max_items`` bounds the frequent-items sketch; counts are exact while fewer distinct
-    ZIPs than that are seen, and otherwise off by a small share of all pairs.
+    A frequent-items sketch of ``max_items`` entries names the ``candidates`` likeliest ZIPs, and only
+    those are counted. So no more ZIPs than that are ever grouped, ties at the cut are settled by ZIP
+    text, and a ZIP can be missed only if its share of all pairs is below about 1 in ``max_items``.
     """
-    # Ask the sketch for a few more than k so that ties at the cut are settled by ZIP text.
-    wanted = 4 * int(k)
-    top = alcohol_pair_zips(persons, units_distinct).agg(
-        F.expr(f"approx_top_k(DRVR_ZIP, {wanted}, {int(max_items)})").alias("_top"))
-    hits = (top.select(F.explode("_top").alias("_hit"))
-               .select(F.col("_hit.item").alias("DRVR_ZIP"),
-                       F.col("_hit.count").cast("bigint").alias("approx_count")))
-    return top_k(hits, "approx_count", "DRVR_ZIP", k)
+    pairs = alcohol_pair_zips(persons, units_distinct)
+    top = pairs.agg(F.expr(f"approx_top_k(DRVR_ZIP, {int(candidates)}, {int(max_items)})").alias("_top"))
+    likely = top.select(F.explode("_top.item").alias("DRVR_ZIP"))
+    counts = (pairs.join(F.broadcast(likely), "DRVR_ZIP", "left_semi")
+                   .groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("approx_count")))
+    return top_k(counts, "approx_count", "DRVR_ZIP", k)
 
 
 def approx_casualty_quantiles_by_make(units_distinct: DataFrame, accuracy: int = 10_000,

@@ -8,6 +8,8 @@
 * :func:`start_upserts` records the rows an update-mode aggregation changes, tagged with
   their batch id; :func:`latest_updates` reads the newest value per key.
 
+* :func:`start_merge` merges each micro-batch into a keyed table; a replayed batch counts once.
+
 Queries run with the ``availableNow`` trigger by default: they process everything present,
 commit, and stop, which suits scheduled runs; pass ``processing_time`` to run continuously.
 """
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.plans.upsert import KeyedTable
+
 
 def _trigger(writer, processing_time: str | None):
     return writer.trigger(processingTime=processing_time) if processing_time \
@@ -65,6 +69,15 @@ def latest_updates(spark: SparkSession, table_path: str, key: Sequence[str]) ->
     return updates.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n", "batch_id")
 
 
+def start_merge(stream: DataFrame, table: KeyedTable, checkpoint: str,
+                processing_time: str | None = None) -> StreamingQuery:
+    """Merge the stream into a keyed table, each micro-batch under its number."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.apply(batch.withColumn("batch", F.lit(f"{batch_id:020d}")))
+
+    return _trigger(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), processing_time).start()
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
     for q in queries:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.plans import estimates as E
+from crashlens.schema import FACTOR_COLUMNS
 from crashlens.sources.tables import CrashTables
 
 
@@ -43,6 +44,15 @@ def test_heavy_hitter_zips(tables):
     assert {z for z, n in exact.items() if n > 1.05 * fifth} <= returned
 
 
+def test_ties_at_the_cut_are_settled_by_zip(spark):
+    zips = ["70001"] * 3 + [f"{60000 + i}" for i in range(60)] * 2
+    persons = spark.createDataFrame([(i, 1, z) for i, z in enumerate(zips)], "CRASH_ID long, UNIT_NBR int, DRVR_ZIP string")
+    factors = ", ".join(f"{name} string" for name in FACTOR_COLUMNS)
+    units = spark.createDataFrame([(i, 1, "ALCOHOL", None, None) for i in range(len(zips))], f"CRASH_ID long, UNIT_NBR int, {factors}")
+    got = [tuple(row) for row in E.approx_top_alcohol_zips(persons, units).collect()]
+    assert got == [("70001", 3), ("60000", 2), ("60001", 2), ("60002", 2), ("60003", 2)]
+
+
 def test_casualty_quantiles(tables):
     u = tables.units_distinct
     values = (u.where(~F.col("VEH_MAKE_ID").isin("NA", "REQUIRES INTERPRETATION",
