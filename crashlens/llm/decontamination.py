@@ -60,14 +60,14 @@ class WindowTable:
         return start, window
 
 
-def _window_tables(texts: list[str | None], window: int) -> list[WindowTable]:
+def _window_tables(texts: list[str | None], window: int, least_words: int) -> list[WindowTable]:
     """Tables of the windows of a block of items, one for each window length that occurs."""
     found: dict[int, list[tuple[int, np.ndarray]]] = {}
     for part in slices(pa.array(texts, pa.large_string())):
         words = split_words(part, PUNCTUATION)
         for row in range(part.rows):
             keys = words.key[words.first[row]:words.first[row + 1]]
-            if len(keys):
+            if len(keys) >= least_words:
                 length = min(window, len(keys))
                 runs = np.lib.stride_tricks.sliding_window_view(keys, length)
                 found.setdefault(length, []).append((part.first_row + row, runs))
@@ -75,10 +75,13 @@ def _window_tables(texts: list[str | None], window: int) -> list[WindowTable]:
     for length, items in found.items():
         rows = np.concatenate([runs for _, runs in items])
         item = np.repeat([i for i, _ in items], [len(runs) for _, runs in items])
-        rows, group = np.unique(rows, axis=0, return_inverse=True)
-        pairs = np.unique(np.stack([group.ravel(), item], axis=1), axis=0)
+        # Equal windows have equal hashes of all their words.
+        _, one, group = np.unique(join_keys(rows.ravel(), length)[::length], return_index=True, return_inverse=True)
+        rows = rows[one]
+        pairs = np.unique(np.stack([group, item], axis=1), axis=0)
         shingle = min(SHINGLE, length)
-        tokens = np.stack([join_keys(row, shingle) for row in rows])
+        starts = np.arange(len(rows))[:, None] * length + np.arange(length - shingle + 1)
+        tokens = join_keys(rows.ravel(), shingle)[starts]
         every, place_of, count = np.unique(tokens, return_inverse=True, return_counts=True)
         place = np.argmin(count[place_of.reshape(tokens.shape)], axis=1)
         token = tokens[np.arange(len(rows)), place]
@@ -92,11 +95,11 @@ def _window_tables(texts: list[str | None], window: int) -> list[WindowTable]:
     return tables
 
 
-def _search(documents: DataFrame, items: list, window: int, last: bool) -> DataFrame:
+def _search(documents: DataFrame, items: list, window: int, least_words: int, last: bool) -> DataFrame:
     """Add a block's hits to the columns ``hits`` and ``items`` of the documents."""
     spark = documents.sparkSession
     ids = np.array([str(row["item_id"]) for row in items] or [""], dtype=object)
-    block = spark.sparkContext.broadcast((ids, _window_tables([row["text"] for row in items], window)))
+    block = spark.sparkContext.broadcast((ids, _window_tables([row["text"] for row in items], window, least_words)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, tables = block.value
@@ -138,7 +141,7 @@ def _search(documents: DataFrame, items: list, window: int, last: bool) -> DataF
         run, "doc_id long, text string, n_words long, hits array<int>, items array<string>")
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 10,
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 10, least_words: int = 1,
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Find every benchmark window in every document.
 
@@ -147,7 +150,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     ASCII lower case. One row per document row: ``doc_id``, ``n_words``, ``hits`` (positions of
     the words inside any occurrence of a window) and ``items`` (ids, as strings, of the items with
     a window in the text). NULL, empty and wordless texts match nothing, on either side;
-    repeated items count once per id. An empty benchmark leaves all documents without hits.
+    repeated items count once per id. Items with fewer than ``least_words`` words are not looked for. An empty benchmark leaves all documents without hits.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -157,7 +160,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
                              F.array().cast("array<string>").alias("items"))
     for number in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        found = _search(found, own.collect(), window, last=number == blocks - 1)
+        found = _search(found, own.collect(), window, least_words, last=number == blocks - 1)
     return found.select("doc_id", "n_words", "hits", F.array_distinct("items").alias("items"))
 
 

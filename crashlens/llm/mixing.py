@@ -6,7 +6,7 @@ marginal after another until all hold. Each cell's factor is the probability wit
 documents are kept.
 
 The sample is the largest without repeats whose expected weights meet every target. Where scarce
-values would make that less than ``LEAST_PART`` of the corpus, it has that size instead: cells that
+values would make that less than a least part of the corpus, it has that size instead: cells that
 would need more than they hold are kept whole, the others fill up, and ``shares_reached`` tells
 how near the mix comes to its targets.
 
@@ -16,8 +16,9 @@ languages and topics, each source's own follows from its row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import warnings
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,27 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 
-#: The mix holds at least this part of all tokens, even if it then misses targets.
-LEAST_PART = 0.5
 #: Up to so many sources are raked in the driver and sent to all tasks.
 SOURCES_HERE = 100_000
 TINY = 1e-6
-#: Languages and topics of the standard mix.
-LANGUAGES = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
-TOPICS = {"note": 0.03, "article": 0.65, "reference": 0.32}
+
+
+@dataclass(frozen=True)
+class Targets:
+    """Wanted shares of tokens. They count in proportion to each other.
+
+    Languages and topics that are not named keep their present share, and so do NULL ones. Named
+    ``sources`` share the mix as given, and others are left out; without it, each source has a share in
+    proportion to the root of its tokens. Topics stand in ``topic_column``; without one, the kind of text,
+    told by its length, takes their place. The mix holds at least the part ``least`` of all tokens, even
+    if it then misses targets; 0 lets it shrink until all are met.
+    """
+
+    languages: Mapping[str, float] = field(default_factory=lambda: {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12})
+    topics: Mapping[str, float] = field(default_factory=lambda: {"note": 0.03, "article": 0.65, "reference": 0.32})
+    sources: Mapping[str, float] | None = None
+    topic_column: str | None = None
+    least: float = 0.5
 
 
 def word_count(text: Column) -> Column:
@@ -63,11 +77,11 @@ def rake(weights: np.ndarray, shares: Sequence[np.ndarray], sweeps: int = 1000)
     return factors
 
 
-def _each(sources: DataFrame | list[pa.RecordBatch], run: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One row of ``run(cells, unnamed)`` per batch of sources, made here or where the batches are."""
+def _each(sources: DataFrame | list[pa.RecordBatch], run: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One row of ``run(cells, unnamed, aim)`` per batch of sources, made here or where the batches are."""
     def read(batch: pa.RecordBatch) -> np.ndarray:
         unnamed = batch.column("source").is_null().to_numpy(zero_copy_only=False)
-        return run(batch.column("cells").flatten().to_numpy().reshape(len(unnamed), -1), unnamed)
+        return run(batch.column("cells").flatten().to_numpy().reshape(len(unnamed), -1), unnamed, batch.column("aim").to_numpy())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,13 +109,13 @@ class Mix:
     """Rates of all cells: a source's own factor times that of its language and topic, at most 1."""
 
     factors: np.ndarray   # by language and topic
-    level: float          # sources keep this multiple of the root of their weight, or all
+    level: float          # sources keep this multiple of their aim, or all
     part: float           # what documents without a source keep
 
-    def own(self, cells: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
+    def own(self, cells: np.ndarray, unnamed: np.ndarray, aim: np.ndarray) -> np.ndarray:
         """The factor with which each source keeps its wanted weight."""
         weight = cells.sum(axis=1)
-        wanted = np.where(unnamed, self.part * weight, np.minimum(weight, self.level * np.sqrt(weight)))
+        wanted = np.where(unnamed, self.part * weight, np.minimum(weight, self.level * aim))
         order = np.argsort(-self.factors.ravel())
         cells, factors = cells[:, order], self.factors.ravel()[order]
         # As a source's factor grows, its cells become whole in this order.
@@ -112,8 +126,8 @@ class Mix:
         found = np.divide(wanted - whole[row, at], rest[row, at], out=1 / factors[at], where=rest[row, at] > 0)
         return np.minimum(found, 1 / factors[-1])
 
-    def rates(self, cells: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
-        return np.minimum(self.own(cells, unnamed)[:, None] * self.factors.ravel(), 1.0)
+    def rates(self, cells: np.ndarray, unnamed: np.ndarray, aim: np.ndarray) -> np.ndarray:
+        return np.minimum(self.own(cells, unnamed, aim)[:, None] * self.factors.ravel(), 1.0)
 
 
 def fit(sources: DataFrame | list[pa.RecordBatch], weights: np.ndarray, shares: Sequence[np.ndarray], size: float,
@@ -124,61 +138,68 @@ def fit(sources: DataFrame | list[pa.RecordBatch], weights: np.ndarray, shares:
     for _ in range(6):
         levels = np.geomspace(low, high, 64)
 
-        def kept(cells: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
+        def kept(cells: np.ndarray, unnamed: np.ndarray, aim: np.ndarray) -> np.ndarray:
             weight = cells.sum(axis=1)
-            named, rest = weight[~unnamed], weight[unnamed].sum()
-            return np.array([np.minimum(named, level * np.sqrt(named)).sum() + mix.part * rest for level in levels])
+            named, aim, rest = weight[~unnamed], aim[~unnamed], weight[unnamed].sum()
+            return np.array([np.minimum(named, level * aim).sum() + mix.part * rest for level in levels])
 
         at = int(np.clip(np.searchsorted(_each(sources, kept).sum(axis=0), size), 1, 63))
         low, high = levels[at - 1], levels[at]
     mix.level = high
     wanted = [_filled(weights.sum(axis=1 - axis), share, size) for axis, share in enumerate(shares)]
     for _ in range(sweeps):
-        now = _each(sources, lambda cells, unnamed: (cells * mix.rates(cells, unnamed)).sum(axis=0)).sum(axis=0)
+        now = _each(sources, lambda cells, *source: (cells * mix.rates(cells, *source)).sum(axis=0)).sum(axis=0)
         now = now.reshape(weights.shape)
         step = np.where(now > 0, rake(now, [own / own.sum() for own in wanted]), 1.0)
         mix.factors = np.clip(mix.factors * step, 1e-6, 1e6)
         if np.abs(step - 1).max() < 1e-6:
-            break
+            return mix
+    warnings.warn(f"raking stopped after {sweeps} sweeps with a cell still {np.abs(step - 1).max():.2%} from its target; see shares_reached")
     return mix
 
 
-def _cell() -> Column:
+def _cell(targets: Targets) -> Column:
     """The number of a document's cell of language and topic; unnamed values come last."""
-    place = [F.coalesce(*(F.when(F.col(column) == value, i) for i, value in enumerate(values)), F.lit(len(values)))
-             for column, values in (("lang", LANGUAGES), ("topic", TOPICS))]
-    return place[0] * (len(TOPICS) + 1) + place[1]
+    place = [F.coalesce(*(F.when(F.col(column) == value, F.lit(i)) for i, value in enumerate(values)), F.lit(len(values)))
+             for column, values in (("lang", targets.languages), ("topic", targets.topics))]
+    return place[0] * (len(targets.topics) + 1) + place[1]
 
 
-def with_rates(documents: DataFrame, weighed: DataFrame, least: float = LEAST_PART) -> DataFrame:
+def with_rates(documents: DataFrame, weighed: DataFrame, targets: Targets) -> DataFrame:
     """Add each document's ``rate``, and ``sampled``: whether its draw, a hash of its id, is below it."""
-    shape = len(LANGUAGES) + 1, len(TOPICS) + 1
+    shape = len(targets.languages) + 1, len(targets.topics) + 1
     sums = [F.sum(F.when(F.col("cell") == i, F.col("tokens")).otherwise(0)).cast("double") for i in range(np.prod(shape))]
-    profile = stored(weighed.withColumn("cell", _cell()).groupBy("source").agg(F.array(*sums).alias("cells")), "source-weights")
+    profile = weighed.withColumn("cell", _cell(targets)).groupBy("source").agg(F.array(*sums).alias("cells"), F.sqrt(F.sum("tokens")).alias("aim"))
+    if targets.sources is not None:
+        wanted = weighed.sparkSession.createDataFrame([(name, float(share)) for name, share in targets.sources.items()], "source string, share double")
+        tokens = F.aggregate("cells", F.lit(0.0), lambda total, x: total + x)
+        profile = (profile.join(F.broadcast(wanted), "source", "left").crossJoin(F.broadcast(weighed.agg(F.sum("tokens").alias("all"))))
+                          .select("source", "cells", F.when(tokens > 0, F.coalesce("share", F.lit(0.0)) * F.col("all")).otherwise(0.0).alias("aim")))
+    profile = stored(profile, "source-weights")
     few = profile.count() <= SOURCES_HERE
     sources = profile.toArrow().to_batches() if few else profile
-    weights = _each(sources, lambda cells, unnamed: cells.sum(axis=0)).reshape(-1, np.prod(shape)).sum(axis=0).reshape(shape)
+    weights = _each(sources, lambda cells, *_: cells.sum(axis=0)).reshape(-1, np.prod(shape)).sum(axis=0).reshape(shape)
     mix, most, total = Mix(np.ones(shape), np.inf, 1.0), 1.0, weights.sum()
     if total:
         shares = []
-        for axis, targets in enumerate((LANGUAGES, TOPICS)):
+        for axis, wanted in enumerate((targets.languages, targets.topics)):
             rest = weights.sum(axis=1 - axis)[-1] / total
-            named = np.array(list(targets.values()), float)
+            named = np.array(list(wanted.values()), float)
             shares.append(np.append(named / named.sum() * (1 - rest), rest))
         # In a tiny sample no cell runs short. Its highest rate tells how far it can grow.
         mix = fit(sources, weights, shares, total * TINY)
-        most = _each(sources, lambda cells, unnamed: np.array([(mix.rates(cells, unnamed) * (cells > 0)).max()])).max()
-        if TINY / most < least:
-            mix, most = fit(sources, weights, shares, total * least), 1.0
+        most = _each(sources, lambda cells, *source: np.array([(mix.rates(cells, *source) * (cells > 0)).max()])).max()
+        if TINY / most < targets.least:
+            mix, most = fit(sources, weights, shares, total * targets.least), 1.0
 
     def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = mix.own(batch.column("cells").flatten().to_numpy().reshape(batch.num_rows, -1),
-                          batch.column("source").is_null().to_numpy(zero_copy_only=False))
+                          batch.column("source").is_null().to_numpy(zero_copy_only=False), batch.column("aim").to_numpy())
             yield pa.RecordBatch.from_arrays([batch.column("source"), pa.array(own)], ["of_source", "own"])
 
     own = profile.mapInArrow(factors, "of_source string, own double")
-    rate = F.least(F.col("own") * F.element_at(F.array(*(F.lit(float(f)) for f in mix.factors.ravel())), _cell() + 1) / float(most),
+    rate = F.least(F.col("own") * F.element_at(F.array(*(F.lit(float(f)) for f in mix.factors.ravel())), _cell(targets) + 1) / float(most),
                    F.lit(1.0))
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     return (documents.join(F.broadcast(own) if few else own, F.col("source").eqNullSafe(F.col("of_source")), "left")
@@ -194,24 +215,31 @@ def shares_reached(mixed: DataFrame, column: str) -> DataFrame:
                  .select(column, "tokens", (F.col("kept") / F.col("total")).alias("share")))
 
 
-def with_topic(documents: DataFrame) -> DataFrame:
-    """Add ``tokens`` and ``topic``. The corpus names no topics; the kind of text, told by its length, is used."""
-    tokens = F.col("tokens")
-    return (documents.withColumn("tokens", word_count(F.col("text")))
-                     .withColumn("topic", F.when(tokens < 100, "note").when(tokens < 1000, "article").otherwise("reference")))
+def _weighed(documents: DataFrame, targets: Targets) -> DataFrame:
+    """What mixing needs of the documents, and ``document`` with all their columns."""
+    rows = documents.select("doc_id", F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
+                            word_count(F.col("text")).alias("tokens"),
+                            (F.col(targets.topic_column).cast("string") if targets.topic_column else F.lit(None)).alias("topic"),
+                            F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"))
+    if targets.topic_column:
+        return rows
+    return rows.withColumn("topic", F.when(F.col("tokens") < 100, "note").when(F.col("tokens") < 1000, "article").otherwise("reference"))
 
 
-def mix_documents(documents: DataFrame) -> DataFrame:
-    """Sample documents to the standard mix of sources, languages and topics.
+def mix_documents(documents: DataFrame, targets: Targets = Targets()) -> DataFrame:
+    """Sample documents to target shares of sources, languages and topics.
 
-    ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; other columns pass through,
-    but for ``tokens``, ``topic``, ``rate`` and ``sampled``, which are replaced. One row per input
-    row, with those four: a ``sampled`` document belongs to the mix. Every source should have a
-    share in proportion to the root of its tokens. NULL sources and languages keep their present share. Texts without words weigh nothing but are drawn like the others of
-    their cell. Rows with the same doc_id and cell are drawn together. An empty table gives an empty result.
+    ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; other columns pass through, but for
+    ``tokens``, ``topic``, ``rate`` and ``sampled``, which are replaced. One row per input row, with those
+    four: a ``sampled`` document belongs to the mix. NULL sources keep their present share. Texts
+    without words weigh nothing but are drawn like the others of their cell. Rows with the same doc_id
+    and cell are drawn together. An empty table gives an empty result.
     """
-    weighed = stored(with_topic(documents).select("source", "lang", "topic", "tokens"), "token-weights")
-    return with_rates(with_topic(documents.drop("rate", "sampled")), weighed)
+    rows = _weighed(documents, targets)
+    weighed = stored(rows.select("source", "lang", "topic", "tokens"), "token-weights")
+    added = ["tokens", "topic", "rate", "sampled"]
+    return with_rates(rows, weighed, targets).select(
+        *(F.col("document")[name].alias(name) for name in documents.columns if name not in added), *added)
 
 
 def run_mix_documents(spark, data_dir: str) -> DataFrame:

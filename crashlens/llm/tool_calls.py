@@ -15,15 +15,44 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 
-#: Tool -> parameter -> (JSON type, whether it must be given).
-Schemas = Mapping[str, Mapping[str, tuple[str, bool]]]
+#: Tool -> parameter -> (what it must be, whether it must be given). A value must be of a JSON type
+#: ("string"), an array of one ("array of string"), or one of some texts (("km", "m")).
+Schemas = Mapping[str, Mapping[str, tuple[str | tuple[str, ...], bool]]]
 
 _KEY = ["conv_id", "call_id"]
 
 
+_END = "end of text"
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a variant value; NULL if it is no JSON, repeats a key or goes on after its end.
+
+    The parser stops at the end of the first value. So the text is read as the first of two elements,
+    and the second must follow it.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == _END), F.get(pair, F.lit(0)))
+
+
+def _equal_numbers_alike(json: Column) -> Column:
+    """Write whole numbers without fraction or exponent, and others in their shortest form as doubles."""
+    # Escaped characters stand aside, so that a quote always begins or ends a string. JSON texts hold no control characters.
+    plain = F.replace(F.replace(json, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.regexp_extract_all(plain, F.lit(r'("[^"]*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'), F.lit(1))
+
+    def written(part: Column) -> Column:
+        whole, number = part.try_cast("decimal(38,0)"), part.try_cast("double")
+        return (F.when(~part.rlike("^-?[0-9]"), part).when(whole.cast("double") == number, whole.cast("string"))
+                 .otherwise(number.cast("string")))
+
+    joined = F.array_join(F.transform(parts, written), "")
+    return F.replace(F.replace(joined, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
 def canonical_json(text: Column) -> Column:
-    """The same JSON value with sorted keys and no white space; NULL if it is no JSON."""
-    return F.to_json(F.try_parse_json(text))
+    """The same JSON value with sorted keys, no white space and equal numbers alike; NULL if it is no JSON."""
+    return _equal_numbers_alike(F.to_json(strict_json(text)))
 
 
 def _json_type(value: Column) -> Column:
@@ -34,13 +63,23 @@ def _json_type(value: Column) -> Column:
              .when(kind.startswith("OBJECT"), "object").otherwise("number"))
 
 
+def _fits(value: Column, kind: str | tuple[str, ...]) -> Column:
+    """Whether a variant value is what a schema asks for."""
+    if isinstance(kind, tuple):
+        return (_json_type(value) == "string") & F.try_variant_get(value, "$", "string").isin(*kind)
+    if kind.startswith("array of "):
+        return (_json_type(value) == "array") & F.forall(F.try_variant_get(value, "$", "array<variant>"),
+                                                         lambda item: _fits(item, kind.removeprefix("array of ")))
+    return _json_type(value).isin(*(("number", "integer") if kind == "number" else (kind,)))
+
+
 def _problems(schemas: Schemas) -> Column:
     """What is wrong with the column ``given`` (parameter -> variant) for the tool in ``name``."""
     rules = F.lit(None).cast("array<string>")
     for tool, parameters in schemas.items():
         found = [F.when(~F.map_contains_key("given", F.lit(name)), F.lit(f"missing {name}") if needed else None)
-                  .when((_json_type(F.col("given")[name]) != kind)
-                        & ~((_json_type(F.col("given")[name]) == "integer") & F.lit(kind == "number")), f"{name} is not {kind}")
+                  .when(~F.coalesce(_fits(F.col("given")[name], kind), F.lit(False)),
+                        f"{name} is not {kind if isinstance(kind, str) else ' or '.join(kind)}")
                  for name, (kind, needed) in parameters.items()]
         unknown = F.transform(F.array_except(F.map_keys("given"), F.array(*map(F.lit, parameters)).cast("array<string>")),
                               lambda name: F.concat(F.lit("unknown "), name))
@@ -85,12 +124,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> D
     calls = stored(calls.withColumn("called", F.lit(True)), "tool-calls")
     results = (results.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*_KEY)
                       .agg(F.min("content").alias("content"), F.lit(True).alias("answered")))
-    linked = (calls.join(results, _KEY, "full").join(call_steps(calls), _KEY, "left")
-                   .withColumn("given", F.from_json("arguments", "map<string,variant>")))
+    linked = (calls.join(results.hint("shuffle_hash"), _KEY, "full").join(call_steps(calls), _KEY, "left")
+                   .withColumn("parsed", strict_json(F.col("arguments")))
+                   .withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>")))
     problems = (F.when(F.col("called").isNull(), F.array(F.lit("result without a call")))
                  .otherwise(F.concat(_problems(schemas),
                                      F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
                                      F.when(F.col("step").isNull(), F.array(F.lit("no order"))).otherwise(F.array().cast("array<string>")))))
-    record = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"),
-                                "name", F.col("content").alias("result")))
+    record = _equal_numbers_alike(F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"),
+                                "name", F.col("content").alias("result"))))
     return linked.select(*_KEY, "turn", "step", problems.alias("problems"), record.alias("record"))

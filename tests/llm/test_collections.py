@@ -105,6 +105,37 @@ def test_every_source_has_a_target(spark, monkeypatch, here):
     assert np.isclose(kept[16] / kept[8], 2 ** 0.5, rtol=0.01) and np.isclose(kept[8] / kept[4], 2 ** 0.5, rtol=0.01)
 
 
+def test_passed_targets_are_met(spark):
+    """Against raking all cells one by one in plain Python, with a topic column and clashing names."""
+    draw = random.Random(8)
+    rows = [(i, draw.choice("aabbbcd"), draw.choice(["en", "de"]), draw.choice(["law", "art", "art"]), "word " * draw.randint(50, 250), "x", "y")
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, text string, own string, rate string")
+    aims = [{"a": 0.5, "b": 0.3, "c": 0.2}, {"en": 0.7, "de": 0.3}, {"law": 0.6, "art": 0.4}]
+    mix = mix_documents(docs, mixing.Targets(aims[1], aims[2], aims[0], "topic", least=0)).collect()
+
+    weight = Counter()
+    for _, *cell, text, _, _ in rows:
+        weight[tuple(cell)] += len(text.split()) * (cell[0] != "d")
+    factor = dict.fromkeys(weight, 1.0)
+    for _ in range(300):
+        for axis, shares in enumerate(aims):
+            for value, share in shares.items():
+                own = sum(weight[c] * factor[c] for c in weight if c[axis] == value)
+                total = sum(weight[c] for c in weight)
+                for c in weight:
+                    factor[c] *= share * total / own if c[axis] == value else 1
+    most = max(factor[c] for c in weight if weight[c])
+    assert all(row["own"] == "x" for row in mix)
+    for row in mix:
+        cell = row["source"], row["lang"], row["topic"]
+        assert row["rate"] == pytest.approx(factor[cell] / most if cell[0] != "d" else 0, rel=1e-3, abs=1e-9)
+    sampled = Counter()
+    for row in mix:
+        sampled[row["source"]] += row["tokens"] * row["sampled"]
+    assert sampled["a"] / sampled.total() == pytest.approx(0.5, abs=0.05)
+
+
 def test_kth_highest(spark):
     values = [float(v) for v in np.random.default_rng(2).normal(size=500)] + [0.25] * 20
     scores = spark.createDataFrame([(v,) for v in values], "v double")
@@ -165,6 +196,28 @@ def test_tool_calls(spark):
     assert link_tool_calls(calls.where("false"), results.where("false"), {}).isEmpty()
 
 
+def test_strict_arguments(spark):
+    """Made-up arguments: repeated keys and trailing text are no JSON; nested types and allowed values count."""
+    given = {'{"q":"x","q":"y"}': ["arguments are no JSON object"], '{"q":"x"} and more': ["arguments are no JSON object"],
+             '{"q":"x"}] [': ["arguments are no JSON object"], '{"q":"x"},{"q":"y"}': ["arguments are no JSON object"],
+             '[1]': ["arguments are no JSON object"], '{"q":"x","tags":["a","b"],"unit":"km"}': [], '{"q":"x","tags":[]}': [],
+             '{"q":"x","tags":["a",1],"unit":"mile"}': ["tags is not array of string", "unit is not km or m"]}
+    calls = spark.createDataFrame([(1, i, f"c{i}", "find", text, []) for i, text in enumerate(given)],
+                                  "conv_id long, turn int, call_id string, name string, arguments string, uses array<string>")
+    results = calls.select("conv_id", "call_id", F.lit("done").alias("content"))
+    schema = {"find": {"q": ("string", True), "tags": ("array of string", False), "unit": (("km", "m"), False)}}
+    found = {row["turn"]: row["problems"] for row in link_tool_calls(calls, results, schema).collect()}
+    assert found == dict(enumerate(given.values()))
+
+
+def test_equal_numbers_are_written_alike(spark):
+    same = [["100", "1e2", "100.0", "1.0E+2"], ["1.5", "1.50", "15e-1"], ["123456789012", "1.23456789012e11"], ["-0.25", "-25e-2"],
+            ['{"a 1.0":"1e2 \\" 2.0 \\\\"}'], ["9007199254740993"], ["1e300", "1.0e300"]]
+    for texts in same:
+        found = [r[0] for r in spark.createDataFrame([(text,) for text in texts], "j string").coalesce(1).select(canonical_json(F.col("j"))).collect()]
+        assert found == [texts[0]] * len(texts) or texts[0] == "1e300" and len(set(found)) == 1, found
+
+
 def test_canonical_json(spark):
     same = spark.createDataFrame([('{"b":[1, 2],"a":{"d":null,"c":"x"}}',), ('{ "a":{"c":"x","d":null}, "b":[1,2] }',), ("{",)], "j string")
     assert [row[0] for row in same.select(canonical_json(F.col("j"))).collect()] == ['{"a":{"c":"x","d":null},"b":[1,2]}'] * 2 + [None]
