@@ -6,7 +6,7 @@ shared checkpoint folder and read back, so a failure costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import benchmark_matches
@@ -20,42 +20,72 @@ SHARDS = 24
 BROADCAST_IDS = 1_000_000
 
 
+def _key() -> Column:
+    """Tells a document from all others, also where ids are missing or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts under their keys, for operators that tell documents apart by ``doc_id``."""
+    return docs.select(_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``found``. Up to ``BROADCAST_IDS`` ids go to all tasks, which spares
-    a shuffle of the texts; more are joined as Spark sees fit."""
-    ids = stored(found.select("doc_id").distinct(), "left-out")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key is not the doc_id of ``found``. Up to ``BROADCAST_IDS`` keys go to all tasks, which
+    spares a shuffle of the texts; more are joined as Spark sees fit."""
+    keys = stored(found.select(F.col("doc_id").alias("_key")).distinct(), "left-out")
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys, _key() == F.col("_key"), "left_anti")
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is told with confidence. NULL texts and texts without letters go."""
-    found = identify_language(docs, train_language_model(docs))
+    """Documents whose language is told with confidence. NULL texts and texts without letters go.
+
+    Repeated rows share their fate. All columns stay as they are.
+    """
+    found = identify_language(_keyed(docs), train_language_model(docs.select("doc_id", "text", "lang")))
     return _without(docs, found.where("rejected"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near copies. Of rows with the same doc_id one stays."""
-    groups = near_copy_groups(docs)
+    """One document of each group of near copies. NULL and wordless texts are nobody's copies.
+
+    Of rows with equal id and text one stays. All columns stay as they are.
+    """
+    groups = stored(near_copy_groups(_keyed(docs)).select("doc_id", "component_id"), "near-copies")
     kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_key")), "repeated-keys")
+    once = kept.join(repeated, _key() == F.col("_key"), "left_anti")
+    again = kept.join(repeated, _key() == F.col("_key"), "left_semi").withColumn("_key", _key()).dropDuplicates(["_key"])
+    return once.unionByName(again.drop("_key"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any ten-word passage of the benchmark."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents without any passage of ten words of the benchmark; shorter items are too common to tell.
+
+    NULL texts stay, and repeated rows share their fate. All columns stay as they are.
+    """
+    found = benchmark_matches(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10, least_words=10)
     return _without(docs, found.where(F.size("hits") > 0))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample of the documents that has the wanted shares of sources, languages and topics."""
-    return mix_documents(docs).where("sampled").select(docs.columns)
+    """A sample of the documents that has the wanted shares of sources, languages and topics.
+
+    NULL sources and languages keep their share, NULL texts are drawn like notes, and repeated rows are
+    drawn together. All columns stay as they are.
+    """
+    rows = docs.select(_key().alias("doc_id"), "text", "source", "lang", F.struct(*docs.columns).alias("_document"))
+    return mix_documents(rows).where("sampled").select("_document.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the number of their shard."""
-    return docs.withColumn("shard", rendezvous_shard(F.col("doc_id"), [1.0] * SHARDS))
+    """The documents with the number of their shard, in a last column ``shard``.
+
+    NULL ids are one key like any other. If the documents have a column of that name, it stays and the new
+    one is called ``corpus_shard``.
+    """
+    name = "corpus_shard" if "shard" in docs.columns else "shard"
+    return docs.withColumn(name, rendezvous_shard(F.col("doc_id"), [1.0] * SHARDS))
 
 
 STAGES = [("language", identified), ("near copies", distinct_texts), ("decontamination", decontaminated),
