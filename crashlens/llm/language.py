@@ -66,14 +66,16 @@ def _pieces(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (hashes >> np.uint32(32 - BUCKET_BITS)).astype(np.int32), np.concatenate([at3, at4])
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """(lang, buckets, counts, held) for about ``per_language`` texts of each language.
+def _sample(labelled: DataFrame, per_language: int, most_texts: int) -> DataFrame:
+    """(lang, buckets, counts, held) for about ``per_language`` texts of each language, ``most_texts`` in all.
 
     Texts are drawn by a hash of their id, so the same ones come back in every run.
     """
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    drawn = (labelled.join(F.broadcast(sizes), "lang").where(draw < per_language / F.col("texts"))
+    # One row per language.
+    wanted = sizes.crossJoin(sizes.agg(F.least(F.lit(float(per_language)), most_texts / F.count(F.lit(1))).alias("each")))
+    drawn = (labelled.join(F.broadcast(wanted), "lang").where(draw < F.col("each") / F.col("texts"))
                      .select("lang", "text", (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0).alias("held")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,16 +99,17 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets, pc.list_flatten(lists).to_numpy()
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 1000, width: int = 16, steps: int = 1200,
+def train_language_model(labelled: DataFrame, per_language: int = 1000, most_texts: int = 8000, width: int = 16, steps: int = 1200,
                          rate: float = 0.5, lost: float = 0.002, seed: int = 7) -> LanguageModel:
     """Learn from documents with ``doc_id``, ``text`` and a non-null ``lang``.
 
-    About ``per_language`` texts of each language are used, however large the table is; this
-    bounds what reaches the driver, since a text sends at most one count per bucket. ``lost``
+    About ``per_language`` texts of each language are used, but not many more than ``most_texts`` in
+    all, however large the table is; this bounds what reaches the driver, since a text sends at most
+    one count per bucket. A language of which no text is drawn is not learned. ``lost``
     is the largest share of right predictions that rejection may cost.
     """
     sample = _sample(labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL"),
-                     per_language).orderBy("lang").toArrow().combine_chunks()
+                     per_language, most_texts).orderBy("lang").toArrow().combine_chunks()
     languages = sorted(set(sample.column("lang").to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 1.0, 0.0)
