@@ -30,11 +30,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(_key().alias("doc_id"), "text")
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose key is not the doc_id of ``found``. Up to ``BROADCAST_IDS`` keys go to all tasks, which
+def _without(docs: DataFrame, found: DataFrame, key: Column | None = None) -> DataFrame:
+    """The documents whose ``key`` is not the doc_id of ``found``. Up to ``BROADCAST_IDS`` keys go to all tasks, which
     spares a shuffle of the texts; more are joined as Spark sees fit."""
-    keys = stored(found.select(F.col("doc_id").alias("_key")).distinct(), "left-out")
-    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys, _key() == F.col("_key"), "left_anti")
+    keys = stored(found.select(F.col("doc_id").alias("_left_out")).distinct(), "left-out")
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys,
+                     (_key() if key is None else key) == F.col("_left_out"), "left_anti")
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +50,18 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies. NULL and wordless texts are nobody's copies.
 
-    Of rows with equal id and text one stays. All columns stay as they are.
+    Of rows with equal id and text one stays. All columns stay as they are. A document that alone has its
+    id is known by it here, as ids take far less room than hashes in the shuffles of this stage.
     """
-    groups = stored(near_copy_groups(_keyed(docs)).select("doc_id", "component_id"), "near-copies")
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_key")), "repeated-keys")
-    once = kept.join(repeated, _key() == F.col("_key"), "left_anti")
-    again = kept.join(repeated, _key() == F.col("_key"), "left_semi").withColumn("_key", _key()).dropDuplicates(["_key"])
-    return once.unionByName(again.drop("_key"))
+    shared = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+                        .select(F.col("doc_id").alias("_shared")), "shared-ids")
+    shared = F.broadcast(shared) if shared.count() <= BROADCAST_IDS else shared
+    alone = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
+    keyed = (docs.join(shared, F.col("doc_id") == F.col("_shared"), "left")
+                 .withColumns({"_alone": alone, "_key": F.when(alone, F.col("doc_id")).otherwise(_key())}).drop("_shared"))
+    groups = near_copy_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = _without(keyed, groups.where("doc_id <> component_id"), F.col("_key"))
+    return kept.where("_alone").unionByName(kept.where("NOT _alone").dropDuplicates(["_key"])).select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
