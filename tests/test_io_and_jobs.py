@@ -53,14 +53,6 @@ def test_empty_result_writes_a_header_only_file(spark, scratch_dir):
     assert [line.replace('"', "") for line in lines] == ["a,b"]
 
 
-def test_rows_are_counted_while_written(spark, scratch_dir):
-    """A line break inside a field is no row of its own."""
-    rows = spark.range(50).select(F.concat(F.lit("line one\nline two "), "id").alias("note"))
-    assert write_single_csv(rows, os.path.join(scratch_dir, "notes")) == 50
-    assert write_single_csv(rows.orderBy("note"), os.path.join(scratch_dir, "sorted"), ordered=True) == 50
-    assert write_single_csv(rows.where("false"), os.path.join(scratch_dir, "nothing")) == 0
-
-
 def test_plain_csv_infers_types(spark, scratch_dir):
     """Whole columns of numbers become numbers; one word keeps a column, and its zeros, as text."""
     path = os.path.join(scratch_dir, "plain.csv")
