@@ -105,11 +105,11 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, most_tex
 
     About ``per_language`` texts of each language are used, but not many more than ``most_texts`` in
     all, however large the table is; this bounds what reaches the driver, since a text sends at most
-    one count per bucket. A language of which no text is drawn is not learned. ``lost``
+    one count per bucket. The same rows give the same model, however they are stored. A language of which no text is drawn is not learned. ``lost``
     is the largest share of right predictions that rejection may cost.
     """
     sample = _sample(labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL"),
-                     per_language, most_texts).orderBy("lang").toArrow().combine_chunks()
+                     per_language, most_texts).orderBy("lang", "buckets", "counts", "held").toArrow().combine_chunks()
     languages = sorted(set(sample.column("lang").to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 1.0, 0.0)

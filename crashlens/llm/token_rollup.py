@@ -86,7 +86,7 @@ class TokenRollup:
                                         F.sum(F.col("sign") * F.col("tokens")).cast("long").alias("tokens"))
          .select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), "source", "lang",
                  F.lit(tokenizer.version).alias("tokenizer"), "documents", "tokens")
-         .coalesce(1).write.mode("append").parquet(f"{self.folder}/deltas"))
+         .write.mode("append").parquet(f"{self.folder}/deltas"))
         (self.spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"),
                                     F.current_timestamp().alias("committed"))
          .write.mode("append").parquet(f"{self.folder}/commits"))

@@ -112,6 +112,12 @@ def test_languages_held_out(spark, small_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_training_does_not_depend_on_row_order(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    one, other = (train_language_model(rows, steps=50) for rows in (documents, documents.repartition(7, "text")))
+    assert (one.scores == other.scores).all() and one.reject_below == other.reject_below
+
+
 def test_odd_texts_have_no_language(spark, documents):
     model = train_language_model(documents)
     found = {row["doc_id"]: row for row in identify_language(documents, model).collect()}
