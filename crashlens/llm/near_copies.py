@@ -37,6 +37,8 @@ from crashlens.operators.graph import bipartite_components
 BITMAP_BITS = 1 << 28
 #: So many pairs of four ids are sent to all tasks, to spare a shuffle of all sets.
 BROADCAST_PAIRS = 500_000
+#: So many documents are compared with one copy of a pivot's shingles.
+MEMBERS_PER_COPY = 256
 #: Shingles below this hash (a quarter of all) decide whether a document may have a partner.
 PROBED_BELOW = 1 << 62
 
@@ -201,13 +203,22 @@ def _merges(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add both sizes and the number of common shingles to pairs of a document and a pivot."""
+    """Add both sizes and the number of common shingles to pairs of a document and a pivot.
+
+    A pivot's shingles travel once for every ``MEMBERS_PER_COPY`` documents or so, not once for each;
+    large regions are thereby split over tasks.
+    """
     pairs = stored(pairs, "pivot-pairs")
-    few = F.broadcast(pairs) if pairs.count() <= BROADCAST_PAIRS else pairs
+    copies = pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_COPY).cast("int").alias("copies"))
+    few = pairs.count() <= BROADCAST_PAIRS
+    if few:
+        copies = F.broadcast(copies)
+    spread = pairs.join(copies, "pivot").withColumn("copy", F.pmod(F.hash("doc_id"), "copies")).drop("copies")
     pivots = (sets.select(F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size"),
                           F.col("shingles").alias("pivot_shingles"))
-                  .join(few.select("doc_id", "pivot"), "pivot"))
-    return (sets.join(few, "doc_id").join(pivots, ["doc_id", "pivot"])
+                  .join(copies, "pivot")
+                  .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies"))
+    return (sets.join(F.broadcast(spread) if few else spread, "doc_id").join(pivots, ["pivot", "copy"])
                 .select("doc_id", "label", "pivot", "pivot_label", "size", "pivot_size",
                         F.size(F.array_intersect("shingles", "pivot_shingles")).alias("common")))
 

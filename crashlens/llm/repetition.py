@@ -1,7 +1,7 @@
 """Quality rules that measure how much of a text repeats itself.
 
 Templates, broken extractions and generated spam repeat word runs and lines. For several run
-lengths, all runs of a text are hashed; words inside runs that repeat an earlier run are marked,
+lengths, a rolling hash gives the keys of all runs of a text; words inside runs that repeat an earlier run are marked,
 and their characters are counted. A run can only repeat if the shorter run at the same place
 does, so each longer length looks at few places.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import (WHITE_SPACE, Slice, Words, join_keys, mix, run_fits, slices,
+from crashlens.llm.words import (WHITE_SPACE, Slice, Words, mix, rolled_keys, rolling_sums, run_fits, slices,
                                  split_words)
 
 #: Largest share of a text's word characters in runs that repeat an earlier one, by run length in words.
@@ -67,13 +67,11 @@ def _measure(part: Slice, run_lengths: list[int]) -> dict[str, np.ndarray]:
              "n_symbols": part.per_text(_SYMBOLS[part.data]),
              "n_dup_lines": np.bincount(line_text, minlength=part.rows),
              "dup_line_chars": np.bincount(line_text, line_chars, part.rows).astype(np.int64)}
+    sums = rolling_sums(words.key)
     starts = np.flatnonzero(run_fits(words, BASE_RUN))
     for length in [BASE_RUN, *run_lengths]:
         starts = starts[run_fits(words, length)[starts[starts <= count - length]].nonzero()[0]]
-        keys = np.full(len(starts), length, np.uint64)
-        for step in range(length):
-            keys = mix(keys ^ words.key[starts + step])
-        often, later = _repeated(keys, text_of[starts])
+        often, later = _repeated(rolled_keys(sums, starts, length), text_of[starts])
         if length == BASE_RUN:
             found["n_repeat_words"] = per_text(_covered(starts[often], length, count))
         else:

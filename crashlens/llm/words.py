@@ -146,6 +146,17 @@ def join_keys(keys: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def rolling_sums(keys: np.ndarray) -> np.ndarray:
+    """Running sums of keys times powers of a base; one pass serves runs of every length."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(keys * _powers_of(_BASE, len(keys))[:len(keys)])))
+
+
+def rolled_keys(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the runs of ``length`` keys at ``starts``, each from two of the :func:`rolling_sums`."""
+    inverse = _powers_of(_BASE_INVERSE, len(sums))
+    return mix((sums[starts + length] - sums[starts]) * inverse[starts] + np.uint64(length))
+
+
 def run_fits(words: Words, length: int) -> np.ndarray:
     """Whether the run of ``length`` words that starts at each run position stays in one text."""
     runs = max(len(words.key) - length + 1, 0)
