@@ -47,7 +47,3 @@ def not_in_values(column, values: Iterable[str]) -> Column:
     """Keeps non-NULL values outside ``values``; NULL is dropped with the placeholders."""
     c = _col(column)
     return c.isNotNull() & ~c.isin(list(values))
-
-
-def equals(column, value) -> Column:
-    return _col(column) == F.lit(value)

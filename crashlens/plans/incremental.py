@@ -150,9 +150,9 @@ class IncrementalReport:
         if not landed:
             return None
         new = self._read("crash_ids", [batch_id]).select(F.col("CRASH_ID").alias("_id"))
-        seen = _union([self._read("crash_ids", [b]).withColumn("_batch", F.lit(b)) for b in landed])
+        seen = self._read("crash_ids", landed)    # one scan, however many batches landed
         shared = seen.join(new, F.col("CRASH_ID").eqNullSafe(F.col("_id")), "left_semi")
-        holders = [row["_batch"] for row in shared.select("_batch").distinct().collect()]
+        holders = [row["batch"] for row in shared.select("batch").distinct().collect()]
         if not holders:
             return None
         earlier = self.landed_tables(holders)
@@ -168,7 +168,8 @@ class IncrementalReport:
         with ThreadPoolExecutor(max_workers=self.parallel) as pool:
             list(pool.map(lambda n: self._write(frames[n], n, batch_id), self.names))
         batch = self.landed_tables([batch_id])
-        self._write(_union([batch.table(n).select("CRASH_ID") for n in self.names]).distinct(), "crash_ids", batch_id)
+        ids = _union([batch.table(n).select("CRASH_ID") for n in self.names]).distinct()
+        self._write(ids.withColumn("batch", F.lit(batch_id)), "crash_ids", batch_id)
 
         before = self._landed_before(batch_id, landed)
         now = batch if before is None else CrashTables.from_frames(

@@ -63,9 +63,6 @@ class CrashTables:
             self._frames[name] = read_table(self.spark, self._paths[name], self._fmt, name)
         return self._frames[name]
 
-    def has(self, name: str) -> bool:
-        return name in self._frames or name in self._paths
-
     @property
     def crashes(self) -> DataFrame:
         return self.table("crashes")
