@@ -91,6 +91,7 @@ def run_label_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Charges --------------------------------------------------------------------------------------
 
 NOTE = " - "
+FEW_PIECES = 100_000     # pieces of targets that are sent to every task: some 20 MB
 
 
 def _pieces(length: Column) -> Column:
@@ -99,26 +100,33 @@ def _pieces(length: Column) -> Column:
     return F.floor(longest_partner / 10) + 1
 
 
-def _misspellings(forms: DataFrame, targets: DataFrame) -> DataFrame:
-    """(form, target): pairs with equal digits whose edit distance is at most a tenth of the longer length.
-
-    A target is cut into one piece more than edits are allowed, so a misspelt form still holds one of
-    the pieces whole. Forms and targets meet on such pieces, and only those pairs are compared.
-    """
+def _cut(targets: DataFrame) -> DataFrame:
+    """Targets once for each of their pieces: one piece more than edits are allowed, so a misspelt form still holds one whole."""
     length, pieces = F.length("target"), _pieces(F.length("target"))
     start = lambda i: F.floor(i * length / pieces)
-    cut = targets.select("target", "target_rank", "digits", F.explode(F.array_distinct(F.transform(
+    return targets.select("target", "target_rank", "digits", F.explode(F.array_distinct(F.transform(
         F.sequence(F.lit(0).cast("long"), pieces - 1),
         lambda i: F.substring("target", (start(i) + 1).cast("int"), (start(i + 1) - start(i)).cast("int"))))).alias("piece"))
+
+
+def _misspellings(forms: DataFrame, cut: DataFrame, few: bool) -> DataFrame:
+    """(form, target, target_rank): pairs with equal digits whose edit distance is at most a tenth of the longer length.
+
+    Forms and the pieces of targets (see :func:`_cut`) meet where a form holds a piece, and only those pairs are
+    compared. A form has hundreds of parts, many times the size that Spark expects of them, so they must never be
+    the broadcast side: ``few`` pieces are broadcast instead, many are joined by a shuffle.
+    """
     own = F.length("form")
     # Piece lengths that targets of a fitting length can have.
     partner_lengths = F.sequence(own - F.floor(own / 10), F.floor(own * 10 / 9))
     sizes = F.array_distinct(F.flatten(F.transform(partner_lengths, lambda n: F.array(F.floor(n / _pieces(n)), F.ceil(n / _pieces(n))))))
-    parts = forms.where(own > 0).select("form", "rank", "best", "digits", F.explode(F.array_distinct(F.flatten(F.transform(
+    # Few bytes of forms make much work: spread them over all tasks.
+    spread = forms.where(own > 0).repartition(int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions")), "form")
+    parts = spread.select("form", "best", "digits", F.explode(F.array_distinct(F.flatten(F.transform(
         sizes, lambda size: F.transform(F.sequence(F.lit(1).cast("long"), F.greatest(own - size + 1, F.lit(1).cast("long"))),
                                         lambda i: F.substring("form", i.cast("int"), size.cast("int"))))))).alias("piece"))
     allowed = F.floor(F.greatest(F.length("form"), F.length("target")) / 10).cast("int")
-    return (parts.join(cut, ["piece", "digits"])
+    return (parts.join(cut.hint("broadcast" if few else "merge"), ["piece", "digits"])
                  .where((F.col("target_rank") < F.col("best")) & (F.abs(F.length("form") - F.length("target")) <= allowed))
                  .select("form", "target", "target_rank").distinct()
                  .where(F.levenshtein("form", "target") <= allowed))
@@ -148,18 +156,18 @@ def charge_text_spellings(charges_distinct: DataFrame, root: str) -> DataFrame:
     begins = forms.select("form", "rank", F.explode(ends).alias("end")).select("form", "rank", F.substring("form", F.lit(1), F.col("end") - 1).alias("target"))
     noted = (begins.join(forms.select(F.col("form").alias("target"), F.col("rank").alias("target_rank")), "target")
                    .where("target_rank < rank").groupBy("form").agg(F.min("target_rank").alias("noted")))
-    open_forms = kept(forms.join(noted, "form", "left").withColumn("best", F.coalesce("noted", "rank")), "noted")
-
-    # Misspellings matter only if they lead higher than a note does. Few forms outrank those that bear
-    # notes, so the many long notes are not compared with each other.
-    targets = open_forms.select(F.col("form").alias("target"), F.col("rank").alias("target_rank"), "digits")
-    lowest = F.broadcast(open_forms.where("noted IS NOT NULL").agg(F.max("noted").alias("lowest")))
-    above = targets.join(lowest).where("target_rank < lowest").drop("lowest")
-    misspelt = (_misspellings(open_forms.where("noted IS NULL"), targets)
-                .unionByName(_misspellings(open_forms.where("noted IS NOT NULL"), above))
-                .groupBy("form").agg(F.min("target_rank").alias("misspelt")))
-    leads = kept(open_forms.join(misspelt, "form", "left")
-                 .select("form", F.coalesce(F.least("noted", "misspelt"), "rank")["form"].alias("standard")), "leads_0")
+    open_forms = kept(forms.join(noted, "form", "left").select("form", "digits", F.coalesce("noted", "rank").alias("best")), "noted")
+
+    # Misspellings: forms are compared with the commonest targets first. Whoever finds one there is done, as all
+    # other targets rank lower; so the many misspellings and notes of a common form are not compared with each other.
+    most = -(forms.agg(F.min("rank.n")).first()[0] or 0)
+    for least in [100 ** i for i in range(9, -1, -1) if 100 ** i <= most]:
+        ranked_here = F.col("rank.n").between(1 - 100 * least, -least)
+        cut = kept(_cut(forms.where(ranked_here).select(F.col("form").alias("target"), F.col("rank").alias("target_rank"), "digits")), f"pieces_{least}")
+        found = (_misspellings(open_forms.where(F.col("best.n") > -100 * least), cut, few=cut.count() <= FEW_PIECES)
+                 .groupBy("form").agg(F.min("target_rank").alias("found")))
+        open_forms = kept(open_forms.join(found, "form", "left").select("form", "digits", F.least("best", "found").alias("best")), f"best_{least}")
+    leads = open_forms.select("form", F.col("best.form").alias("standard"))
 
     step = 0
     while True:      # each step doubles the length of the chains followed

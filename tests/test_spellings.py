@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from crashlens.plans import spellings
 from crashlens.plans.spellings import CODED_TABLES, charge_text_spellings, harmonise_labels
 from crashlens.sources.tables import CrashTables
 
@@ -60,6 +61,30 @@ def test_charge_spellings(spark, data_root, scratch_dir, folder):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_parts_of_forms_are_never_broadcast(spark, few, capsys):
+    """The parts of all forms outgrow any one machine; the pieces of a few targets do not."""
+    forms = spark.createDataFrame([("SPEEDNG", (-1, "SPEEDNG"), ""), ("SPEEDING IN A ZONE", (-1, "SPEEDING IN A ZONE"), ""),
+                                   ("SPEEDNG IN A ZONE", (-1, "SPEEDNG IN A ZONE"), "")],
+                                  "form string, best struct<n: long, form: string>, digits string")
+    targets = spark.createDataFrame([("SPEEDING IN A ZONE", (-5, "SPEEDING IN A ZONE"), "")],
+                                    "target string, target_rank struct<n: long, form: string>, digits string")
+    found = spellings._misspellings(forms, spellings._cut(targets), few)
+    assert {row["form"] for row in found.collect()} == {"SPEEDING IN A ZONE", "SPEEDNG IN A ZONE"}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert ("BuildRight" in plan) == few and "BuildLeft" not in plan
+
+
+def test_common_forms_come_first_whatever_the_join(spark, scratch_dir, monkeypatch):
+    """Charge texts made up for the test: forms with over a hundred charges, their misspellings, and misspellings of rare ones."""
+    monkeypatch.setattr(spellings, "FEW_PIECES", 0)
+    texts = ["FAILED TO CONTROL SPEED"] * 120 + ["FAILED TO CONTROL SPED"] * 3 + ["FAILED TO CONTRL SPED", "FAILD TO CONTRL SPED", "RAN A RED LIGHT", "RAN A RED LIGT"]
+    charges = spark.createDataFrame([(text, i) for i, text in enumerate(texts)], "CHARGE string, PRSN_NBR int")
+    found = charge_text_spellings(charges, os.path.join(scratch_dir, "charges"))
+    assert {tuple(row) for row in found.collect()} == _standards([tuple(row) for row in charges.collect()])
+
+
 def test_no_charges(spark, scratch_dir):
     nothing = spark.createDataFrame([(None,)], "CHARGE string")
     assert charge_text_spellings(nothing, os.path.join(scratch_dir, "charges")).isEmpty()
