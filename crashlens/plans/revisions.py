@@ -9,23 +9,33 @@ from __future__ import annotations
 import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import workspace
 from crashlens.functions.derived import utc_month_start
 from crashlens.plans import analyses as A
-from crashlens.plans.unit_versions import KEY, UNIT_COLUMNS
+from crashlens.plans.unit_versions import KEY, UNIT_COLUMNS, unit_version_history
 from crashlens.sources.tables import CrashTables
 
 
 def units_as_of(deliveries: DataFrame, as_of: datetime.date) -> DataFrame:
     """The unit table as it stood at 00:00 UTC of a day: the newest version of each unit made before."""
-    before = F.unix_micros("VERSION_TS") < F.unix_date(F.lit(as_of)).cast("long") * 86_400_000_000
+    before = F.unix_micros("VERSION_TS") < _midnight(as_of)
     newest = F.max_by(F.struct(*UNIT_COLUMNS), F.struct("VERSION_TS", "DELIVERY_ID"))
     return deliveries.where(before).groupBy(*KEY).agg(newest.alias("_unit")).select("_unit.*")
 
 
+def units_in_force(history: DataFrame, as_of: datetime.date) -> DataFrame:
+    """The same units, picked from :func:`unit_version_history` without grouping them again."""
+    ended = F.unix_micros("valid_to") < _midnight(as_of)
+    return history.where((F.unix_micros("valid_from") < _midnight(as_of)) & ~F.coalesce(ended, F.lit(False))).select(*UNIT_COLUMNS)
+
+
+def _midnight(day: datetime.date) -> Column:
+    return F.unix_date(F.lit(day)).cast("long") * 86_400_000_000
+
+
 def vehicle_analyses(tables: CrashTables, units: DataFrame) -> dict[str, DataFrame]:
     """The answers that depend on units, by the name of their analysis."""
     persons = tables.primaryperson
@@ -41,15 +51,19 @@ def report_revisions(tables: CrashTables, deliveries: DataFrame, root: str) -> D
     """Rows of each vehicle analysis at each month's end, and those added and removed since the month before.
 
     There is one month's end for each UTC month in which a version was made. Answers are written to
-    ``root/<analysis>/as_of=<day>``, the units of each month to ``root/units/as_of=<day>``.
+    ``root/<analysis>/as_of=<day>``, the units of each month to ``root/units/as_of=<day>`` and all their
+    versions to ``root/versions``.
     """
     spark = tables.spark
     months = deliveries.select(F.add_months(utc_month_start("VERSION_TS"), 1).alias("m")).distinct().orderBy("m")
     ends = [row["m"] for row in months.collect()]     # one row per month
+    # Versions are put in order once; each month then only picks the ones in force.
+    unit_version_history(deliveries.where("VERSION_TS IS NOT NULL").repartition(*KEY)).write.parquet(f"{root}/versions")
+    history = spark.read.parquet(f"{root}/versions")
     names: list[str] = []
     for end in ends:
         folder = f"{root}/units/as_of={end}"
-        units_as_of(deliveries, end).write.parquet(folder)
+        units_in_force(history, end).write.parquet(folder)
         answers = vehicle_analyses(tables, spark.read.parquet(folder))
         names = list(answers)
         for name, answer in answers.items():

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+from collections import Counter
 
 import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
-from crashlens.plans.revisions import run_report_revisions, units_as_of, vehicle_analyses
+from crashlens.plans.revisions import run_report_revisions, units_as_of, units_in_force, vehicle_analyses
+from crashlens.plans.unit_versions import unit_version_history
 from crashlens.schema import table_schema
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming.county import COUNTY_CASUALTIES_LIVE_SQL, DELIVERY_SCHEMA, CountyCasualties, run_county_casualties_live
@@ -29,6 +32,17 @@ def test_revisions(spark, small_dir):
     assert found == expected
 
 
+def test_months_pick_units_without_a_shuffle(spark, small_dir, scratch_dir, capsys):
+    deliveries = spark.read.parquet(f"{small_dir}/unit_deliveries.parquet")
+    unit_version_history(deliveries).write.parquet(f"{scratch_dir}/versions")
+    history = spark.read.parquet(f"{scratch_dir}/versions")
+    for end in (datetime.date(2024, 2, 1), datetime.date(2024, 4, 1), datetime.date(2030, 1, 1)):
+        picked = units_in_force(history, end)
+        assert Counter(map(tuple, picked.collect())) == Counter(map(tuple, units_as_of(deliveries, end).collect()))
+    picked.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_live_figures_equal_sql(spark, data_root, folder):
     folder = os.path.join(data_root, folder)
