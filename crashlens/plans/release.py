@@ -20,11 +20,15 @@ WITHHELD = "WITHHELD"
 
 
 def _with_group_size(rows: DataFrame) -> DataFrame:
-    """Rows with ``_people``, the number of different persons in their group."""
-    sizes = (rows.select(*GROUP, *PERSON).distinct()
+    """Rows with ``_people``, the number of different persons in their group.
+
+    Persons are dealt out one by one, as a single crash can hold a tenth of them. The sizes are
+    broadcast: there is one for each year, county, age band and gender, however many people there are.
+    """
+    sizes = (rows.select(*GROUP, *PERSON).repartition(*PERSON).distinct()
                  .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_people")))
     same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in GROUP])
-    return rows.alias("r").join(sizes.alias("g"), same).select("r.*", "_people")
+    return rows.alias("r").join(F.broadcast(sizes.alias("g")), same).select("r.*", "_people")
 
 
 def public_person_release(persons: DataFrame, crashes: DataFrame, smallest: int = 10) -> DataFrame:
@@ -34,7 +38,8 @@ def public_person_release(persons: DataFrame, crashes: DataFrame, smallest: int
     are left out, so every group in the result has at least ``smallest`` people.
     """
     places = crashes.select("CRASH_ID", utc_year("CRASH_TS").alias("crash_year"), F.col("RPT_CNTY_ID").alias("county"))
-    rows = (persons.dropDuplicates().join(places, "CRASH_ID", "left")
+    # A hash join streams the persons, where a sort would hold all those of a crash in memory.
+    rows = (persons.repartition(*PERSON).dropDuplicates().join(places.hint("shuffle_hash"), "CRASH_ID", "left")
                    .select(*PERSON, "crash_year", "county", age_band().alias("age_band"), "PRSN_GNDR_ID", *DETAILS))
     county = F.when(F.col("_people") < smallest, F.lit(WITHHELD)).otherwise(F.col("county"))
     coarse = _with_group_size(rows).withColumn("county", county).drop("_people")

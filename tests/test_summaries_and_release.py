@@ -52,3 +52,10 @@ def test_every_released_group_has_ten_people(spark, mid_dir):
     released = public_person_release(t.primaryperson, t.crashes)
     assert released.groupBy(*GROUP).count().where("count < 10").isEmpty()
     assert "WITHHELD" in {r[0] for r in released.select("county").distinct().collect()}
+
+
+def test_a_crash_with_very_many_persons_is_not_sorted_in_one_task(spark, small_dir, capsys):
+    t = CrashTables.from_folder(spark, small_dir)
+    public_person_release(t.primaryperson, t.crashes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_COL") >= 3
