@@ -159,3 +159,14 @@ def test_calendar_parts_do_not_depend_on_the_session_time_zone(spark, tables):
                 assert _rows(q()) == base[k], (k, other)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _dealt_out_by_unit(df) -> bool:
+    """True if rows are dealt out by unit before repeats are removed, so no task compares all rows of a file."""
+    plan = _plan_text(df)
+    return "hashpartitioning(CRASH_ID" in plan and "REPARTITION_BY_COL" in plan
+
+
+def test_makes_per_body_style_compare_rows_by_unit(spark, small_dir):
+    from crashlens.plans.building_blocks import run_top_per_group
+    assert _dealt_out_by_unit(run_top_per_group(spark, small_dir))
