@@ -170,3 +170,7 @@ def _dealt_out_by_unit(df) -> bool:
 def test_makes_per_body_style_compare_rows_by_unit(spark, small_dir):
     from crashlens.plans.building_blocks import run_top_per_group
     assert _dealt_out_by_unit(run_top_per_group(spark, small_dir))
+
+
+def test_casualty_quantiles_compare_rows_by_unit(tables):
+    assert _dealt_out_by_unit(estimates.approx_casualty_quantiles_by_make(tables.units_distinct))
