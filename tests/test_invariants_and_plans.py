@@ -174,3 +174,7 @@ def test_makes_per_body_style_compare_rows_by_unit(spark, small_dir):
 
 def test_casualty_quantiles_compare_rows_by_unit(tables):
     assert _dealt_out_by_unit(estimates.approx_casualty_quantiles_by_make(tables.units_distinct))
+
+
+def test_casualty_ranking_compares_rows_by_unit(tables):
+    assert _dealt_out_by_unit(A.casualty_totals_by_make(tables.units_distinct))    # what the ranking puts in order
