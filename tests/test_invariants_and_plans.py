@@ -178,3 +178,7 @@ def test_casualty_quantiles_compare_rows_by_unit(tables):
 
 def test_casualty_ranking_compares_rows_by_unit(tables):
     assert _dealt_out_by_unit(A.casualty_totals_by_make(tables.units_distinct))    # what the ranking puts in order
+
+
+def test_makes_by_casualties_compare_rows_by_unit(tables):
+    assert _dealt_out_by_unit(A.makes_by_casualties(tables.units_distinct))
