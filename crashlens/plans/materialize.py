@@ -22,6 +22,8 @@ from crashlens.sources.tables import CrashTables
 from crashlens import workspace
 
 KEY = list(UNIT_KEY)
+# Tables whose rows have so many columns that moving them costs more than the files it saves.
+WIDE_TABLES = ("units", "primaryperson")
 
 
 def person_unit_pairs(persons: DataFrame, units_distinct: DataFrame) -> DataFrame:
@@ -132,6 +134,20 @@ def crash_years(crashes: DataFrame) -> DataFrame:
     return crashes.select("CRASH_ID", utc_year("CRASH_TS").alias("crash_year"))
 
 
+def dated_units(frame: DataFrame, years: DataFrame) -> DataFrame:
+    """The distinct rows of a table keyed by unit, with the ``crash_year`` of their crash.
+
+    The year is looked up for each unit, not each crash: whole rows are then moved only once,
+    dealt out by unit, both to remove repeats and to meet their year, and a crash of very many
+    units is shared by all tasks.
+    """
+    keyed = frame.withColumn("_unit", F.coalesce("UNIT_NBR", F.lit(-1)))  # a NULL number meets its year, too
+    unit_years = keyed.select("CRASH_ID", "_unit").distinct().join(years, "CRASH_ID")
+    return (keyed.repartition("CRASH_ID", "_unit").dropDuplicates()
+                 .join(unit_years.hint("shuffle_hash"), ["CRASH_ID", "_unit"], "left")
+                 .select(*frame.columns, "crash_year"))
+
+
 def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES,
                              parallel: int = 4) -> DataFrame:
     """Write every table under ``root/<name>`` partitioned by the UTC year of its crash.
@@ -141,18 +157,25 @@ def write_partitioned_tables(tables: CrashTables, root: str, names=ALL_TABLES,
     written. The crash-year lookup has one row per crash; Spark broadcasts it only when its
     measured size allows and otherwise shuffles both sides on the crash id, where adaptive
     execution splits a crash holding very many rows.
+
+    Rows of a year meet in few tasks before the write, so that a year has few files. Units and
+    persons are too wide to be moved once more for that: each task writes a file per year.
     """
     years = crash_years(tables.crashes)
-    views = {"units": tables.units_distinct, "charges": tables.charges_distinct,
-             "damages": tables.damages_distinct}
+
+    def dated_rows(name: str) -> DataFrame:
+        if name == "crashes":
+            return tables.crashes.withColumn("crash_year", utc_year("CRASH_TS"))
+        if name in ("units", "charges"):
+            return dated_units(tables.table(name), years)
+        frame = tables.damages_distinct if name == "damages" else tables.table(name)
+        return frame.join(years.hint("shuffle_hash"), "CRASH_ID", "left")
 
     def write_one(name: str) -> DataFrame:
-        frame = views.get(name, tables.table(name))
-        dated = (frame.withColumn("crash_year", utc_year("CRASH_TS")) if name == "crashes"
-                 else frame.join(years, "CRASH_ID", "left"))
+        dated = dated_rows(name)
         path = f"{root.rstrip('/')}/{name}"
-        # Rows of a year meet in few tasks before the write, or each task would write a file per year.
-        dated.hint("rebalance", "crash_year").write.mode("overwrite").partitionBy("crash_year").parquet(path)
+        gathered = dated if name in WIDE_TABLES else dated.hint("rebalance", "crash_year")
+        gathered.write.mode("overwrite").partitionBy("crash_year").parquet(path)
         written = tables.spark.read.schema(dated.schema).parquet(path)
         return (written.groupBy("crash_year").agg(F.count(F.lit(1)).alias("row_count"))
                        .select(F.lit(name).alias("table_name"),

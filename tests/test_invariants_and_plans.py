@@ -182,3 +182,20 @@ def test_casualty_ranking_compares_rows_by_unit(tables):
 
 def test_makes_by_casualties_compare_rows_by_unit(tables):
     assert _dealt_out_by_unit(A.makes_by_casualties(tables.units_distinct))
+
+
+def test_whole_unit_rows_are_moved_once_to_be_written_by_year(spark, small_dir):
+    from crashlens.plans.materialize import crash_years, dated_units
+    t = CrashTables.from_folder(spark, small_dir)
+    plan = _plan_text(dated_units(t.units, crash_years(t.crashes)))
+    moves = [part for part in plan.split("\n\n") if ") Exchange" in part and "VIN#" in part]
+    assert len(moves) == 1
+
+
+def test_distinct_units_meet_the_year_of_their_crash(spark):
+    from crashlens.plans.materialize import dated_units
+    units = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, None, "c"), (2, 1, "d"), (None, 1, "e")],
+                                  "CRASH_ID long, UNIT_NBR int, VIN string")
+    years = spark.createDataFrame([(1, 2020), (3, 2021)], "CRASH_ID long, crash_year int")
+    assert _rows(dated_units(units, years)) == sorted(
+        [(1, 1, "a", 2020), (1, 1, "b", 2020), (1, None, "c", 2020), (2, 1, "d", None), (None, 1, "e", None)], key=str)
