@@ -27,7 +27,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +101,8 @@ def combine_partials(totals: DataFrame, male_fatalities: DataFrame, two_wheelers
 class IncrementalReport:
     """Land crash batches and keep the eight report folders equal to a full recompute.
 
-    ``root`` holds the landed rows, the partial results and the ledgers of landed batches and
-    refreshes; ``folders`` are the report's output folders; ``parallel`` is how many
+    ``root`` holds the landed rows, their cleaned units, the partial results and the ledgers of
+    landed batches and refreshes; ``folders`` are the report's output folders; ``parallel`` is how many
     independent writes run at the same time.
     """
 
@@ -174,20 +173,19 @@ class IncrementalReport:
         before = self._landed_before(batch_id, landed)
         now = batch if before is None else CrashTables.from_frames(
             self.spark, **{n: batch.table(n).unionByName(before.table(n)) for n in self.names})
-        units = now.units_distinct.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            now = now.with_frames(units_distinct=units)
-            totals = batch_totals(now) if before is None else batch_totals(now).unionByName(batch_totals(before, -1))
-            partials = {
-                "totals": totals.groupBy("total", "keys").agg(F.sum("amount").alias("amount")),
-                "male_fatalities": A.male_fatalities(batch.primaryperson),
-                "two_wheelers": A.two_wheeler_units(units),
-                "insured_crashes": A.insured_severe_no_property(units, now.damages),
-            }
-            with ThreadPoolExecutor(max_workers=self.parallel) as pool:
-                list(pool.map(lambda item: self._write(item[1], item[0], batch_id), partials.items()))
-        finally:
-            units.unpersist()
+        # Written, not cached: each total then reads only its columns, in as few tasks as the batch needs.
+        self._write(now.units_distinct, "cleaned_units", batch_id)
+        units = self._read("cleaned_units", [batch_id])
+        now = now.with_frames(units_distinct=units)
+        totals = batch_totals(now) if before is None else batch_totals(now).unionByName(batch_totals(before, -1))
+        partials = {
+            "totals": totals.groupBy("total", "keys").agg(F.sum("amount").alias("amount")),
+            "male_fatalities": A.male_fatalities(batch.primaryperson),
+            "two_wheelers": A.two_wheeler_units(units),
+            "insured_crashes": A.insured_severe_no_property(units, now.damages),
+        }
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            list(pool.map(lambda item: self._write(item[1], item[0], batch_id), partials.items()))
         self._record("_ledger", LEDGER_SCHEMA, batch_id)
         return True
 

@@ -53,6 +53,20 @@ def test_batches_that_share_crashes_match_a_full_run(spark, small_dir, scratch_d
     assert _contents(spark, report.folders) == _contents(spark, full)
 
 
+def test_repeated_rows_are_cleaned_once_and_match_a_full_run(spark, small_dir, scratch_dir):
+    tables = CrashTables.from_folder(spark, small_dir)
+    twice = {n: tables.table(n).unionByName(tables.table(n)) for n in RECORD_TABLES}
+    full = report_folders(os.path.join(scratch_dir, "full"))
+    crash_analysis_report(CrashTables.from_frames(spark, **twice), full)
+    root = os.path.join(scratch_dir, "inc")
+    report = IncrementalReport(spark, os.path.join(root, "landing"), report_folders(os.path.join(root, "report")))
+    report.land_and_refresh("0", twice)
+    assert _contents(spark, report.folders) == _contents(spark, full)
+    # The totals read the cleaned units from files, where each row stands once.
+    cleaned = spark.read.parquet(os.path.join(root, "landing", "cleaned_units", "batch-0"))
+    assert sorted(map(str, cleaned.collect())) == sorted(map(str, tables.units.distinct().collect()))
+
+
 def test_a_correction_reads_only_batches_that_hold_its_crash(spark, small_dir, scratch_dir):
     tables = CrashTables.from_folder(spark, small_dir)
     report = IncrementalReport(spark, os.path.join(scratch_dir, "landing"),
