@@ -3,8 +3,9 @@
 :func:`crash_analysis_report` loads the record tables once, removes whole-row repeats from
 units, charges and damages, runs the eight analyses with their default parameters, and
 writes each answer as one headered CSV file to its own folder, replacing what was there.
-The cleaned unit view feeds six analyses, so it is persisted for the run (recomputed from
-its lineage if an executor is lost) instead of being shuffled six times.
+Three analyses read most cleaned units. They share the columns they need, persisted for the run
+(recomputed from their lineage if an executor is lost). The others filter units before repeats
+are removed, so few whole rows are ever moved.
 
 After each folder is written a receipt is appended to a receipt table (``_receipts`` beside
 the folders by default) naming the folder, the input, the row count and the file written. The
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
-from crashlens.schema import RECORD_TABLES
+from crashlens.schema import RECORD_TABLES, UNIT_KEY
 from crashlens.sources.csv_io import read_csv_text, write_single_csv
 from crashlens.sources.tables import CrashTables, open_append_table
 from crashlens import workspace
@@ -44,17 +45,25 @@ RESULT_SCHEMA = T.StructType([T.StructField("analysis", T.StringType(), False),
                               T.StructField("row_count", T.LongType(), False)])
 
 
+# Columns of the cleaned units that analyses 4, 5 and 8 read.
+SHARED_UNIT_COLUMNS = (*UNIT_KEY, *A.CASUALTY_COLUMNS, "VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
+
+
 def report_analyses(tables: CrashTables) -> list[tuple[str, DataFrame, bool]]:
-    """The eight analyses with default parameters: (folder name, result, is ordered)."""
+    """The eight analyses with default parameters: (folder name, result, is ordered).
+
+    ``tables.units_distinct`` needs no more than :data:`SHARED_UNIT_COLUMNS`."""
     p, u, c = tables.primaryperson, tables.units_distinct, tables.charges_distinct
+    motorcycles = A.two_wheeler_units(tables.units).dropDuplicates()
+    alcohol = A.alcohol_units(tables.units).dropDuplicates()
     return [
         ("Analysis1", A.male_fatalities(p), False),
-        ("Analysis2", A.two_wheeler_units(u), False),
+        ("Analysis2", motorcycles, False),
         ("Analysis3", A.top_state_female(p), True),
         ("Analysis4", A.makes_by_casualties(u), True),
         ("Analysis5", A.top_ethnicity_by_body_style(p, u), True),
-        ("Analysis6", A.top_alcohol_zips(p, u), True),
-        ("Analysis7", A.insured_severe_no_property(u, tables.damages_distinct), False),
+        ("Analysis6", A.top_alcohol_zips(p, alcohol), True),
+        ("Analysis7", A.insured_severe_no_property(tables.units, tables.damages_distinct), False),
         ("Analysis8", A.top_speeding_makes(p, u, c), True),
     ]
 
@@ -182,7 +191,7 @@ def crash_analysis_report(tables: CrashTables, folders: Mapping[str, str],
         receipted = _latest_receipts(read_receipts(spark, receipts))
         keep = {folders[n]: receipted[folders[n]]["row_count"] for n in ANALYSIS_FOLDERS
                 if folder_is_current(spark, folders[n], receipted.get(folders[n]), fingerprint)}
-    units = tables.units_distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    units = tables.units_distinct_columns(*SHARED_UNIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if len(keep) < len(ANALYSIS_FOLDERS):
             units.count()  # fill the cache once, before the writers share it

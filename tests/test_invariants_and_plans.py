@@ -199,3 +199,32 @@ def test_distinct_units_meet_the_year_of_their_crash(spark):
     years = spark.createDataFrame([(1, 2020), (3, 2021)], "CRASH_ID long, crash_year int")
     assert _rows(dated_units(units, years)) == sorted(
         [(1, 1, "a", 2020), (1, 1, "b", 2020), (1, None, "c", 2020), (2, 1, "d", None), (None, 1, "e", None)], key=str)
+
+
+def test_row_identity_tells_rows_apart_as_whole_rows_do(spark):
+    from crashlens.functions.derived import row_identity
+    # Made up for the test: values that would run together, marks used for NULL, and the hour that clocks repeat.
+    rows = spark.sql("""
+        SELECT * FROM VALUES ('a', 'bc', 1, 1.5D), ('ab', 'c', 1, 1.5D), (NULL, 'x', 1, 1.5D), ('', 'x', 1, 1.5D),
+            ('-', 'x', 1, 1.5D), ('1:a', NULL, 1, 1.5D), ('a', '1:a', 1, 1.5D), ('a', 'bc', 11, 1.5D), ('a', 'bc', NULL, 1.5D),
+            ('a', 'bc', 1, 2.5D), ('a', 'bc', 1, NULL), ('é', 'bc', 1, 1.5D), ('a', 'bc', 1, 1.5D), (NULL, 'x', 1, 1.5D)
+        AS t(a, b, n, x)""").crossJoin(spark.sql("SELECT timestamp_seconds(s) AS ts FROM VALUES (1699164000), (1699167600) AS t(s)"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        assert rows.select(*row_identity(rows)).distinct().count() == rows.distinct().count() == 24
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_report_shares_only_the_unit_columns_it_needs(spark, small_dir, scratch_dir, monkeypatch):
+    from crashlens.plans import report
+    shared, analyses = [], report.report_analyses
+
+    def noted(t):
+        shared.append(t.units_distinct.columns)
+        return analyses(t)
+
+    monkeypatch.setattr(report, "report_analyses", noted)
+    report.crash_analysis_report(CrashTables.from_folder(spark, small_dir), report.report_folders(scratch_dir))
+    assert shared == [list(report.SHARED_UNIT_COLUMNS)] and "VIN" not in shared[0]
