@@ -3,8 +3,9 @@
 These jobs size the problems the analyses silently absorb: exact repeats removed by the
 cleaned views, unit keys carried by several differing rows, persons that find no unit,
 crash ids without a crash record, placeholder values, and text the case-sensitive filters
-miss. Rows are compared whole (NULL equal to NULL) by grouping on every column, which Spark
-pre-aggregates map-side, so a row repeated a million times costs one row per task.
+miss. Rows are compared whole (NULL equal to NULL). Spark pre-aggregates them map-side, so a row
+repeated a million times costs one row per task. Where only copies are counted, a short digest
+of each row is moved in its place.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.derived import row_identity
 from crashlens.schema import (ALL_TABLES, DAMAGE_SCALE_COLUMNS, DEDUPLICATED_TABLES,
                               PLACEHOLDER_VALUES, RECORD_TABLES, SEVERE_DAMAGE_LEVELS,
                               SPEED_TEXT, TABLE_COLUMNS, UNIT_KEY)
@@ -33,7 +35,7 @@ def copies_per_row(df: DataFrame) -> DataFrame:
 
 def row_repeat_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row: rows, distinct rows, rows occurring twice or more, and the largest copy count."""
-    copies = copies_per_row(df)
+    copies = copies_per_row(df.select(*row_identity(df)))
     return copies.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),

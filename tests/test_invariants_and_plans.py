@@ -228,3 +228,9 @@ def test_report_shares_only_the_unit_columns_it_needs(spark, small_dir, scratch_
     monkeypatch.setattr(report, "report_analyses", noted)
     report.crash_analysis_report(CrashTables.from_folder(spark, small_dir), report.report_folders(scratch_dir))
     assert shared == [list(report.SHARED_UNIT_COLUMNS)] and "VIN" not in shared[0]
+
+
+def test_counting_copies_moves_digests_not_rows(tables):
+    plan = _plan_text(quality.row_repeat_profile(tables.units, "units"))
+    moved = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert moved and all("hashpartitioning(_row" in line for line in moved)
