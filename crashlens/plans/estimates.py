@@ -14,7 +14,7 @@ from crashlens.functions.derived import casualties
 from crashlens.functions.predicates import not_in_values
 from crashlens.operators.ranking import top_k
 from crashlens.operators.sampling import stratified_sample
-from crashlens.plans.analyses import alcohol_units
+from crashlens.plans.analyses import CASUALTY_COLUMNS, alcohol_units
 from crashlens.schema import NON_MAKES, NON_ZIPS, UNIT_KEY
 from crashlens.sources.tables import CrashTables
 
@@ -95,7 +95,7 @@ def run_approx_top_alcohol_zips(spark, data_dir):
 
 
 def run_approx_casualty_quantiles_by_make(spark, data_dir):
-    return approx_casualty_quantiles_by_make(_t(spark, data_dir).units_distinct)
+    return approx_casualty_quantiles_by_make(_t(spark, data_dir).units_distinct_columns(*CASUALTY_COLUMNS))
 
 
 def run_stratified_unit_sample(spark, data_dir):

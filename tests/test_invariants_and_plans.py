@@ -234,3 +234,16 @@ def test_counting_copies_moves_digests_not_rows(tables):
     plan = _plan_text(quality.row_repeat_profile(tables.units, "units"))
     moved = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert moved and all("hashpartitioning(_row" in line for line in moved)
+
+
+def _assert_reads_few_unit_columns(spark, folder, monkeypatch, module, name):
+    """The named query gets one row for each distinct unit row, with the columns it reads and no others."""
+    monkeypatch.setattr(module, name, lambda units: units)
+    given = getattr(module, f"run_{name}")(spark, folder)
+    assert given.columns == list(A.CASUALTY_COLUMNS)
+    whole = CrashTables.from_folder(spark, folder).units.distinct()
+    assert _rows(given) == _rows(whole.select(*A.CASUALTY_COLUMNS))
+
+
+def test_casualty_quantiles_read_few_unit_columns(spark, small_dir, monkeypatch):
+    _assert_reads_few_unit_columns(spark, small_dir, monkeypatch, estimates, "approx_casualty_quantiles_by_make")
