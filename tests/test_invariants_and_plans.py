@@ -247,3 +247,7 @@ def _assert_reads_few_unit_columns(spark, folder, monkeypatch, module, name):
 
 def test_casualty_quantiles_read_few_unit_columns(spark, small_dir, monkeypatch):
     _assert_reads_few_unit_columns(spark, small_dir, monkeypatch, estimates, "approx_casualty_quantiles_by_make")
+
+
+def test_casualty_ranking_reads_few_unit_columns(spark, small_dir, monkeypatch):
+    _assert_reads_few_unit_columns(spark, small_dir, monkeypatch, A, "casualty_rank_by_make")
