@@ -251,3 +251,7 @@ def test_casualty_quantiles_read_few_unit_columns(spark, small_dir, monkeypatch)
 
 def test_casualty_ranking_reads_few_unit_columns(spark, small_dir, monkeypatch):
     _assert_reads_few_unit_columns(spark, small_dir, monkeypatch, A, "casualty_rank_by_make")
+
+
+def test_makes_by_casualties_read_few_unit_columns(spark, small_dir, monkeypatch):
+    _assert_reads_few_unit_columns(spark, small_dir, monkeypatch, A, "makes_by_casualties")
