report_revisions: count over all unit versions once, not once a month

Symptom: every month's answers read the month's units eight times and the person, charge and damage tables again, so the work grew with months times records.
Evidence: on the sf0.1 tables with five months' ends, 10.3 million rows were read from 0.2 million unit versions, and the plans held 121 exchanges.
Fix: what the analyses count is counted once, for each span of months in which unit versions were in force; a month adds up the spans that hold it and ranks the small sums.
Effect: at 1 GB of input CPU 3177 -> 1348 s, shuffle 11.21 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 6.72 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 575 -> 710 MB; at 6 GB of input CPU 14614 -> 6396 s, shuffle 68.26 -> 33.87 GB, spill 0.72 -> 1.23 GB, read 67.49 -> 40.36 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 923 -> 715 MB; with hot keys, at 1 GB of input CPU 2670 -> 1670 s, shuffle 10.77 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 6.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -10,6 +10,9 @@ paired with every distinct unit row of the same CRASH_ID and UNIT_NBR). They nev
 those pairs: :mod:`crashlens.operators.pairs` reduces each side per key first, so a unit
 key with many persons, versions or charges costs no more than its reduced row.
 
+The counts behind an answer can be taken once for many states of the unit table: ``per`` names
+further unit columns to count by, and the answers accept such counts, added up, in place of their own.
+
 Each ``run_*`` function takes a session and a folder of ``<table>.parquet`` files.
 The ``*_SQL`` constants state the same results in plain SQL over the raw tables, as an
 independent check of the DataFrame plans.
@@ -17,6 +20,8 @@ independent check of the DataFrame plans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,17 +118,17 @@ GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 1
 CASUALTY_COLUMNS = ("VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT")
 
 
-def casualty_totals_by_make(units_distinct: DataFrame, non_makes=NON_MAKES) -> DataFrame:
+def casualty_totals_by_make(units_distinct: DataFrame, non_makes=NON_MAKES, per: Sequence[str] = ()) -> DataFrame:
     """Injuries plus deaths per make over distinct units; NULL when no row has both counts."""
     return (units_distinct.where(not_in_values("VEH_MAKE_ID", non_makes))
-                          .groupBy("VEH_MAKE_ID")
+                          .groupBy("VEH_MAKE_ID", *per)
                           .agg(F.sum(casualties()).cast("bigint").alias("TOT_INJRY_DEATH")))
 
 
 def makes_by_casualties(units_distinct: DataFrame, first: int = 5, last: int = 15,
-                        non_makes=NON_MAKES) -> DataFrame:
+                        non_makes=NON_MAKES, totals: DataFrame | None = None) -> DataFrame:
     """Makes at positions ``first`` to ``last`` by injuries plus deaths (5th to 15th)."""
-    totals = casualty_totals_by_make(units_distinct, non_makes)
+    totals = totals if totals is not None else casualty_totals_by_make(units_distinct, non_makes)
     return rank_slice(totals, "TOT_INJRY_DEATH", "VEH_MAKE_ID", first, last)
 
 
@@ -166,13 +171,13 @@ def ethnicity_counts_by_body_style(persons: DataFrame, units_distinct: DataFrame
 
 def ethnicity_pair_counts(persons: DataFrame, units_distinct: DataFrame,
                           non_styles=NON_BODY_STYLES,
-                          non_ethnicities=NON_ETHNICITIES) -> DataFrame:
+                          non_ethnicities=NON_ETHNICITIES, per: Sequence[str] = ()) -> DataFrame:
     """Person-unit pairs per (body style, ethnicity), placeholders left out."""
     people = persons.where(not_in_values("PRSN_ETHNICITY_ID", non_ethnicities))
     vehicles = units_distinct.where(not_in_values("VEH_BODY_STYL_ID", non_styles))
     counts = count_pairs(people, vehicles, KEY, left_by=["PRSN_ETHNICITY_ID"],
-                         right_by=["VEH_BODY_STYL_ID"], name="pair_count")
-    return counts.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "pair_count")
+                         right_by=["VEH_BODY_STYL_ID", *per], name="pair_count")
+    return counts.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", *per, "pair_count")
 
 
 def rank_ethnicities(counts: DataFrame) -> DataFrame:
@@ -191,10 +196,10 @@ def leading_ethnicities(counts: DataFrame) -> DataFrame:
 
 def top_ethnicity_by_body_style(persons: DataFrame, units_distinct: DataFrame,
                                 non_styles=NON_BODY_STYLES,
-                                non_ethnicities=NON_ETHNICITIES) -> DataFrame:
+                                non_ethnicities=NON_ETHNICITIES, counts: DataFrame | None = None) -> DataFrame:
     """For each body style every ethnicity with the style's highest pair count, sorted."""
-    return leading_ethnicities(
-        ethnicity_pair_counts(persons, units_distinct, non_styles, non_ethnicities))
+    return leading_ethnicities(counts if counts is not None else
+                               ethnicity_pair_counts(persons, units_distinct, non_styles, non_ethnicities))
 
 
 ETHNICITY_COUNTS_BY_BODY_STYLE_SQL = """
@@ -225,19 +230,19 @@ def alcohol_units(units_distinct: DataFrame, text: str = ALCOHOL_TEXT) -> DataFr
 
 
 def alcohol_pairs_by_zip(persons: DataFrame, units_distinct: DataFrame,
-                         non_zips=NON_ZIPS) -> DataFrame:
+                         non_zips=NON_ZIPS, per: Sequence[str] = ()) -> DataFrame:
     """Alcohol-factor person-unit pairs per driver ZIP (exact text), for every ZIP."""
     people = persons.where(not_in_values("DRVR_ZIP", non_zips))
     counts = count_pairs(people, alcohol_units(units_distinct), KEY,
-                         left_by=["DRVR_ZIP"], name="CRASH_COUNT")
-    return counts.select("DRVR_ZIP", "CRASH_COUNT")
+                         left_by=["DRVR_ZIP"], right_by=per, name="CRASH_COUNT")
+    return counts.select("DRVR_ZIP", *per, "CRASH_COUNT")
 
 
 def top_alcohol_zips(persons: DataFrame, units_distinct: DataFrame, k: int = 5,
-                     non_zips=NON_ZIPS) -> DataFrame:
+                     non_zips=NON_ZIPS, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` driver ZIPs with most alcohol-factor person-unit pairs."""
-    return top_k(alcohol_pairs_by_zip(persons, units_distinct, non_zips),
-                 "CRASH_COUNT", "DRVR_ZIP", k)
+    counts = counts if counts is not None else alcohol_pairs_by_zip(persons, units_distinct, non_zips)
+    return top_k(counts, "CRASH_COUNT", "DRVR_ZIP", k)
 
 
 ALCOHOL_PAIRS_BY_ZIP_SQL = """
@@ -259,7 +264,7 @@ SELECT * FROM ({ALCOHOL_PAIRS_BY_ZIP_SQL}) ORDER BY CRASH_COUNT DESC, DRVR_ZIP L
 
 def insured_severe_no_property(units: DataFrame, damages: DataFrame,
                                damage_levels=SEVERE_DAMAGE_LEVELS,
-                               no_property: str = NO_PROPERTY) -> DataFrame:
+                               no_property: str = NO_PROPERTY, per: Sequence[str] = ()) -> DataFrame:
     """Crash ids with a 'NONE' property entry and an insured unit damaged at level 5 or more.
 
     Both sides are reduced to distinct crash ids before they meet, so repeats, a crash with
@@ -267,7 +272,7 @@ def insured_severe_no_property(units: DataFrame, damages: DataFrame,
     """
     severe = (units.where(not_in_values("FIN_RESP_TYPE_ID", UNINSURED)
                           & any_in(DAMAGE_SCALE_COLUMNS, damage_levels))
-                   .select("CRASH_ID").distinct())
+                   .select("CRASH_ID", *per).distinct())
     bare = damages.where(F.col("DAMAGED_PROPERTY") == no_property).select("CRASH_ID").distinct()
     return severe.join(bare, "CRASH_ID", "inner")
 
@@ -294,20 +299,22 @@ SELECT COUNT(*) AS crash_count FROM ({INSURED_SEVERE_NO_PROPERTY_SQL})
 
 # Analysis 8 -----------------------------------------------------------------------------
 
-def top_values(units_distinct: DataFrame, column: str, n: int) -> DataFrame:
-    """The ``n`` values of ``column`` on most distinct unit rows (NULL competes), with counts."""
-    counts = units_distinct.groupBy(column).agg(F.count(F.lit(1)).alias("unit_count"))
-    return top_k(counts, "unit_count", column, n)
+def top_values(units_distinct: DataFrame, column: str, n: int, number: str | None = None) -> DataFrame:
+    """The ``n`` values of ``column`` on most distinct unit rows (NULL competes), with counts.
+
+    Where a row stands for several units, ``number`` names the column that says how many."""
+    count = F.sum(number) if number else F.count(F.lit(1))
+    return top_k(units_distinct.groupBy(column).agg(count.alias("unit_count")), "unit_count", column, n)
 
 
-def top_vehicle_colors(units_distinct: DataFrame, n: int = 5) -> DataFrame:
+def top_vehicle_colors(units_distinct: DataFrame, n: int = 5, number: str | None = None) -> DataFrame:
     """Colours with the most distinct unit rows: the colour list of Analysis 8."""
-    return top_values(units_distinct, "VEH_COLOR_ID", n)
+    return top_values(units_distinct, "VEH_COLOR_ID", n, number)
 
 
-def top_vehicle_states(units_distinct: DataFrame, n: int = 25) -> DataFrame:
+def top_vehicle_states(units_distinct: DataFrame, n: int = 25, number: str | None = None) -> DataFrame:
     """Plate states with the most distinct unit rows: the state list of Analysis 8."""
-    return top_values(units_distinct, "VEH_LIC_STATE_ID", n)
+    return top_values(units_distinct, "VEH_LIC_STATE_ID", n, number)
 
 
 def restrict_to(df: DataFrame, allowed: DataFrame, column: str) -> DataFrame:
@@ -322,17 +329,20 @@ def restrict_to(df: DataFrame, allowed: DataFrame, column: str) -> DataFrame:
 def speeding_charges_by_make(persons: DataFrame, units_distinct: DataFrame,
                              charges_distinct: DataFrame, colors: DataFrame | None = None,
                              states: DataFrame | None = None, top_colors: int = 5,
-                             top_states: int = 25) -> DataFrame:
+                             top_states: int = 25, cells: DataFrame | None = None) -> DataFrame:
     """Person-unit-charge rows per make under Analysis 8's filters, for every make.
 
     Charges join per unit, not per person, so a unit contributes its qualifying persons
     times its speeding charges. ``colors``/``states`` override the top lists (they must be
-    bounded lists, as they are broadcast).
+    bounded lists, as they are broadcast). ``cells`` are :func:`speeding_rows` of the same
+    tables by make, colour and state, if they are counted already.
     """
     colors = colors if colors is not None else top_vehicle_colors(units_distinct, top_colors)
     states = states if states is not None else top_vehicle_states(units_distinct, top_states)
-    vehicles = restrict_to(restrict_to(units_distinct, colors, "VEH_COLOR_ID"),
+    vehicles = restrict_to(restrict_to(units_distinct if cells is None else cells, colors, "VEH_COLOR_ID"),
                            states, "VEH_LIC_STATE_ID")
+    if cells is not None:
+        return vehicles.groupBy("VEH_MAKE_ID").agg(F.sum("COUNT").alias("COUNT"))
     counts = speeding_rows(persons, vehicles, charges_distinct, ["VEH_MAKE_ID"])
     return counts.select("VEH_MAKE_ID", "COUNT")
 
@@ -382,10 +392,11 @@ def charge_text_normalisation_impact(persons: DataFrame, units_distinct: DataFra
 
 def top_speeding_makes(persons: DataFrame, units_distinct: DataFrame,
                        charges_distinct: DataFrame, k: int = 5, top_colors: int = 5,
-                       top_states: int = 25) -> DataFrame:
+                       top_states: int = 25, colors: DataFrame | None = None,
+                       states: DataFrame | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Five makes with most speeding-charge rows among licensed drivers (Analysis 8)."""
-    counts = speeding_charges_by_make(persons, units_distinct, charges_distinct,
-                                      top_colors=top_colors, top_states=top_states)
+    counts = speeding_charges_by_make(persons, units_distinct, charges_distinct, colors, states,
+                                      top_colors, top_states, cells)
     return top_k(counts, "COUNT", "VEH_MAKE_ID", k)
 
 

@@ -10,7 +10,9 @@ import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
-from crashlens.plans.revisions import run_report_revisions, units_as_of, units_in_force, vehicle_analyses
+from crashlens.plans import analyses as A
+from crashlens.plans.revisions import (report_revisions, run_report_revisions, units_as_of, units_in_force, vehicle_analyses,
+                                       within_span)
 from crashlens.plans.unit_versions import unit_version_history
 from crashlens.schema import table_schema
 from crashlens.sources.tables import CrashTables
@@ -32,6 +34,33 @@ def test_revisions(spark, small_dir):
     assert found == expected
 
 
+def test_months_answers_add_up_counts_taken_once(spark, small_dir, scratch_dir):
+    tables = CrashTables.from_folder(spark, small_dir)
+    deliveries = spark.read.parquet(f"{small_dir}/unit_deliveries.parquet").where("VERSION_TS < '2024-04-01'")
+    # Made-up corrections: versions made just at a month's end, and units without a number, make or colour.
+    again = lambda n: deliveries.where(f"DELIVERY_ID % 9 = {n}").withColumn("DELIVERY_ID", F.col("DELIVERY_ID") + 10_000_000 * (n + 1))
+    midnight = F.timestamp_seconds(F.lit(1_709_251_200))   # 2024-03-01 00:00 UTC
+    deliveries = (deliveries.unionByName(again(0).withColumns({"VERSION_TS": midnight, "VEH_COLOR_ID": F.lit(None).cast("string")}))
+                            .unionByName(again(1).withColumn("UNIT_NBR", F.lit(None).cast(dict(deliveries.dtypes)["UNIT_NBR"])))
+                            .unionByName(again(2).withColumns({"VERSION_TS": midnight, "VEH_MAKE_ID": F.lit(None).cast("string")})))
+    ends = {row["as_of"] for row in report_revisions(tables, deliveries, scratch_dir).collect()}
+    assert datetime.date(2024, 3, 1) in ends and len(ends) >= 2
+    persons, damages, charges = tables.primaryperson, tables.damages_distinct, tables.charges_distinct
+    for end in ends:
+        units = units_as_of(deliveries, end).cache()
+        expected = {"Analysis2": A.two_wheeler_units(units), "Analysis4": A.makes_by_casualties(units),
+                    "Analysis5": A.top_ethnicity_by_body_style(persons, units), "Analysis6": A.top_alcohol_zips(persons, units),
+                    "Analysis7": A.insured_severe_no_property(units, damages), "Analysis8": A.top_speeding_makes(persons, units, charges)}
+        for name, answer in expected.items():
+            written = spark.read.parquet(f"{scratch_dir}/{name}/as_of={end}")
+            assert written.dtypes == answer.dtypes
+            assert Counter(map(tuple, written.collect())) == Counter(map(tuple, answer.collect())), (end, name)
+    # No month reads the record tables or all units again.
+    counts = {name: within_span(spark.read.parquet(f"{scratch_dir}/counts/{name}"), end) for name in os.listdir(f"{scratch_dir}/counts")}
+    for answer in vehicle_analyses(tables, units, counts).values():
+        assert all("/counts/" in file for file in answer.inputFiles())
+
+
 def test_months_pick_units_without_a_shuffle(spark, small_dir, scratch_dir, capsys):
     deliveries = spark.read.parquet(f"{small_dir}/unit_deliveries.parquet")
     unit_version_history(deliveries).write.parquet(f"{scratch_dir}/versions")
