@@ -5,7 +5,8 @@ the row-level answers (male fatalities, two-wheelers, insured crash ids) and its
 key (female persons per state, casualties per make, person-unit pairs per body style and
 ethnicity and per ZIP, distinct units per colour and per plate state, and speeding rows per
 make, colour and state). A refresh combines the partials of every landed batch, which are
-tiny next to the data, and writes the eight folders.
+tiny next to the data, and writes the eight folders. It adds up the totals of all batches once;
+each answer then reads only the sums it needs, however many batches landed.
 
 All totals are sums over crashes. When a batch brings rows for crashes that landed before
 (a correction, a late charge), the totals of just those crashes are computed twice, without
@@ -22,6 +23,7 @@ that a stop prevented.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -74,12 +76,13 @@ def batch_totals(t: CrashTables, sign: int = 1) -> DataFrame:
 
 def combine_partials(totals: DataFrame, male_fatalities: DataFrame, two_wheelers: DataFrame,
                      insured_crashes: DataFrame) -> list[tuple[str, DataFrame, bool]]:
-    """The eight report answers from the partial results of all batches."""
+    """The eight report answers from the partial results of all batches.
+
+    ``totals`` are those of all batches added up: one row for each total and its keys."""
     def total(name: str) -> DataFrame:
         keys, measure = TOTALS[name]
         return (totals.where(F.col("total") == name)
-                      .groupBy(*[F.col("keys")[i].alias(key) for i, key in enumerate(keys)])
-                      .agg(F.sum("amount").alias(measure)))
+                      .select(*[F.col("keys")[i].alias(key) for i, key in enumerate(keys)], F.col("amount").alias(measure)))
 
     colors = top_k(total("units_by_color"), "unit_count", "VEH_COLOR_ID", 5)
     states = top_k(total("units_by_state"), "unit_count", "VEH_LIC_STATE_ID", 25)
@@ -101,8 +104,8 @@ def combine_partials(totals: DataFrame, male_fatalities: DataFrame, two_wheelers
 class IncrementalReport:
     """Land crash batches and keep the eight report folders equal to a full recompute.
 
-    ``root`` holds the landed rows, their cleaned units, the partial results and the ledgers of
-    landed batches and refreshes; ``folders`` are the report's output folders; ``parallel`` is how many
+    ``root`` holds the landed rows, their cleaned units, the partial results, their sums at each refresh
+    and the ledgers of landed batches and refreshes; ``folders`` are the report's output folders; ``parallel`` is how many
     independent writes run at the same time.
     """
 
@@ -194,12 +197,19 @@ class IncrementalReport:
         """A digest of the ids of landed batches."""
         return hashlib.sha256("\n".join(["incremental", *map(quote, batches)]).encode()).hexdigest()
 
+    def _summed_totals(self, batches: list[str]) -> DataFrame:
+        """The totals of the batches added up, written to a new folder with a part for each total."""
+        summed = self._read("totals", batches).groupBy("total", "keys").agg(F.sum("amount").alias("amount"))
+        path = f"{self.root}/summed_totals/{uuid.uuid4().hex}"
+        summed.write.partitionBy("total").parquet(path)
+        return self.spark.read.schema(summed.schema).parquet(path)    # readable without any row, too
+
     def refresh(self) -> DataFrame:
         """Rewrite the eight folders from the landed batches; returns rows per folder."""
         batches = self.batches()
         state = self._state(batches)
-        answers = combine_partials(*[self._read(name, batches) for name in
-                                     ("totals", "male_fatalities", "two_wheelers", "insured_crashes")])
+        answers = combine_partials(self._summed_totals(batches), *[
+            self._read(name, batches) for name in ("male_fatalities", "two_wheelers", "insured_crashes")])
         counts = write_analyses(self.spark, answers, self.folders, state, receipts_path(self.folders),
                                 parallel=self.parallel)
         self._record("_refreshes", REFRESH_SCHEMA, state)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from crashlens.plans.incremental import IncrementalReport
+from crashlens.plans.incremental import TOTALS, IncrementalReport
 from crashlens.plans.report import ANALYSIS_FOLDERS, crash_analysis_report, report_folders
 from crashlens.schema import RECORD_TABLES
 from crashlens.sources.csv_io import read_csv_strings
@@ -89,6 +89,28 @@ def test_a_correction_reads_only_batches_that_hold_its_crash(spark, small_dir, s
     assert _contents(spark, report.folders) == _contents(spark, full)
 
 
+def test_a_refresh_adds_up_the_totals_of_all_batches_once(spark, small_dir, scratch_dir):
+    tables = CrashTables.from_folder(spark, small_dir)
+    report = IncrementalReport(spark, os.path.join(scratch_dir, "landing"), report_folders(os.path.join(scratch_dir, "report")))
+    # The first batch is empty; in the second, some units have no make, colour or counts.
+    result = report.land_and_refresh("0", {n: tables.table(n).where("false") for n in RECORD_TABLES})
+    assert {row["row_count"] for row in result.collect()} == {0}
+    blank = {c: F.when(F.col("CRASH_ID") % 3 > 0, F.col(c)) for c in ("VEH_MAKE_ID", "VEH_COLOR_ID", "DEATH_CNT")}
+    frames = {n: tables.table(n) for n in RECORD_TABLES} | {"units": tables.units.withColumns(blank)}
+    for part in (0, 1):
+        report.land(str(part + 1), {n: frame.where(F.col("CRASH_ID") % 2 == part) for n, frame in frames.items()})
+    report.refresh()
+    full = report_folders(os.path.join(scratch_dir, "full"))
+    crash_analysis_report(CrashTables.from_frames(spark, **frames), full)
+    assert _contents(spark, report.folders) == _contents(spark, full)
+
+    summed = report._summed_totals(report.batches())
+    assert summed.count() == report._read("totals", report.batches()).select("total", "keys").distinct().count()
+    for name in TOTALS:    # an answer opens the files of its own totals only
+        read = summed.where(F.col("total") == name).select(F.input_file_name()).distinct().collect()
+        assert read and all(f"/total={name}/" in file for file, in read)
+
+
 def test_a_replay_completes_a_refresh_that_a_stop_prevented(spark, small_dir, scratch_dir):
     tables = CrashTables.from_folder(spark, small_dir)
     frames = {n: tables.table(n) for n in RECORD_TABLES}
